@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators import events as ev
-from eventloom.operators import fields, forms, paths, workflow
+from eventloom.operators import fields, forms, paths, quality, workflow
 from eventloom.schemas import EVENT_COLUMNS, REPORTS
 from eventloom.session import run_dir
 from eventloom.sources import read_events, read_report
@@ -84,6 +84,25 @@ def quarantine_events(spark: SparkSession, data_dir: str, target: str | None = N
     return spark.read.parquet(target)
 
 
+def tenant_app_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.tenant_app_daily_volume(load_events(spark, data_dir))
+
+
+def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_event_rows(load_events(spark, data_dir))
+
+
+def dedupe_event_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The event log without exact repeats, written as a table and read back."""
+    target = target or f"{run_dir(spark, 'dedupe_event_log')}/event_log"
+    quality.dedupe_event_log(load_events(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return read_events(spark, target)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals(load_events(spark, data_dir))
+
+
 # --- forms ---------------------------------------------------------------------------------
 
 def form_sessions(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
