@@ -309,3 +309,149 @@ def page_paths_by_tenant_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_destinations(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     return paths.approx_top_destinations(paths.page_edges(load_events(spark, data_dir)), top)
+
+
+# --- refreshes and merges ------------------------------------------------------------------
+
+def _seeded_root(spark: SparkSession, data_dir: str, job: str, reports) -> str:
+    """A fresh run folder holding copies of the stored reports, as a deployment has them."""
+    from eventloom.plans.refresh import seed_table, table_path
+
+    root = run_dir(spark, job)
+    for name in reports:
+        seed_table(load_stored(spark, data_dir, name), table_path(root, name), name)
+    return root
+
+
+def _read_back(spark: SparkSession, root: str, name: str) -> DataFrame:
+    from eventloom.plans.refresh import table_path
+
+    return read_report(spark, table_path(root, name), REPORTS[name])
+
+
+def forms_refresh(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
+    """Recompute the form and field reports over the whole log onto the stored ones."""
+    from eventloom.plans.refresh import refresh_reports
+
+    root = _seeded_root(spark, data_dir, "forms_refresh", ["form_daily", "field_daily"])
+    refresh_reports(load_events(spark, data_dir), root, "forms", as_of=today)
+    return _read_back(spark, root, "form_daily")
+
+
+def field_daily_refresh(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
+    """As forms_refresh, returning the field report."""
+    from eventloom.plans.refresh import refresh_reports
+
+    root = _seeded_root(spark, data_dir, "field_daily_refresh", ["form_daily", "field_daily"])
+    refresh_reports(load_events(spark, data_dir), root, "forms", as_of=today)
+    return _read_back(spark, root, "field_daily")
+
+
+def _workflow_refresh_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    from eventloom.plans.refresh import refresh_reports
+
+    root = _seeded_root(spark, data_dir, job, ["process_daily", "task_daily", "definitions"])
+    refresh_reports(load_events(spark, data_dir), root, "workflow")
+    return root
+
+
+def workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute process, task and definition reports from the whole log onto the stored ones."""
+    return _read_back(spark, _workflow_refresh_root(spark, data_dir, "workflow_refresh"),
+                      "process_daily")
+
+
+def task_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_back(spark, _workflow_refresh_root(spark, data_dir, "task_daily_refresh"),
+                      "task_daily")
+
+
+def definitions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventloom.plans.refresh import refresh_definitions, table_path
+
+    root = _seeded_root(spark, data_dir, "definitions_refresh", ["definitions"])
+    changes = workflow.definition_changes(_we(spark, data_dir))
+    refresh_definitions(changes, table_path(root, "definitions"))
+    return _read_back(spark, root, "definitions")
+
+
+def page_paths_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored navigation table from the whole log (none of its rows survive)."""
+    from eventloom.plans.refresh import refresh_reports
+
+    root = _seeded_root(spark, data_dir, "page_paths_refresh", ["page_paths"])
+    refresh_reports(load_events(spark, data_dir), root, "paths")
+    return _read_back(spark, root, "page_paths")
+
+
+def retention_sweep(spark: SparkSession, data_dir: str, as_of: str = TODAY,
+                    days: int = RETENTION_DAYS) -> DataFrame:
+    """Expire daily rows older than ``days`` before ``as_of`` in all four daily tables."""
+    from eventloom.plans.refresh import sweep_retention
+
+    root = _seeded_root(spark, data_dir, "retention_sweep",
+                        ["form_daily", "field_daily", "process_daily", "task_daily",
+                         "definitions", "page_paths"])
+    sweep_retention(spark, root, as_of, days)
+    return _read_back(spark, root, "form_daily")
+
+
+def _write_merged(spark: SparkSession, job: str, name: str, merged: DataFrame) -> DataFrame:
+    from eventloom.plans.refresh import seed_table, table_path
+
+    root = run_dir(spark, job)
+    seed_table(merged, table_path(root, name), name)
+    return _read_back(spark, root, name)
+
+
+def forms_delta_merge(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
+                      today: str | None = None) -> DataFrame:
+    """Fold the daily form metrics of events after the cutoff into the stored totals:
+    sums for counts and time, the larger value for drop-offs (measured as of the cutoff day)."""
+    from eventloom.operators.rollup import merge_rollup
+
+    deltas = forms.form_daily(_fe(spark, data_dir), cutoff, today or cutoff[:10])
+    merged = merge_rollup(load_stored(spark, data_dir, "form_daily"), deltas, REPORTS["form_daily"])
+    return _write_merged(spark, "forms_delta_merge", "form_daily", merged)
+
+
+def field_delta_merge(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    from eventloom.operators.rollup import merge_rollup
+
+    deltas = fields.field_daily(_fe(spark, data_dir), cutoff)
+    merged = merge_rollup(load_stored(spark, data_dir, "field_daily"), deltas,
+                          REPORTS["field_daily"])
+    return _write_merged(spark, "field_delta_merge", "field_daily", merged)
+
+
+def _workflow_since(spark: SparkSession, data_dir: str, since: str) -> DataFrame:
+    events = ev.slice_events(load_events(spark, data_dir), None, start=since, closed="left")
+    return ev.workflow_events(events)
+
+
+def process_daily_merge(spark: SparkSession, data_dir: str,
+                        since: str = WORKFLOW_SINCE) -> DataFrame:
+    """Add the process counts of events since ``since`` (inclusive) to the stored totals."""
+    from eventloom.operators.rollup import merge_rollup
+
+    deltas = workflow.process_daily(_workflow_since(spark, data_dir, since))
+    merged = merge_rollup(load_stored(spark, data_dir, "process_daily"), deltas,
+                          REPORTS["process_daily"])
+    return _write_merged(spark, "process_daily_merge", "process_daily", merged)
+
+
+def task_daily_merge(spark: SparkSession, data_dir: str, since: str = WORKFLOW_SINCE) -> DataFrame:
+    from eventloom.operators.rollup import merge_rollup
+
+    deltas = workflow.task_daily(_workflow_since(spark, data_dir, since))
+    merged = merge_rollup(load_stored(spark, data_dir, "task_daily"), deltas,
+                          REPORTS["task_daily"])
+    return _write_merged(spark, "task_daily_merge", "task_daily", merged)
+
+
+def definition_state_merge(spark: SparkSession, data_dir: str,
+                           since: str = WORKFLOW_SINCE) -> DataFrame:
+    """Apply definition changes since ``since`` to the stored definition state."""
+    changes = workflow.definition_changes(_workflow_since(spark, data_dir, since))
+    state = workflow.definition_state(changes, load_stored(spark, data_dir, "definitions"))
+    return _write_merged(spark, "definition_state_merge", "definitions", state)
