@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators import events as ev
-from eventloom.operators import fields, forms, paths, quality, workflow
+from eventloom.operators import fields, forms, paths, quality, visits, workflow
 from eventloom.schemas import EVENT_COLUMNS, REPORTS
 from eventloom.session import run_dir
 from eventloom.sources import read_events, read_report
@@ -311,6 +311,20 @@ def approx_top_destinations(spark: SparkSession, data_dir: str, top: int = 20) -
     return paths.approx_top_destinations(paths.page_edges(load_events(spark, data_dir)), top)
 
 
+def page_paths_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventloom.plans.sql_views import page_paths_sql as run_sql
+
+    return run_sql(spark, load_events(spark, data_dir))
+
+
+def page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.page_visits(load_events(spark, data_dir))
+
+
+def top_page_journeys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    return visits.top_page_journeys(load_events(spark, data_dir), top)
+
+
 # --- refreshes and merges ------------------------------------------------------------------
 
 def _seeded_root(spark: SparkSession, data_dir: str, job: str, reports) -> str:
