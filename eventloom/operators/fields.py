@@ -16,6 +16,27 @@ from eventloom.schemas import DEFAULT_VOCABULARY, FIELD_DAILY, Vocabulary
 FIELD_KEYS = ["analyticskey", "formid", "field", "date"]
 
 
+def blur_partials(fe: DataFrame, cutoff: Instant = None,
+                  vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Per (tenant, form, field, day): new blurs and the exact decimal sum of their times."""
+    blurs = fe.where((F.col("eventid") == vocab.field_blur) & is_new(cutoff)
+                     & F.col("field_name").isNotNull())
+    return blurs.groupBy("analyticskey", "formid", F.col("field_name").alias("field"), "date").agg(
+        F.count(F.lit(1)).alias("interactions"),
+        F.coalesce(F.sum("interaction_time"), F.lit(0)).alias("time_sum"),
+    )
+
+
+def combine_blurs(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*FIELD_KEYS).agg(F.sum("interactions").alias("interactions"),
+                                          F.sum("time_sum").alias("time_sum"))
+
+
+def interactions_from_blurs(blurs: DataFrame) -> DataFrame:
+    return blurs.select(*FIELD_KEYS, "interactions",
+                        F.col("time_sum").cast("double").alias("totaltime"))
+
+
 def field_interactions(fe: DataFrame, cutoff: Instant = None,
                        vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """interactions: new blurs of a named field; totaltime: their interaction times.
@@ -23,12 +44,7 @@ def field_interactions(fe: DataFrame, cutoff: Instant = None,
     Times are summed as decimals and only then turned into a double, so the total
     does not depend on partitioning or row order.  A missing time adds 0.
     """
-    blurs = fe.where((F.col("eventid") == vocab.field_blur) & is_new(cutoff)
-                     & F.col("field_name").isNotNull())
-    return blurs.groupBy("analyticskey", "formid", F.col("field_name").alias("field"), "date").agg(
-        F.count(F.lit(1)).alias("interactions"),
-        F.coalesce(F.sum("interaction_time"), F.lit(0)).cast("double").alias("totaltime"),
-    )
+    return interactions_from_blurs(blur_partials(fe, cutoff, vocab))
 
 
 def field_refills(fe: DataFrame, cutoff: Instant = None,
@@ -45,14 +61,15 @@ def field_refills(fe: DataFrame, cutoff: Instant = None,
 
 def field_daily(fe: DataFrame, cutoff: Instant = None,
                 vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """The daily field report: interactions, time and refills; empty and dropoffs stay 0.
+    """The daily field report: interactions, time and refills; empty and dropoffs stay 0."""
+    return field_daily_from_parts(field_interactions(fe, cutoff, vocab),
+                                  form_conversions(fe, cutoff, vocab))
 
-    Refills are interactions minus the form's submits where the form has submits
-    that day, else 0: one left join of the field rows to the per-form counts.
-    """
-    inter = field_interactions(fe, cutoff, vocab)
-    conv = form_conversions(fe, cutoff, vocab)
-    return inter.join(conv, FORM_KEYS, "left").select(
+
+def field_daily_from_parts(interactions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Refills are interactions minus the form's submits where the form has submits that
+    day, else 0: one left join of the field rows to the per-form counts."""
+    return interactions.join(conversions, FORM_KEYS, "left").select(
         *FIELD_KEYS, "interactions", "totaltime",
         F.lit(0).cast("bigint").alias("empty"),
         F.coalesce(F.col("interactions") - F.col("converted"), F.lit(0)).cast("bigint")

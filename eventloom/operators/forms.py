@@ -38,6 +38,17 @@ def daily_activity(fe: DataFrame, cutoff: Instant = None,
     )
 
 
+def combine_activity(parts: DataFrame) -> DataFrame:
+    """Merge partial activity rows (for example one set per stream batch) into one per key."""
+    return parts.groupBy(*USER_KEYS, "date").agg(
+        F.sum("sessions").alias("sessions"),
+        F.sum("converted").alias("converted"),
+        F.min("first_view").alias("first_view"),
+        F.min("first_start").alias("first_start"),
+        F.bool_or("submitted").alias("submitted"),
+    )
+
+
 def _event_counts(activity: DataFrame, measure: str) -> DataFrame:
     return (activity.groupBy(*FORM_KEYS).agg(F.sum(measure).alias(measure))
             .where(F.col(measure) > 0))
@@ -93,43 +104,69 @@ def form_started(fe: DataFrame, cutoff: Instant = None, scope: str = "tenant",
                        scope)
 
 
-def transaction_times(fe: DataFrame, cutoff: Instant = None,
-                      vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """Seconds from view to submit per (tenant, userid, form, transaction).
+SESSION_KEYS = ["analyticskey", "userid", "formid", "form_transaction", "session_id"]
 
-    The definition pairs every new submit with every view of any time in the same
-    session and keeps, per transaction, the largest submit-minus-view difference
-    in whole seconds, dated by the latest paired submit.  Per session the largest
-    difference is the latest new submit minus the earliest view, so two
-    aggregates replace the many-to-many join.  Differences may be negative.
+
+def session_partials(fe: DataFrame, cutoff: Instant = None,
+                     vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Per session: earliest view (any time) and latest new submit, in whole seconds.
+
+    The rows are mergeable (min, max, max), so partials of separate batches combine
+    with ``combine_sessions``.
     """
     eid = F.col("eventid")
-    keys = ["analyticskey", "userid", "formid", "form_transaction", "session_id"]
     sub = (eid == vocab.form_submit) & is_new(cutoff)
-    per_session = (
+    return (
         fe.where((eid == vocab.form_view) | sub)
         .where(F.col("userid").isNotNull() & F.col("form_transaction").isNotNull()
                & F.col("session_id").isNotNull())
-        .groupBy(*keys).agg(
+        .groupBy(*SESSION_KEYS).agg(
             F.min(F.when(eid == vocab.form_view, whole_seconds(F.col("createdate"))))
             .alias("view_s"),
             F.max(F.when(sub, whole_seconds(F.col("createdate")))).alias("submit_s"),
             F.max(F.when(sub, F.col("createdate"))).alias("submit_at"),
         )
-        .where(F.col("view_s").isNotNull() & F.col("submit_s").isNotNull())
     )
-    return per_session.groupBy(*keys[:-1]).agg(
+
+
+def combine_sessions(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SESSION_KEYS).agg(F.min("view_s").alias("view_s"),
+                                            F.max("submit_s").alias("submit_s"),
+                                            F.max("submit_at").alias("submit_at"))
+
+
+def transactions_from_sessions(per_session: DataFrame) -> DataFrame:
+    """Largest view-to-submit seconds and latest paired submit per transaction."""
+    paired = per_session.where(F.col("view_s").isNotNull() & F.col("submit_s").isNotNull())
+    return paired.groupBy(*SESSION_KEYS[:-1]).agg(
         F.max(F.col("submit_s") - F.col("view_s")).alias("seconds"),
         F.max("submit_at").alias("submit_at"),
     )
 
 
+def transaction_times(fe: DataFrame, cutoff: Instant = None,
+                      vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Seconds from view to submit per (tenant, userid, form, transaction).
+
+    The definition pairs every new submit with every view of any time in the same
+    session and keeps, per transaction, the largest submit-minus-view difference
+    in whole seconds, dated by the latest paired submit.  Per session the largest
+    difference is the latest new submit minus the earliest view, so two
+    aggregates replace the many-to-many join.  Differences may be negative.
+    """
+    return transactions_from_sessions(session_partials(fe, cutoff, vocab))
+
+
+def conversion_time_from_sessions(per_session: DataFrame) -> DataFrame:
+    tx = transactions_from_sessions(per_session)
+    return (tx.groupBy("analyticskey", "formid", utc_date(F.col("submit_at")).alias("date"))
+            .agg(F.sum("seconds").cast("bigint").alias("convertedtotaltime")))
+
+
 def form_conversion_time(fe: DataFrame, cutoff: Instant = None,
                          vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """convertedtotaltime: transaction seconds summed per (tenant, form, day of last submit)."""
-    tx = transaction_times(fe, cutoff, vocab)
-    return (tx.groupBy("analyticskey", "formid", utc_date(F.col("submit_at")).alias("date"))
-            .agg(F.sum("seconds").cast("bigint").alias("convertedtotaltime")))
+    return conversion_time_from_sessions(session_partials(fe, cutoff, vocab))
 
 
 def _dropoffs(activity: DataFrame, today) -> DataFrame:
@@ -163,15 +200,23 @@ def form_daily(fe: DataFrame, cutoff: Instant = None, today=None, scope: str = "
                vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The daily form report: the six metrics on every key any of them has, 0 elsewhere.
 
-    The metric frames are unioned and summed once per key (one shuffle of
-    pre-aggregated rows) rather than joined five times.  ``today`` defaults to
-    the cutoff's date.
+    ``today`` (the drop-off day) defaults to the cutoff's date.
     """
     if today is None:
         if cutoff is None:
             raise ValueError("form_daily needs `today` when there is no cutoff")
         today = str(cutoff)[:10]
-    activity = daily_activity(fe, cutoff, vocab)
+    return form_daily_from_parts(daily_activity(fe, cutoff, vocab),
+                                 session_partials(fe, cutoff, vocab), cutoff, today, scope)
+
+
+def form_daily_from_parts(activity: DataFrame, sessions: DataFrame, cutoff: Instant, today,
+                          scope: str = "tenant") -> DataFrame:
+    """form_daily from the per-(tenant, form, user, day) activity and per-session rows.
+
+    The metric frames are unioned and summed once per key (one shuffle of
+    pre-aggregated rows) rather than joined five times.
+    """
     counts = (activity.groupBy(*FORM_KEYS)
               .agg(F.sum("sessions").alias("sessions"), F.sum("converted").alias("converted"))
               .where((F.col("sessions") > 0) | (F.col("converted") > 0)))
@@ -179,7 +224,7 @@ def form_daily(fe: DataFrame, cutoff: Instant = None, today=None, scope: str = "
         _padded(counts, ["sessions", "converted"]),
         _padded(_first_seen(activity, "first_view", "views", cutoff, scope), ["views"]),
         _padded(_first_seen(activity, "first_start", "started", cutoff, scope), ["started"]),
-        _padded(form_conversion_time(fe, cutoff, vocab), ["convertedtotaltime"]),
+        _padded(conversion_time_from_sessions(sessions), ["convertedtotaltime"]),
         _padded(_dropoffs(activity, today), ["dropoffs"]),
     ]
     union = parts[0]

@@ -17,15 +17,9 @@ TASK_KEYS = list(TASK_DAILY.keys)
 DEFINITION_KEYS = list(DEFINITIONS.keys)
 
 
-def _truncated_sum(col: Column) -> Column:
-    return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
-
-
-def process_daily(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """Instances started, completed and removed, and completion time, per version and day.
-
-    One aggregate with conditional counts replaces a scan per event type.
-    """
+def process_partials(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Per (tenant, day, definition, version): instance counts and the exact decimal sum of
+    completion durations.  Partials of separate batches merge with ``combine_process``."""
     eid = F.col("eventid")
     rows = we.where(eid.isin(list(vocab.instance_types))
                     & F.col("analyticskey").isNotNull() & F.col("processid").isNotNull()
@@ -33,25 +27,61 @@ def process_daily(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Data
     complete = eid == vocab.instance_complete
     return rows.groupBy(*PROCESS_KEYS).agg(
         F.count_if(complete).alias("totalcompleted"),
-        _truncated_sum(F.when(complete, F.col("duration"))).alias("totalduration"),
+        F.coalesce(F.sum(F.when(complete, F.col("duration"))), F.lit(0)).alias("duration_sum"),
         F.count_if(eid == vocab.instance_remove).alias("totalremoved"),
         F.count_if(eid == vocab.instance_create).alias("totalstarted"),
-    ).select(*PROCESS_DAILY.columns)
+    )
 
 
-def task_daily(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """Task completions and their time per (tenant, day, version, task, name).
+def combine_process(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*PROCESS_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("totalcompleted", "duration_sum", "totalremoved",
+                                      "totalstarted")])
 
-    The name is part of the key, so a renamed task gives two rows; a missing name
-    is its own group.
+
+def process_report(parts: DataFrame) -> DataFrame:
+    """The process_daily columns from (combined) partials; durations truncated toward zero."""
+    return parts.select(*PROCESS_KEYS, "totalcompleted",
+                        F.col("duration_sum").cast("bigint").alias("totalduration"),
+                        "totalremoved", "totalstarted")
+
+
+def process_daily(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Instances started, completed and removed, and completion time, per version and day.
+
+    One aggregate with conditional counts replaces a scan per event type.
     """
+    return process_report(process_partials(we, vocab))
+
+
+def task_partials(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Per (tenant, day, version, task, name): completions and the decimal duration sum."""
     rows = we.where((F.col("eventid") == vocab.task_complete)
                     & F.col("analyticskey").isNotNull() & F.col("processversionid").isNotNull()
                     & F.col("taskid").isNotNull() & F.col("date").isNotNull())
     return rows.groupBy(*TASK_KEYS).agg(
         F.count(F.lit(1)).alias("total"),
-        _truncated_sum(F.col("duration")).alias("totalduration"),
-    ).select(*TASK_DAILY.columns)
+        F.coalesce(F.sum("duration"), F.lit(0)).alias("duration_sum"),
+    )
+
+
+def combine_tasks(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*TASK_KEYS).agg(F.sum("total").alias("total"),
+                                         F.sum("duration_sum").alias("duration_sum"))
+
+
+def task_report(parts: DataFrame) -> DataFrame:
+    return parts.select(*TASK_KEYS, "total",
+                        F.col("duration_sum").cast("bigint").alias("totalduration"))
+
+
+def task_daily(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Task completions and their time per (tenant, day, version, task, name).
+
+    The name is part of the key, so a renamed task gives two rows; a missing name
+    is its own group.
+    """
+    return task_report(task_partials(we, vocab))
 
 
 def definition_changes(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -77,7 +107,8 @@ def _preference(vocab: Vocabulary) -> list[Column]:
             F.col("active").asc_nulls_last()]
 
 
-def latest_per_key(candidates: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+def latest_per_key(candidates: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """The winning candidate per (tenant, definition), whole row.
 
     Greatest ``changed_at`` first (null loses), then events before stored rows,
@@ -87,7 +118,19 @@ def latest_per_key(candidates: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY
     """
     w = Window.partitionBy(*DEFINITION_KEYS).orderBy(*_preference(vocab))
     return (candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*DEFINITIONS.columns))
+            .select(*DEFINITIONS.columns, *keep))
+
+
+def change_candidates(changes: DataFrame) -> DataFrame:
+    """Dated changes as state candidates (``source_rank`` 0 ranks them above stored rows)."""
+    return (changes.where(F.col("changed_at").isNotNull())
+            .select(*DEFINITIONS.columns, "change", F.lit(0).alias("source_rank")))
+
+
+def stored_candidates(prior: DataFrame) -> DataFrame:
+    """Stored state rows as candidates: no change type, ranked below any change."""
+    return prior.select(*DEFINITIONS.columns, F.lit(None).cast("string").alias("change"),
+                        F.lit(1).alias("source_rank"))
 
 
 def definition_state(changes: DataFrame, prior: DataFrame | None = None,
@@ -98,11 +141,9 @@ def definition_state(changes: DataFrame, prior: DataFrame | None = None,
     change; keys with only a stored row keep it unchanged.  Deleted definitions
     stay, and a later update undeletes.
     """
-    cand = (changes.where(F.col("changed_at").isNotNull())
-            .select(*DEFINITIONS.columns, "change", F.lit(0).alias("source_rank")))
+    cand = change_candidates(changes)
     if prior is not None:
-        cand = cand.unionByName(prior.select(*DEFINITIONS.columns, F.lit(None).cast("string")
-                                             .alias("change"), F.lit(1).alias("source_rank")))
+        cand = cand.unionByName(stored_candidates(prior))
     return latest_per_key(cand, vocab)
 
 

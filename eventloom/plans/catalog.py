@@ -469,3 +469,78 @@ def definition_state_merge(spark: SparkSession, data_dir: str,
     changes = workflow.definition_changes(_workflow_since(spark, data_dir, since))
     state = workflow.definition_state(changes, load_stored(spark, data_dir, "definitions"))
     return _write_merged(spark, "definition_state_merge", "definitions", state)
+
+
+# --- streams -------------------------------------------------------------------------------
+
+def _stored_paths(data_dir: str, names) -> dict[str, str]:
+    return {n: _path(data_dir, f"stored_{n}") for n in names}
+
+
+def forms_stream(spark: SparkSession, data_dir: str, today: str = TODAY,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the log onto copies of the stored form and field reports; return the form table."""
+    from eventloom.streaming.reports import stream_reports
+
+    names = ["form_daily", "field_daily"]
+    root = _seeded_root(spark, data_dir, "forms_stream", names)
+    stream_reports(spark, _path(data_dir, "event_log"), root, "forms", f"{root}/_checkpoint",
+                   as_of=today, base=_stored_paths(data_dir, names),
+                   max_files_per_trigger=max_files_per_trigger)
+    return _read_back(spark, root, "form_daily")
+
+
+def workflow_stream(spark: SparkSession, data_dir: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the log onto copies of the stored workflow reports; return the process table."""
+    from eventloom.streaming.reports import stream_reports
+
+    names = ["process_daily", "task_daily", "definitions"]
+    root = _seeded_root(spark, data_dir, "workflow_stream", names)
+    stream_reports(spark, _path(data_dir, "event_log"), root, "workflow", f"{root}/_checkpoint",
+                   base=_stored_paths(data_dir, names),
+                   max_files_per_trigger=max_files_per_trigger)
+    return _read_back(spark, root, "process_daily")
+
+
+def page_paths_stream(spark: SparkSession, data_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    from eventloom.streaming.reports import stream_reports
+
+    root = run_dir(spark, "page_paths_stream")
+    stream_reports(spark, _path(data_dir, "event_log"), root, "paths", f"{root}/_checkpoint",
+                   max_files_per_trigger=max_files_per_trigger)
+    return _read_back(spark, root, "page_paths")
+
+
+def _window_job(spark, data_dir, job, make, max_files_per_trigger):
+    from eventloom.streaming.windows import run_window_stream
+
+    root = run_dir(spark, job)
+    handler = make(f"{root}/_state")
+    return run_window_stream(spark, _path(data_dir, "event_log"), handler, f"{root}/_checkpoint",
+                             max_files_per_trigger)
+
+
+def tenant_event_counts_5min(spark: SparkSession, data_dir: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    from eventloom.streaming.windows import tenant_event_counts_stream
+
+    return _window_job(spark, data_dir, "tenant_event_counts_5min", tenant_event_counts_stream,
+                       max_files_per_trigger)
+
+
+def form_views_sliding_hour(spark: SparkSession, data_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    from eventloom.streaming.windows import form_views_sliding_stream
+
+    return _window_job(spark, data_dir, "form_views_sliding_hour", form_views_sliding_stream,
+                       max_files_per_trigger)
+
+
+def page_session_windows(spark: SparkSession, data_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    from eventloom.streaming.windows import page_sessions_stream
+
+    return _window_job(spark, data_dir, "page_session_windows", page_sessions_stream,
+                       max_files_per_trigger)

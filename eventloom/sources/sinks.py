@@ -84,3 +84,42 @@ def coalesce_measures(df: DataFrame, report: Report) -> DataFrame:
     """Nulls in measures read as 0 (for merges)."""
     return df.select(*[F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)).alias(c)
                        if c in report.measures else F.col(c) for c in report.columns])
+
+
+def null_safe_semi(left: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
+    """Rows of ``left`` whose key (nulls equal) occurs in ``keys_df``."""
+    return _null_safe_join(left.alias("l"), keys_df.select(*keys).distinct().alias("k"), keys,
+                           "left_semi")
+
+
+def replace_groups(rows: DataFrame, target: str, report: Report, group_keys, groups: DataFrame,
+                   base: DataFrame | None = None) -> None:
+    """Make the rows of the given groups (for example (tenant, form) pairs) equal ``rows``.
+
+    ``rows`` holds the complete recomputed rows of those groups; where ``base``
+    (the table the reports started from) has a key of those groups that ``rows``
+    lacks, the base row is kept.  Rows of other groups are untouched, and only the
+    dates that held or now hold a row of the groups are rewritten.
+    """
+    from eventloom.sources.event_log import read_report
+
+    spark = rows.sparkSession
+    rows = rows.select(*report.columns)
+    if base is not None:
+        rows = replace_keys(base.join(groups, group_keys, "left_semi"), rows, report.keys)
+    if not path_exists(spark, target):
+        write_partitioned(materialize(rows), target, report)
+        return
+    date = report.date_column
+    prior = read_report(spark, target, report)
+    others = prior.join(groups, group_keys, "left_anti")
+    affected = (prior.join(groups, group_keys, "left_semi").select(date)
+                .unionByName(rows.select(date)).distinct())
+    final = materialize(others.join(affected, date, "left_semi").unionByName(rows))
+    emptied = affected.join(final.select(date).distinct(), date, "left_anti").limit(1).count()
+    if emptied:
+        whole = materialize(others.unionByName(rows))
+        whole.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(date).parquet(target)
+    else:
+        write_partitioned(final, target, report)
