@@ -325,6 +325,24 @@ def top_page_journeys(spark: SparkSession, data_dir: str, top: int = 20) -> Data
     return visits.top_page_journeys(load_events(spark, data_dir), top)
 
 
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventloom.operators.graph import page_rank as rank
+
+    return rank(_paths(spark, data_dir))
+
+
+def pages_reachable(spark: SparkSession, data_dir: str, start: str = HOME_URL) -> DataFrame:
+    from eventloom.operators.graph import pages_reachable as reach
+
+    return reach(_paths(spark, data_dir), start)
+
+
+def page_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventloom.operators.graph import page_graph_components as components
+
+    return components(_paths(spark, data_dir))
+
+
 # --- refreshes and merges ------------------------------------------------------------------
 
 def _seeded_root(spark: SparkSession, data_dir: str, job: str, reports) -> str:
