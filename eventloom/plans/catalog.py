@@ -343,6 +343,49 @@ def page_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components(_paths(spark, data_dir))
 
 
+def approx_form_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventloom.operators import approx
+
+    return approx.approx_form_viewers(_fe(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventloom.operators import approx
+
+    return approx.approx_daily_active_users(load_events(spark, data_dir))
+
+
+def approx_conversion_time_quantiles(spark: SparkSession, data_dir: str,
+                                     cutoff: str = CUTOFF) -> DataFrame:
+    from eventloom.operators import approx
+
+    return approx.approx_conversion_time_quantiles(_fe(spark, data_dir), cutoff)
+
+
+def submit_propensity(spark: SparkSession, data_dir: str, train_before: str = CUTOFF) -> DataFrame:
+    from eventloom.operators import insights
+
+    return insights.submit_propensity(_fe(spark, data_dir), train_before)
+
+
+def daily_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventloom.operators import insights
+
+    return insights.daily_views_forecast(_fe(spark, data_dir))
+
+
+def task_duration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventloom.operators import insights
+
+    return insights.task_duration_estimate(_we(spark, data_dir))
+
+
+def event_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventloom.operators import insights
+
+    return insights.event_volume_anomalies(load_events(spark, data_dir))
+
+
 # --- refreshes and merges ------------------------------------------------------------------
 
 def _seeded_root(spark: SparkSession, data_dir: str, job: str, reports) -> str:
