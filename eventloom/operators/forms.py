@@ -214,22 +214,53 @@ def form_daily_from_parts(activity: DataFrame, sessions: DataFrame, cutoff: Inst
                           scope: str = "tenant") -> DataFrame:
     """form_daily from the per-(tenant, form, user, day) activity and per-session rows.
 
-    The metric frames are unioned and summed once per key (one shuffle of
-    pre-aggregated rows) rather than joined five times.
+    One window over each user's activity rows gives every row the user's first
+    view, first start and last active day, so a single projection yields the
+    row's views, starts, sessions, conversions and drop-offs (the drop-off booked
+    on the next day).  With conversion time, that is two branches, summed per key
+    in one final aggregate instead of five joins.
     """
-    counts = (activity.groupBy(*FORM_KEYS)
-              .agg(F.sum("sessions").alias("sessions"), F.sum("converted").alias("converted"))
-              .where((F.col("sessions") > 0) | (F.col("converted") > 0)))
-    parts = [
-        _padded(counts, ["sessions", "converted"]),
-        _padded(_first_seen(activity, "first_view", "views", cutoff, scope), ["views"]),
-        _padded(_first_seen(activity, "first_start", "started", cutoff, scope), ["started"]),
-        _padded(conversion_time_from_sessions(sessions), ["convertedtotaltime"]),
-        _padded(_dropoffs(activity, today), ["dropoffs"]),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    per_user = Window.partitionBy(*USER_KEYS)
+    has_user = F.col("user_id").isNotNull()
+    a = (activity.withColumn("_user_view", F.min("first_view").over(per_user))
+         .withColumn("_user_start", F.min("first_start").over(per_user))
+         .withColumn("_last_day", F.max("date").over(per_user)))
+    if scope == "global":
+        across = Window.partitionBy("formid", "user_id")
+        a = (a.withColumn("_seen_view", F.min("_user_view").over(across))
+             .withColumn("_seen_start", F.min("_user_start").over(across)))
+    elif scope == "tenant":
+        a = a.withColumn("_seen_view", F.col("_user_view")).withColumn("_seen_start",
+                                                                       F.col("_user_start"))
+    else:
+        raise ValueError(f"scope must be 'tenant' or 'global', not {scope!r}")
+
+    def after_cut(col: str):
+        return F.lit(True) if cutoff is None else F.col(col) > as_instant(cutoff)
+
+    first_view = has_user & (F.col("first_view") == F.col("_user_view")) & after_cut("_seen_view")
+    first_start = (has_user & (F.col("first_start") == F.col("_user_start"))
+                   & after_cut("_seen_start"))
+    dropped = has_user & (F.col("_last_day") < as_date(today)) & ~F.col("submitted")
+    zero = F.lit(0).cast("bigint")
+    same_day = F.struct(F.col("date").alias("date"),
+                        F.coalesce(first_view, F.lit(False)).cast("bigint").alias("views"),
+                        F.col("sessions").cast("bigint").alias("sessions"),
+                        F.coalesce(first_start, F.lit(False)).cast("bigint").alias("started"),
+                        F.col("converted").cast("bigint").alias("converted"),
+                        zero.alias("convertedtotaltime"), zero.alias("dropoffs"))
+    next_day = F.struct(F.date_add(F.col("date"), 1).alias("date"), zero.alias("views"),
+                        zero.alias("sessions"), zero.alias("started"), zero.alias("converted"),
+                        zero.alias("convertedtotaltime"), F.lit(1).cast("bigint").alias("dropoffs"))
+    rows = (a.select("analyticskey", "formid",
+                     F.explode(F.when(F.coalesce(dropped, F.lit(False)),
+                                      F.array(same_day, next_day))
+                               .otherwise(F.array(same_day))).alias("m"))
+            .select("analyticskey", "formid", "m.*")
+            .where((F.col("views") + F.col("sessions") + F.col("started") + F.col("converted")
+                    + F.col("dropoffs")) > 0))
+    union = rows.unionByName(_padded(conversion_time_from_sessions(sessions),
+                                     ["convertedtotaltime"]))
     return (union.groupBy(*FORM_KEYS).agg(*[F.sum(m).cast("bigint").alias(m) for m in _METRICS])
             .select(*FORM_DAILY.columns))
 

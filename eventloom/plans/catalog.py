@@ -404,12 +404,17 @@ def _read_back(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_report(spark, table_path(root, name), REPORTS[name])
 
 
+def _stored_frames(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+    return {n: load_stored(spark, data_dir, n) for n in names}
+
+
 def forms_refresh(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
     """Recompute the form and field reports over the whole log onto the stored ones."""
     from eventloom.plans.refresh import refresh_reports
 
-    root = _seeded_root(spark, data_dir, "forms_refresh", ["form_daily", "field_daily"])
-    refresh_reports(load_events(spark, data_dir), root, "forms", as_of=today)
+    root = run_dir(spark, "forms_refresh")
+    refresh_reports(load_events(spark, data_dir), root, "forms", as_of=today,
+                    initial=_stored_frames(spark, data_dir, ["form_daily", "field_daily"]))
     return _read_back(spark, root, "form_daily")
 
 
@@ -417,16 +422,19 @@ def field_daily_refresh(spark: SparkSession, data_dir: str, today: str = TODAY)
     """As forms_refresh, returning the field report."""
     from eventloom.plans.refresh import refresh_reports
 
-    root = _seeded_root(spark, data_dir, "field_daily_refresh", ["form_daily", "field_daily"])
-    refresh_reports(load_events(spark, data_dir), root, "forms", as_of=today)
+    root = run_dir(spark, "field_daily_refresh")
+    refresh_reports(load_events(spark, data_dir), root, "forms", as_of=today,
+                    initial=_stored_frames(spark, data_dir, ["form_daily", "field_daily"]))
     return _read_back(spark, root, "field_daily")
 
 
 def _workflow_refresh_root(spark: SparkSession, data_dir: str, job: str) -> str:
     from eventloom.plans.refresh import refresh_reports
 
-    root = _seeded_root(spark, data_dir, job, ["process_daily", "task_daily", "definitions"])
-    refresh_reports(load_events(spark, data_dir), root, "workflow")
+    root = run_dir(spark, job)
+    refresh_reports(load_events(spark, data_dir), root, "workflow",
+                    initial=_stored_frames(spark, data_dir,
+                                           ["process_daily", "task_daily", "definitions"]))
     return root
 
 
@@ -444,9 +452,10 @@ def task_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def definitions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventloom.plans.refresh import refresh_definitions, table_path
 
-    root = _seeded_root(spark, data_dir, "definitions_refresh", ["definitions"])
+    root = run_dir(spark, "definitions_refresh")
     changes = workflow.definition_changes(_we(spark, data_dir))
-    refresh_definitions(changes, table_path(root, "definitions"))
+    refresh_definitions(changes, table_path(root, "definitions"),
+                        initial=load_stored(spark, data_dir, "definitions"))
     return _read_back(spark, root, "definitions")
 
 
@@ -464,10 +473,9 @@ def retention_sweep(spark: SparkSession, data_dir: str, as_of: str = TODAY,
     """Expire daily rows older than ``days`` before ``as_of`` in all four daily tables."""
     from eventloom.plans.refresh import sweep_retention
 
-    root = _seeded_root(spark, data_dir, "retention_sweep",
-                        ["form_daily", "field_daily", "process_daily", "task_daily",
-                         "definitions", "page_paths"])
-    sweep_retention(spark, root, as_of, days)
+    root = run_dir(spark, "retention_sweep")
+    sweep_retention(spark, root, as_of, days, initial=_stored_frames(
+        spark, data_dir, ["form_daily", "field_daily", "process_daily", "task_daily"]))
     return _read_back(spark, root, "form_daily")
 
 
@@ -544,7 +552,7 @@ def forms_stream(spark: SparkSession, data_dir: str, today: str = TODAY,
     from eventloom.streaming.reports import stream_reports
 
     names = ["form_daily", "field_daily"]
-    root = _seeded_root(spark, data_dir, "forms_stream", names)
+    root = run_dir(spark, "forms_stream")
     stream_reports(spark, _path(data_dir, "event_log"), root, "forms", f"{root}/_checkpoint",
                    as_of=today, base=_stored_paths(data_dir, names),
                    max_files_per_trigger=max_files_per_trigger)
@@ -557,7 +565,7 @@ def workflow_stream(spark: SparkSession, data_dir: str,
     from eventloom.streaming.reports import stream_reports
 
     names = ["process_daily", "task_daily", "definitions"]
-    root = _seeded_root(spark, data_dir, "workflow_stream", names)
+    root = run_dir(spark, "workflow_stream")
     stream_reports(spark, _path(data_dir, "event_log"), root, "workflow", f"{root}/_checkpoint",
                    base=_stored_paths(data_dir, names),
                    max_files_per_trigger=max_files_per_trigger)

@@ -27,7 +27,7 @@ from eventloom.schemas import (
     Vocabulary,
 )
 from eventloom.sources import overwrite_table, read_report, upsert_report, write_partitioned
-from eventloom.sources.sinks import materialize
+from eventloom.session import path_exists
 
 FORM_SCOPE = ["analyticskey", "formid"]
 
@@ -68,16 +68,23 @@ def recompute_field_daily(events: DataFrame, start=None, end=None,
 
 
 def refresh_forms(events: DataFrame, target_root: str, today, start=None, end=None,
-                  vocab: Vocabulary = DEFAULT_VOCABULARY) -> None:
-    """Upsert recomputed form_daily and field_daily rows onto the tables under ``target_root``."""
+                  vocab: Vocabulary = DEFAULT_VOCABULARY,
+                  initial: dict[str, DataFrame] | None = None) -> None:
+    """Upsert recomputed form_daily and field_daily rows onto the tables under ``target_root``.
+
+    ``initial`` gives the stored tables to start from where a target table does
+    not exist yet.
+    """
+    initial = initial or {}
     upsert_report(recompute_form_daily(events, today, start, end, vocab),
-                  table_path(target_root, "form_daily"), FORM_DAILY)
+                  table_path(target_root, "form_daily"), FORM_DAILY, initial.get("form_daily"))
     upsert_report(recompute_field_daily(events, start, end, vocab),
-                  table_path(target_root, "field_daily"), FIELD_DAILY)
+                  table_path(target_root, "field_daily"), FIELD_DAILY, initial.get("field_daily"))
 
 
 def refresh_workflow(events: DataFrame, target_root: str, start=None, end=None,
-                     vocab: Vocabulary = DEFAULT_VOCABULARY) -> None:
+                     vocab: Vocabulary = DEFAULT_VOCABULARY,
+                     initial: dict[str, DataFrame] | None = None) -> None:
     """Upsert process and task rows of the written dates the range touches, and
     fold the range's definition changes into the stored definition state."""
     we_all = ev.workflow_events(events, vocab)
@@ -89,19 +96,28 @@ def refresh_workflow(events: DataFrame, target_root: str, start=None, end=None,
         changes = workflow.definition_changes(batch, vocab)
     else:
         changes = workflow.definition_changes(we_all, vocab)
+    initial = initial or {}
     upsert_report(workflow.process_daily(we, vocab), table_path(target_root, "process_daily"),
-                  PROCESS_DAILY)
+                  PROCESS_DAILY, initial.get("process_daily"))
     upsert_report(workflow.task_daily(we, vocab), table_path(target_root, "task_daily"),
-                  TASK_DAILY)
-    refresh_definitions(changes, table_path(target_root, "definitions"), vocab)
+                  TASK_DAILY, initial.get("task_daily"))
+    refresh_definitions(changes, table_path(target_root, "definitions"), vocab,
+                        initial.get("definitions"))
 
 
 def refresh_definitions(changes: DataFrame, target: str,
-                        vocab: Vocabulary = DEFAULT_VOCABULARY) -> None:
-    """Latest change per definition over the stored state; materialized, then overwritten."""
-    prior = read_report(changes.sparkSession, target, DEFINITIONS)
-    state = workflow.definition_state(changes, prior, vocab)
-    overwrite_table(state, target)
+                        vocab: Vocabulary = DEFAULT_VOCABULARY,
+                        initial: DataFrame | None = None) -> None:
+    """Latest change per definition over the stored state; materialized, then overwritten.
+
+    The stored state is the target table, or ``initial`` before it exists.
+    """
+    spark = changes.sparkSession
+    if path_exists(spark, target) or initial is None:
+        prior = read_report(spark, target, DEFINITIONS)
+        overwrite_table(workflow.definition_state(changes, prior, vocab), target)
+    else:
+        workflow.definition_state(changes, initial, vocab).write.mode("overwrite").parquet(target)
 
 
 def refresh_page_paths(events: DataFrame, target: str,
@@ -112,19 +128,21 @@ def refresh_page_paths(events: DataFrame, target: str,
 
 
 def refresh_reports(events: DataFrame, target_root: str, domain: str, start=None, end=None,
-                    as_of=None, vocab: Vocabulary = DEFAULT_VOCABULARY) -> None:
+                    as_of=None, vocab: Vocabulary = DEFAULT_VOCABULARY,
+                    initial: dict[str, DataFrame] | None = None) -> None:
     """One batch run of a domain: 'forms', 'workflow' or 'paths'.
 
     ``start`` and ``end`` choose which events decide what is recomputed; the
     result equals one run over the whole log.  ``as_of`` is the drop-off day
-    (required for forms).
+    (required for forms).  ``initial`` maps report names to stored tables that
+    seed targets which do not exist yet.
     """
     if domain == "forms":
         if as_of is None:
             raise ValueError("forms refresh needs as_of, the day drop-offs are measured on")
-        refresh_forms(events, target_root, as_of, start, end, vocab)
+        refresh_forms(events, target_root, as_of, start, end, vocab, initial)
     elif domain == "workflow":
-        refresh_workflow(events, target_root, start, end, vocab)
+        refresh_workflow(events, target_root, start, end, vocab, initial)
     elif domain == "paths":
         refresh_page_paths(events, table_path(target_root, "page_paths"), vocab)
     else:
@@ -132,21 +150,27 @@ def refresh_reports(events: DataFrame, target_root: str, domain: str, start=None
 
 
 def seed_table(rows: DataFrame, target: str, report_name: str) -> None:
-    """Write a report table (for example, copy stored rows into a new location)."""
+    """Write a whole report table (for example, copy stored rows into a new location)."""
     report = REPORTS[report_name]
     if report.date_column:
-        write_partitioned(rows.select(*report.columns), target, report, mode="overwrite")
+        write_partitioned(rows.select(*report.columns), target, report, overwrite="static")
     else:
         rows.select(*report.columns).write.mode("overwrite").parquet(target)
 
 
-def sweep_retention(spark: SparkSession, target_root: str, as_of, days: int = 90) -> None:
+def sweep_retention(spark: SparkSession, target_root: str, as_of, days: int = 90,
+                    initial: dict[str, DataFrame] | None = None) -> None:
     """Rewrite the four daily tables without rows older than ``days`` before ``as_of``.
 
-    The undated definitions and page paths are left untouched.
+    The undated definitions and page paths are left untouched.  Where a table
+    does not exist yet, its ``initial`` rows are swept into it.
     """
+    initial = initial or {}
     for name in DAILY_REPORTS:
         target = table_path(target_root, name)
         report = REPORTS[name]
+        if not path_exists(spark, target) and name in initial:
+            seed_table(apply_retention(initial[name], as_of, days), target, name)
+            continue
         kept = apply_retention(read_report(spark, target, report), as_of, days)
         overwrite_table(kept, target, report)

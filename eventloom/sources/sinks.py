@@ -36,25 +36,35 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_partitioned(rows: DataFrame, target: str, report: Report, mode: str = "overwrite"):
-    """Write a dated report partitioned by its date column (dynamic overwrite)."""
+def write_partitioned(rows: DataFrame, target: str, report: Report, mode: str = "overwrite",
+                      overwrite: str = "dynamic"):
+    """Write a dated report partitioned by its date column.
+
+    ``overwrite`` 'dynamic' replaces only the dates present in ``rows``; 'static'
+    replaces the whole table (cheaper, for a table written whole).
+    """
     writer = rows.select(*report.columns).write.mode(mode)
     if report.date_column:
-        writer = (writer.option("partitionOverwriteMode", "dynamic")
+        writer = (writer.option("partitionOverwriteMode", overwrite)
                   .partitionBy(report.date_column))
     writer.parquet(target)
 
 
-def upsert_report(rows: DataFrame, target: str, report: Report) -> None:
+def upsert_report(rows: DataFrame, target: str, report: Report,
+                  initial: DataFrame | None = None) -> None:
     """Replace the stored rows that share a key with ``rows`` and keep all the others.
 
     Only the dates present in ``rows`` are rewritten; each rewritten date keeps
-    its stored rows with other keys.
+    its stored rows with other keys.  When ``target`` does not exist yet, the
+    table starts from ``initial`` (for example a report kept elsewhere) and is
+    written whole.
     """
     spark = rows.sparkSession
     rows = rows.select(*report.columns)
     if not path_exists(spark, target):
-        write_partitioned(rows, target, report, mode="overwrite")
+        whole = rows if initial is None else replace_keys(initial.select(*report.columns), rows,
+                                                           report.keys)
+        write_partitioned(whole, target, report, overwrite="static")
         return
     from eventloom.sources.event_log import read_report
 
@@ -93,13 +103,14 @@ def null_safe_semi(left: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
 
 
 def replace_groups(rows: DataFrame, target: str, report: Report, group_keys, groups: DataFrame,
-                   base: DataFrame | None = None) -> None:
+                   base: DataFrame | None = None, initial: DataFrame | None = None) -> None:
     """Make the rows of the given groups (for example (tenant, form) pairs) equal ``rows``.
 
     ``rows`` holds the complete recomputed rows of those groups; where ``base``
     (the table the reports started from) has a key of those groups that ``rows``
     lacks, the base row is kept.  Rows of other groups are untouched, and only the
-    dates that held or now hold a row of the groups are rewritten.
+    dates that held or now hold a row of the groups are rewritten.  A table that
+    does not exist yet starts from ``initial`` and is written whole.
     """
     from eventloom.sources.event_log import read_report
 
@@ -107,10 +118,14 @@ def replace_groups(rows: DataFrame, target: str, report: Report, group_keys, gro
     rows = rows.select(*report.columns)
     if base is not None:
         rows = replace_keys(base.join(groups, group_keys, "left_semi"), rows, report.keys)
+    date = report.date_column
     if not path_exists(spark, target):
-        write_partitioned(materialize(rows), target, report)
+        if initial is None:
+            write_partitioned(rows, target, report, overwrite="static")
+        else:
+            others = initial.select(*report.columns).join(groups, group_keys, "left_anti")
+            write_partitioned(others.unionByName(rows), target, report, overwrite="static")
         return
-    date = report.date_column
     prior = read_report(spark, target, report)
     others = prior.join(groups, group_keys, "left_anti")
     affected = (prior.join(groups, group_keys, "left_semi").select(date)

@@ -1,6 +1,7 @@
 """Streams that keep form, field, workflow and page-path reports equal to a batch refresh.
 
-The log is read as a file stream in arrival order.  Every micro-batch
+The log is read as a file stream in arrival order.  The report tables start
+from the stored reports given as ``base``.  Every micro-batch
 
 1. writes mergeable partial aggregates of its events (replay-safe, see ``state``),
 2. finds the report groups it touches (forms, or workflow keys, or page pairs),
@@ -80,10 +81,12 @@ class FormsBatch:
                        .where(F.col("converted") > 0))
         field_rows = fields.field_daily_from_parts(fields.interactions_from_blurs(blurs),
                                                    conversions)
+        base_form = self._base(spark, "form_daily", FORM_DAILY)
+        base_field = self._base(spark, "field_daily", FIELD_DAILY)
         replace_groups(form_rows, _table(self.root, "form_daily"), FORM_DAILY, FORM_SCOPE, touched,
-                       self._base(spark, "form_daily", FORM_DAILY))
+                       base_form, initial=base_form)
         replace_groups(field_rows, _table(self.root, "field_daily"), FIELD_DAILY, FORM_SCOPE,
-                       touched, self._base(spark, "field_daily", FIELD_DAILY))
+                       touched, base_field, initial=base_field)
 
 
 class WorkflowBatch:
@@ -113,12 +116,19 @@ class WorkflowBatch:
             we.unpersist()
         proc = workflow.process_report(workflow.combine_process(
             self.process.read(spark).join(p_keys, workflow.PROCESS_KEYS, "left_semi")))
-        upsert_report(proc, _table(self.root, "process_daily"), PROCESS_DAILY)
+        upsert_report(proc, _table(self.root, "process_daily"), PROCESS_DAILY,
+                      self._base(spark, "process_daily", PROCESS_DAILY))
         task = workflow.task_report(workflow.combine_tasks(
             null_safe_semi(self.tasks.read(spark), t_keys, workflow.TASK_KEYS)))
-        upsert_report(task, _table(self.root, "task_daily"), TASK_DAILY)
+        upsert_report(task, _table(self.root, "task_daily"), TASK_DAILY,
+                      self._base(spark, "task_daily", TASK_DAILY))
         self._fold_definitions(spark, changes)
 
+    def _base(self, spark, name, report):
+        if name not in self.base:
+            return None
+        return read_report(spark, self.base[name], report)
+
     def _fold_definitions(self, spark: SparkSession, changes: DataFrame) -> None:
         """Latest-wins is associative when the change type and source are kept in the state,
         so folding batch by batch equals one fold over all changes."""
