@@ -53,22 +53,61 @@ def is_new(cutoff: Instant) -> Column:
     return F.lit(True) if lit is None else F.col("createdate") > lit
 
 
+_PARSERS = {
+    "text": lambda c: c,
+    "long": parse_long,
+    "decimal": parse_decimal,
+    "double": lambda c: parse_decimal(c).cast("double"),
+    "bool": parse_bool,
+    "date": written_date,
+    "instant": parse_instant,
+}
+
+
+def extract_properties(events: DataFrame, types, spec: dict[str, tuple[str, str]],
+                       keep=("analyticskey", "createdate", "eventid"),
+                       source: str = "eventproperties") -> DataFrame:
+    """Events of the given types with map entries turned into typed columns.
+
+    ``spec`` maps an output column to (map key, kind); kinds are 'text', 'long',
+    'decimal', 'double', 'bool', 'date' (the written calendar date) and
+    'instant'.  A missing key or malformed value gives null.
+    """
+    m = F.col(source)
+    cols = [F.col(c) for c in keep]
+    cols += [_PARSERS[kind](m[key]).alias(name) for name, (key, kind) in spec.items()]
+    rows = events if types is None else events.where(F.col("eventid").isin(list(types)))
+    return rows.select(*cols)
+
+
+def _strict(parsed: Column, raw: Column, what: str) -> Column:
+    """``parsed``, but fail the job when ``raw`` is present and could not be parsed."""
+    return F.when(raw.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit(f"malformed {what}: "), raw))).otherwise(parsed)
+
+
 def form_events(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY,
-                require_keys: bool = True) -> DataFrame:
+                require_keys: bool = True, strict: bool = False) -> DataFrame:
     """Typed form events: one row per event of the forms application.
 
     With ``require_keys`` (the default for metrics) rows without a tenant or a
-    valid form id are skipped.  ``interaction_time`` is kept as decimal(38,6) so
-    sums are exact; ``typed_form_events`` presents it as a double.
+    valid form id are skipped; with ``strict`` a present but malformed form or
+    user id fails the job instead.  ``interaction_time`` is kept as
+    decimal(38,6) so sums are exact; ``typed_form_events`` presents it as a double.
     """
     ep, ctx = F.col("eventproperties"), F.col("context")
+    formid = parse_long(ep[vocab.form_id_key])
+    user_id = parse_long(ep[vocab.user_id_key])
+    if strict:
+        formid = _strict(formid, ep[vocab.form_id_key], vocab.form_id_key)
+        user_id = _strict(user_id, ep[vocab.user_id_key], vocab.user_id_key)
     df = events.where(F.col("applicationid") == F.lit(vocab.forms_app)).select(
         "analyticskey",
         "createdate",
         utc_date(F.col("createdate")).alias("date"),
         "eventid",
-        parse_long(ep[vocab.form_id_key]).alias("formid"),
-        parse_long(ep[vocab.user_id_key]).alias("user_id"),
+        formid.alias("formid"),
+        user_id.alias("user_id"),
         "userid",
         ep[vocab.transaction_key].alias("form_transaction"),
         ctx[vocab.session_key].alias("session_id"),

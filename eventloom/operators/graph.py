@@ -26,7 +26,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def page_rank(paths: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-              max_iterations: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+              max_iterations: int = 1000, checkpoint_every: int = 4) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
     r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v)/W(u) + D/N), D the rank

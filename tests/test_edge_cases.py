@@ -189,3 +189,21 @@ def test_incremental_workflow_refresh_equals_full(spark, sf_dir):
     for n in ("process_daily", "task_daily", "definitions"):
         assert_same_rows(spark_rows(read_report(spark, table_path(part, n), n)),
                          spark_rows(read_report(spark, table_path(full, n), n)), label=n)
+
+
+def test_extract_properties_and_strict_mode(spark):
+    import pytest
+
+    rows = [event("2024-03-01 10:00:00", "forms", "T", "FORM_VIEW",
+                  {"formId": " 12 ", "when": "2024-03-01T10:00:00+01:00", "ok": "TRUE"}),
+            event("2024-03-01 10:00:01", "forms", "T", "FORM_VIEW", {"formId": "x12"}),
+            event("2024-03-01 10:00:02", "forms", "T", "FORM_SUBMIT", {"formId": "3"})]
+    df = log(spark, rows)
+    got = ev.extract_properties(df, ["FORM_VIEW"], {"formid": ("formId", "long"),
+                                                    "at": ("when", "instant"),
+                                                    "ok": ("ok", "bool")}).collect()
+    assert [(r.formid, r.ok) for r in got] == [(12, True), (None, None)]
+    assert got[0].at.replace(tzinfo=None) == dt.datetime(2024, 3, 1, 9, 0)
+    assert ev.form_events(df).count() == 2
+    with pytest.raises(Exception, match="malformed formId"):
+        ev.form_events(df, strict=True).collect()
