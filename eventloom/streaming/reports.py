@@ -54,9 +54,9 @@ class FormsBatch:
                  vocab: Vocabulary = DEFAULT_VOCABULARY):
         self.root, self.as_of, self.base, self.vocab = target_root, as_of, base or {}, vocab
         state = _table(target_root, "_state")
-        self.activity = PartialStore(state, "form_activity")
-        self.sessions = PartialStore(state, "form_sessions")
-        self.blurs = PartialStore(state, "field_blurs")
+        self.activity = PartialStore(state, "form_activity", forms.combine_activity)
+        self.sessions = PartialStore(state, "form_sessions", forms.combine_sessions)
+        self.blurs = PartialStore(state, "field_blurs", fields.combine_blurs)
 
     def _base(self, spark, name, report):
         if name not in self.base:
@@ -96,8 +96,8 @@ class WorkflowBatch:
                  vocab: Vocabulary = DEFAULT_VOCABULARY):
         self.root, self.base, self.vocab = target_root, base or {}, vocab
         state = _table(target_root, "_state")
-        self.process = PartialStore(state, "process")
-        self.tasks = PartialStore(state, "tasks")
+        self.process = PartialStore(state, "process", workflow.combine_process)
+        self.tasks = PartialStore(state, "tasks", workflow.combine_tasks)
         self.definitions = _table(state, "definitions")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -148,18 +148,22 @@ class WorkflowBatch:
         materialize(report).write.mode("overwrite").parquet(_table(self.root, "definitions"))
 
 
+def _sum_edges(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("source", "destination")
+            .agg(F.sum("total").cast("bigint").alias("total")))
+
+
 class PathsBatch:
     """Batch handler for the navigation table: per-batch edge counts, summed."""
 
     def __init__(self, target_root: str, vocab: Vocabulary = DEFAULT_VOCABULARY):
         self.root, self.vocab = target_root, vocab
-        self.edges = PartialStore(_table(target_root, "_state"), "page_edges")
+        self.edges = PartialStore(_table(target_root, "_state"), "page_edges", _sum_edges)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self.edges.put(paths.page_paths(paths.page_edges(batch, self.vocab)), batch_id)
-        totals = (self.edges.read(spark).groupBy("source", "destination")
-                  .agg(F.sum("total").cast("bigint").alias("total")))
+        totals = _sum_edges(self.edges.read(spark))
         materialize(totals).select(*PAGE_PATHS.columns).write.mode("overwrite").parquet(
             _table(self.root, "page_paths"))
 

@@ -80,8 +80,8 @@ def session_report(sessions: DataFrame, gap_minutes: int = 30) -> DataFrame:
 class WindowCounts:
     """Batch handler writing a partial aggregate per batch; ``result`` merges them."""
 
-    def __init__(self, state_root: str, name: str, partial, merge):
-        self.store = PartialStore(state_root, name)
+    def __init__(self, state_root: str, name: str, partial, merge, combine=None):
+        self.store = PartialStore(state_root, name, combine)
         self.partial, self.merge = partial, merge
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,20 +99,21 @@ def _sum_counts(keys, measure):
 
 
 def tenant_event_counts_stream(state_root: str) -> WindowCounts:
-    return WindowCounts(state_root, "tenant_event_counts", tenant_event_counts,
-                        _sum_counts(["analyticskey", "applicationid", "window_start"], "events"))
+    merge = _sum_counts(["analyticskey", "applicationid", "window_start"], "events")
+    return WindowCounts(state_root, "tenant_event_counts", tenant_event_counts, merge, merge)
 
 
 def form_views_sliding_stream(state_root: str) -> WindowCounts:
-    return WindowCounts(state_root, "form_view_windows", form_view_windows,
-                        _sum_counts(["analyticskey", "formid", "window_start"], "views"))
+    merge = _sum_counts(["analyticskey", "formid", "window_start"], "views")
+    return WindowCounts(state_root, "form_view_windows", form_view_windows, merge, merge)
 
 
 def page_sessions_stream(state_root: str, gap_minutes: int = 30) -> WindowCounts:
     return WindowCounts(
         state_root, "page_sessions",
         lambda batch: session_windows(visit_intervals(batch), gap_minutes),
-        lambda parts: session_report(session_windows(parts, gap_minutes), gap_minutes))
+        lambda parts: session_report(session_windows(parts, gap_minutes), gap_minutes),
+        lambda parts: session_windows(parts, gap_minutes))
 
 
 def run_window_stream(spark: SparkSession, source: str, handler: WindowCounts, checkpoint: str,

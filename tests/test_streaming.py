@@ -123,3 +123,23 @@ def test_window_streams_equal_batch(spark, sf_dir, log_parts, make, batch):
     got = windows.run_window_stream(spark, source, handler, checkpoint, 1)
     want = batch(catalog.load_events(spark, sf_dir))
     assert_same_rows(spark_rows(got, want.columns), spark_rows(want), label="windows")
+
+
+def test_partial_store_compaction_keeps_totals(spark):
+    from pyspark.sql import functions as F
+
+    from eventloom.streaming.state import PartialStore
+
+    def merge(parts):
+        return parts.groupBy("k").agg(F.sum("n").alias("n"))
+
+    root = tempfile.mkdtemp(prefix="eventloom-state-")
+    store = PartialStore(root, "counts", merge, compact_every=3)
+    for batch in range(8):
+        rows = spark.createDataFrame([("a", 1), ("b", batch)], "k string, n bigint")
+        store.put(rows, batch)
+        if batch == 4:
+            store.put(rows, batch)
+    got = {r.k: r.n for r in merge(store.read(spark)).collect()}
+    assert got == {"a": 8, "b": sum(range(8))}
+    assert store._generations(spark) == [2, 5]
