@@ -26,11 +26,12 @@ def transaction_features(fe: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY)
     and features built only from the events before its first submit."""
     eid = F.col("eventid")
     units = fe.where(F.col("user_id").isNotNull() & F.col("form_transaction").isNotNull())
-    per_unit = Window.partitionBy(*UNIT_KEYS)
-    tagged = (units.withColumn("_first_submit",
-                               F.min(F.when(eid == vocab.form_submit, F.col("createdate")))
-                               .over(per_unit))
-              .withColumn("_first_at", F.min("createdate").over(per_unit)))
+    # Per-unit bounds come from a partial aggregate joined back, not a window, so one
+    # very large transaction is pre-aggregated and its join can be split for skew.
+    bounds = units.groupBy(*UNIT_KEYS).agg(
+        F.min(F.when(eid == vocab.form_submit, F.col("createdate"))).alias("_first_submit"),
+        F.min("createdate").alias("_first_at"))
+    tagged = units.join(bounds, UNIT_KEYS)
     before = F.col("_first_submit").isNull() | (F.col("createdate") < F.col("_first_submit"))
     pre = F.when(before, F.lit(1))
     counts = [F.count(F.when(before & (eid == t), 1)).cast("double").alias(f"n_{t.lower()}")

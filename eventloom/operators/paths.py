@@ -8,7 +8,7 @@ event type, tenant and time; callers narrow the events first when they want to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions import java_trim, url_host, utc_date
@@ -61,9 +61,14 @@ def page_paths_by_tenant_day(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCA
 
 
 def next_page_probabilities(paths: DataFrame) -> DataFrame:
-    """share: each edge's total over all totals leaving the same source."""
-    w = Window.partitionBy("source")
-    return paths.withColumn("share", F.col("total") / F.sum("total").over(w))
+    """share: each edge's total over all totals leaving the same source.
+
+    The out-totals are a partial aggregate joined back rather than a window, so a
+    page linking to very many others is summed map-side first.
+    """
+    out = paths.groupBy("source").agg(F.sum("total").alias("_out"))
+    return (paths.join(out, "source")
+            .select("source", "destination", "total", (F.col("total") / F.col("_out")).alias("share")))
 
 
 def entry_pages(edges: DataFrame) -> DataFrame:

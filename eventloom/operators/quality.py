@@ -31,7 +31,13 @@ def tenant_app_daily_volume(events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_rows(events: DataFrame) -> DataFrame:
-    """rows and surplus copies (k - 1 per group of k identical rows) per application and day."""
+    """rows and surplus copies (k - 1 per group of k identical rows) per application and day.
+
+    Exact identity needs the full rows to meet, so this is one shuffle of the
+    identity columns with map-side counting; a hash-only pre-pass would still
+    have to move every candidate row once the repeated set is too large to
+    broadcast, and would add a second scan.
+    """
     groups = (events.select(*identity_columns())
               .groupBy(*[f"_id_{c}" for c in EVENT_COLUMNS]).agg(F.count(F.lit(1)).alias("k")))
     return (groups.groupBy(F.col("_id_applicationid").alias("applicationid"),

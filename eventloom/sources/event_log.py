@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORTS, Report
+from eventloom.schemas import EVENT_SCHEMA, REPORTS, Report
 from eventloom.session import path_exists, path_is_file
 
 
