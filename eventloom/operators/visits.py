@@ -42,16 +42,61 @@ def page_visits(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Da
              F.col("_exit.url").alias("exit_url"))
 
 
+def chunked(df: DataFrame, keys, order, parts: int | None = None) -> DataFrame:
+    """Range-partition rows by (keys, order) and tag each with its chunk number.
+
+    Range bounds are full composite keys, so one very large visit is split by
+    time into consecutive chunks (numbered in order) instead of landing in one task.
+    """
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(parts, *keys, *order)
+            .withColumn("_chunk", F.spark_partition_id()))
+
+
+def page_triples(ve: DataFrame) -> DataFrame:
+    """Every run of three consecutive pages in a visit, ordered by (time, url).
+
+    Rows are cut into time-ordered chunks (see ``chunked``); runs inside a chunk
+    come from ``lead`` over the chunk.  Runs that cross chunks only involve the
+    first two and last two rows of each chunk, so those boundary rows, with their
+    position in the chunk, are ordered per visit and a run is kept when each step
+    is to the next row of the same chunk or from a chunk's last row to the next
+    chunk's first row.
+    """
+    order = ["createdate", "url"]
+    c = chunked(ve, VISIT_KEYS, order)
+    in_chunk = Window.partitionBy(*VISIT_KEYS, "_chunk").orderBy(*order)
+    pos = (c.withColumn("_i", F.row_number().over(in_chunk))
+           .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*VISIT_KEYS, "_chunk"))))
+    inner = pos.select(F.col("url").alias("first_page"),
+                       F.lead("url", 1).over(in_chunk).alias("second_page"),
+                       F.lead("url", 2).over(in_chunk).alias("third_page"))
+    edge = pos.where((F.col("_i") <= 2) | (F.col("_i") > F.col("_n") - 2))
+    seq = Window.partitionBy(*VISIT_KEYS).orderBy("_chunk", "_i")
+
+    def step(k: int):
+        nxt_chunk, nxt_i = F.lead("_chunk", k).over(seq), F.lead("_i", k).over(seq)
+        cur_chunk, cur_i = F.lead("_chunk", k - 1).over(seq), F.lead("_i", k - 1).over(seq)
+        cur_n = F.lead("_n", k - 1).over(seq)
+        same = (nxt_chunk == cur_chunk) & (nxt_i == cur_i + 1)
+        across = (nxt_chunk > cur_chunk) & (cur_i == cur_n) & (nxt_i == 1)
+        return same | across, nxt_chunk != cur_chunk
+
+    ok1, cross1 = step(1)
+    ok2, cross2 = step(2)
+    crossing = edge.select(
+        F.col("url").alias("first_page"), F.lead("url", 1).over(seq).alias("second_page"),
+        F.lead("url", 2).over(seq).alias("third_page"),
+        (F.coalesce(ok1 & ok2, F.lit(False)) & F.coalesce(cross1 | cross2, F.lit(False)))
+        .alias("_keep")).where("_keep").drop("_keep")
+    return (inner.where(F.col("third_page").isNotNull()).unionByName(crossing))
+
+
 def top_page_journeys(events: DataFrame, top: int = 20,
                       vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The ``top`` most common runs of three consecutive pages within a visit."""
     ve = visit_events(events, vocab).where(F.col("url").isNotNull())
-    w = Window.partitionBy(*VISIT_KEYS).orderBy("createdate", "url")
-    triples = ve.select(F.col("url").alias("first_page"),
-                        F.lead("url", 1).over(w).alias("second_page"),
-                        F.lead("url", 2).over(w).alias("third_page"))
-    counts = (triples.where(F.col("third_page").isNotNull())
-              .groupBy("first_page", "second_page", "third_page")
+    counts = (page_triples(ve).groupBy("first_page", "second_page", "third_page")
               .agg(F.count(F.lit(1)).alias("journeys")))
     ranked = counts.orderBy(F.desc("journeys"), "first_page", "second_page", "third_page").limit(top)
     w_rank = Window.orderBy(F.desc("journeys"), "first_page", "second_page", "third_page")

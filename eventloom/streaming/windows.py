@@ -67,8 +67,17 @@ def visit_intervals(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -
 
 
 def session_windows(intervals: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions of each visit from (start, last, views) intervals.
+
+    Intervals are first merged inside time-ordered chunks of the visit (so one
+    huge visit is spread over many tasks), then the few per-chunk sessions are
+    merged per visit; merging is exact whatever the grouping.
+    """
+    from eventloom.operators.visits import chunked
+
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    return merge_intervals(intervals, VISIT_KEYS, gap)
+    local = merge_intervals(chunked(intervals, VISIT_KEYS, ["start"]), VISIT_KEYS + ["_chunk"], gap)
+    return merge_intervals(local.drop("_chunk"), VISIT_KEYS, gap)
 
 
 def session_report(sessions: DataFrame, gap_minutes: int = 30) -> DataFrame:

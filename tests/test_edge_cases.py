@@ -207,3 +207,36 @@ def test_extract_properties_and_strict_mode(spark):
     assert ev.form_events(df).count() == 2
     with pytest.raises(Exception, match="malformed formId"):
         ev.form_events(df, strict=True).collect()
+
+
+def test_journeys_and_sessions_across_chunks(spark):
+    from eventloom.operators.visits import page_triples, visit_events
+    from eventloom.streaming import windows
+
+    # A made-up long visit (plus a short one) cut into many chunks: triples and
+    # sessions must not depend on where the chunk boundaries fall.
+    base = ts("2024-03-01 10:00:00")
+    urls = ["a", "b", "c", "a", "d", "b"]
+    rows = [event(base + dt.timedelta(minutes=7 * i if i % 9 else 40 * i), "pages", "T", "view",
+                  {}, {"sessionId": "s1", "url": urls[i % len(urls)]}) for i in range(60)]
+    rows += [event(base + dt.timedelta(minutes=i), "pages", "T", "view", {},
+                   {"sessionId": "s2", "url": u}) for i, u in enumerate("xyz")]
+    ve = visit_events(log(spark, rows))
+    got = sorted(tuple(r) for r in page_triples(ve).collect())
+    ordered = {}
+    for r in sorted(ve.collect(), key=lambda r: (r.session_id, r.createdate, r.url)):
+        ordered.setdefault(r.session_id, []).append(r.url)
+    want = sorted((u[i], u[i + 1], u[i + 2]) for u in ordered.values() for i in range(len(u) - 2))
+    assert got == want
+    sessions = sorted((r.session_id, r.views) for r in windows.session_report(
+        windows.session_windows(windows.visit_intervals(log(spark, rows)))).collect())
+    times = sorted(base + dt.timedelta(minutes=7 * i if i % 9 else 40 * i) for i in range(60))
+    brute, count = [], 1
+    for prev, cur in zip(times, times[1:]):
+        if cur - prev >= dt.timedelta(minutes=30):
+            brute.append(count)
+            count = 0
+        count += 1
+    brute.append(count)
+    assert sorted(v for s, v in sessions if s == "s1") == sorted(brute)
+    assert [v for s, v in sessions if s == "s2"] == [3]
