@@ -49,21 +49,25 @@ def combine_activity(parts: DataFrame) -> DataFrame:
     )
 
 
-def _event_counts(activity: DataFrame, measure: str) -> DataFrame:
-    return (activity.groupBy(*FORM_KEYS).agg(F.sum(measure).alias(measure))
-            .where(F.col(measure) > 0))
+def _event_counts(fe: DataFrame, eventid: str, cutoff: Instant, measure: str) -> DataFrame:
+    """Events of one type after the cutoff per (tenant, form, day).
+
+    Type and cutoff are plain filters, so Parquet skips what it can before the scan.
+    """
+    rows = fe.where((F.col("eventid") == eventid) & is_new(cutoff))
+    return rows.groupBy(*FORM_KEYS).agg(F.count(F.lit(1)).alias(measure))
 
 
 def form_sessions(fe: DataFrame, cutoff: Instant = None,
                   vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """sessions: number of views after the cutoff per (tenant, form, day)."""
-    return _event_counts(daily_activity(fe, cutoff, vocab), "sessions")
+    return _event_counts(fe, vocab.form_view, cutoff, "sessions")
 
 
 def form_conversions(fe: DataFrame, cutoff: Instant = None,
                      vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """converted: number of submits after the cutoff, resubmits included."""
-    return _event_counts(daily_activity(fe, cutoff, vocab), "converted")
+    return _event_counts(fe, vocab.form_submit, cutoff, "converted")
 
 
 def _first_seen(activity: DataFrame, first: str, measure: str, cutoff: Instant,
