@@ -66,13 +66,17 @@ class FormsBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fe = ev.form_events(batch, self.vocab).persist()
+        touched = fe.select(*FORM_SCOPE).distinct().persist()
         try:
             self.activity.put(forms.daily_activity(fe, None, self.vocab), batch_id)
             self.sessions.put(forms.session_partials(fe, None, self.vocab), batch_id)
             self.blurs.put(fields.blur_partials(fe, None, self.vocab), batch_id)
-            touched = materialize(fe.select(*FORM_SCOPE).distinct())
+            self._update(spark, touched)
         finally:
+            touched.unpersist()
             fe.unpersist()
+
+    def _update(self, spark: SparkSession, touched: DataFrame) -> None:
         activity = forms.combine_activity(_scoped(self.activity, spark, touched, FORM_SCOPE))
         sessions = forms.combine_sessions(_scoped(self.sessions, spark, touched, FORM_SCOPE))
         blurs = fields.combine_blurs(_scoped(self.blurs, spark, touched, FORM_SCOPE))
@@ -103,26 +107,26 @@ class WorkflowBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         we = ev.workflow_events(batch, self.vocab).persist()
+        pp = workflow.process_partials(we, self.vocab)
+        tp = workflow.task_partials(we, self.vocab)
+        p_keys = pp.select(*workflow.PROCESS_KEYS).persist()
+        t_keys = tp.select(*workflow.TASK_KEYS).persist()
+        changes = workflow.change_candidates(workflow.definition_changes(we, self.vocab)).persist()
         try:
-            pp = workflow.process_partials(we, self.vocab)
-            tp = workflow.task_partials(we, self.vocab)
             self.process.put(pp, batch_id)
             self.tasks.put(tp, batch_id)
-            p_keys = materialize(pp.select(*workflow.PROCESS_KEYS))
-            t_keys = materialize(tp.select(*workflow.TASK_KEYS))
-            changes = materialize(workflow.change_candidates(
-                workflow.definition_changes(we, self.vocab)))
+            proc = workflow.process_report(workflow.combine_process(
+                self.process.read(spark).join(p_keys, workflow.PROCESS_KEYS, "left_semi")))
+            upsert_report(proc, _table(self.root, "process_daily"), PROCESS_DAILY,
+                          self._base(spark, "process_daily", PROCESS_DAILY))
+            task = workflow.task_report(workflow.combine_tasks(
+                null_safe_semi(self.tasks.read(spark), t_keys, workflow.TASK_KEYS)))
+            upsert_report(task, _table(self.root, "task_daily"), TASK_DAILY,
+                          self._base(spark, "task_daily", TASK_DAILY))
+            self._fold_definitions(spark, changes)
         finally:
-            we.unpersist()
-        proc = workflow.process_report(workflow.combine_process(
-            self.process.read(spark).join(p_keys, workflow.PROCESS_KEYS, "left_semi")))
-        upsert_report(proc, _table(self.root, "process_daily"), PROCESS_DAILY,
-                      self._base(spark, "process_daily", PROCESS_DAILY))
-        task = workflow.task_report(workflow.combine_tasks(
-            null_safe_semi(self.tasks.read(spark), t_keys, workflow.TASK_KEYS)))
-        upsert_report(task, _table(self.root, "task_daily"), TASK_DAILY,
-                      self._base(spark, "task_daily", TASK_DAILY))
-        self._fold_definitions(spark, changes)
+            for df in (changes, t_keys, p_keys, we):
+                df.unpersist()
 
     def _base(self, spark, name, report):
         if name not in self.base:
