@@ -21,7 +21,7 @@ from eventloom.sources import read_events, read_report
 # The standard run: events after CUTOFF are new, drop-offs are measured as of TODAY.
 CUTOFF = "2024-03-01 00:00:00"
 TODAY = "2024-03-31"
-# Reference-style workflow runs take the events since this instant (inclusive).
+# Delta-merge workflow runs take the events since this instant (inclusive).
 WORKFLOW_SINCE = "2024-02-01 00:00:00"
 # The page the navigation lookups ask about: the busiest site's home page.
 HOME_URL = "https://www.ulvaren.example/web/ulvaren/home"

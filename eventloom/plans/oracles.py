@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some catalog jobs return.
+"""Expected-result SQL (DuckDB dialect) that states what some catalog jobs return.
 
 Each ``sql/<job>.sql`` is written straight from a report's definition, over
 views named after the tables (``event_log``, ``stored_form_daily``, ...).  The
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Map of job name to its reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Map of job name to its expected-result SQL text."""
     folder = resources.files("eventloom.plans") / "sql"
     return {p.name[:-4]: p.read_text() for p in sorted(folder.iterdir(), key=lambda p: p.name)
             if p.name.endswith(".sql")}

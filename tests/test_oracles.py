@@ -1,13 +1,13 @@
-"""Every catalog job that has reference SQL returns the same rows as DuckDB does."""
+"""Every catalog job that has expected-result SQL returns the same rows as DuckDB does."""
 
 import pytest
 
 from eventloom.plans import catalog
-from eventloom.plans.oracles import reference_sql
+from eventloom.plans.oracles import expected_sql
 
 from tests.compare import assert_same_rows, duck_connect, duck_rows, spark_rows
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.fixture(scope="module")
@@ -21,12 +21,12 @@ def duck_odd(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf_dir, duck_sf, name):
+def test_matches_expected_sql(spark, sf_dir, duck_sf, name):
     df = getattr(catalog, name)(spark, sf_dir)
     assert_same_rows(spark_rows(df), duck_rows(duck_sf, SQL[name], df.columns), label=name)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     df = getattr(catalog, name)(spark, odd_dir)
     assert_same_rows(spark_rows(df), duck_rows(duck_odd, SQL[name], df.columns), label=name)
