@@ -36,10 +36,12 @@ def _path(data_dir: str, name: str) -> str:
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log of ``data_dir`` with its declared schema."""
     return read_events(spark, _path(data_dir, "event_log"))
 
 
 def load_stored(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+    """A stored report of ``data_dir`` (``stored_<report>.parquet``) with its declared schema."""
     return read_report(spark, _path(data_dir, f"stored_{report}"), REPORTS[report])
 
 
@@ -69,10 +71,12 @@ def slice_events(spark: SparkSession, data_dir: str, application: str = "forms",
 
 
 def typed_form_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form events of the known types with their payload as typed columns."""
     return ev.typed_form_events(load_events(spark, data_dir))
 
 
 def typed_workflow_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workflow events with ids, written date, change instant and measures typed."""
     return ev.workflow_events(load_events(spark, data_dir))
 
 
@@ -85,10 +89,12 @@ def quarantine_events(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def tenant_app_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event volume per tenant, application and UTC day."""
     return quality.tenant_app_daily_volume(load_events(spark, data_dir))
 
 
 def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows and surplus identical copies per application and day."""
     return quality.duplicate_event_rows(load_events(spark, data_dir))
 
 
@@ -100,45 +106,55 @@ def dedupe_event_log(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, late rows (two hours or more) and the largest lateness per application and day."""
     return quality.late_arrivals(load_events(spark, data_dir))
 
 
 # --- forms ---------------------------------------------------------------------------------
 
 def form_sessions(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Form openings (views after the cutoff) per tenant, form and day."""
     return forms.form_sessions(_fe(spark, data_dir), cutoff)
 
 
 def form_views(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Users whose first ever view of a form falls on each day, history within the tenant."""
     return forms.form_views(_fe(spark, data_dir), cutoff, scope="tenant")
 
 
 def form_views_global(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """As form_views, but an earlier view in any tenant hides the user."""
     return forms.form_views(_fe(spark, data_dir), cutoff, scope="global")
 
 
 def form_started(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Users whose first ever start of filling a form falls on each day."""
     return forms.form_started(_fe(spark, data_dir), cutoff, scope="tenant")
 
 
 def form_started_global(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """As form_started, but an earlier start in any tenant hides the user."""
     return forms.form_started(_fe(spark, data_dir), cutoff, scope="global")
 
 
 def form_conversions(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Submits after the cutoff per tenant, form and day, resubmits included."""
     return forms.form_conversions(_fe(spark, data_dir), cutoff)
 
 
 def form_conversion_time(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Seconds from view to submit, summed per form and day of the last submit."""
     return forms.form_conversion_time(_fe(spark, data_dir), cutoff)
 
 
 def form_dropoffs(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
+    """Users active without submitting who have not come back by ``today``, per form and day."""
     return forms.form_dropoffs(_fe(spark, data_dir), today)
 
 
 def form_daily(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                today: str = TODAY) -> DataFrame:
+    """The daily form report: views, sessions, starts, conversions, conversion time, drop-offs."""
     return forms.form_daily(_fe(spark, data_dir), cutoff, today, scope="tenant")
 
 
@@ -154,6 +170,7 @@ def form_funnel(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
 
 def tenant_daily_form_totals(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                              today: str = TODAY) -> DataFrame:
+    """The daily form report summed over each tenant's forms, with a form count."""
     daily = form_daily(spark, data_dir, cutoff, today)
     measures = ["views", "sessions", "started", "converted", "convertedtotaltime", "dropoffs"]
     return daily.groupBy("analyticskey", "date").agg(
@@ -162,6 +179,7 @@ def tenant_daily_form_totals(spark: SparkSession, data_dir: str, cutoff: str = C
 
 def form_weekly_rollup(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                        today: str = TODAY) -> DataFrame:
+    """The daily form report summed per tenant, form and week starting Monday."""
     from eventloom.functions import week_start
 
     daily = form_daily(spark, data_dir, cutoff, today)
@@ -172,6 +190,7 @@ def form_weekly_rollup(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
 
 def top_forms_by_conversions(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                              top: int = 5) -> DataFrame:
+    """Each tenant's ``top`` forms by submits after the cutoff."""
     from pyspark.sql import Window
 
     conv = forms.form_conversions(_fe(spark, data_dir), cutoff)
@@ -182,174 +201,212 @@ def top_forms_by_conversions(spark: SparkSession, data_dir: str, cutoff: str = C
 
 
 def user_form_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first view, start and submit of each form, and submit count."""
     return forms.user_form_journey(_fe(spark, data_dir))
 
 
 def form_resubmits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions submitted more than once, with their first and last time and days."""
     return forms.form_resubmits(_fe(spark, data_dir))
 
 
 # --- fields --------------------------------------------------------------------------------
 
 def field_interactions(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Blurs of named fields and their total interaction time per field and day."""
     return fields.field_interactions(_fe(spark, data_dir), cutoff)
 
 
 def field_refills(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """A field's blurs minus its form's submits that day, where the form has submits."""
     return fields.field_refills(_fe(spark, data_dir), cutoff)
 
 
 def field_daily(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """The daily field report: interactions, time and refills per field and day."""
     return fields.field_daily(_fe(spark, data_dir), cutoff)
 
 
 def field_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field was reported empty, per field and day."""
     return fields.field_empty(_fe(spark, data_dir))
 
 
 def field_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions left unsubmitted, booked on the last field they touched."""
     return fields.field_dropoffs(_fe(spark, data_dir))
 
 
 def form_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field validation errors per field and day."""
     return fields.form_validation_errors(_fe(spark, data_dir))
 
 
 def field_average_time(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Interactions, time and average time of each field over the whole period."""
     return fields.field_average_time(_fe(spark, data_dir), cutoff)
 
 
 def slowest_fields(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """The three fields of each form on which users spend the most time."""
     return fields.slowest_fields(fields.field_average_time(_fe(spark, data_dir), cutoff))
 
 
 # --- workflow ------------------------------------------------------------------------------
 
 def process_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instances started, completed and removed and completion time per version and day."""
     return workflow.process_daily(_we(spark, data_dir))
 
 
 def task_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task completions and their time per version, task, name and day."""
     return workflow.task_daily(_we(spark, data_dir))
 
 
 def definition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One change row per workflow definition create, update or remove event."""
     return workflow.definition_changes(_we(spark, data_dir))
 
 
 def definition_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of each workflow definition: the latest dated change."""
     return workflow.definition_state(workflow.definition_changes(_we(spark, data_dir)))
 
 
 def definition_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct dated change of each definition with its validity interval."""
     return workflow.definition_history(workflow.definition_changes(_we(spark, data_dir)))
 
 
 def active_definitions_per_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Definitions per tenant: all, active and deleted."""
     return workflow.active_definitions_per_tenant(definition_state(spark, data_dir))
 
 
 def process_average_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process totals per version over all days, with average completion time."""
     return workflow.process_average_duration(process_daily(spark, data_dir))
 
 
 def task_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three tasks of each version with the longest average duration."""
     return workflow.task_bottlenecks(task_daily(spark, data_dir))
 
 
 def open_instances_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running balance of open instances per version and day."""
     return workflow.open_instances_daily(process_daily(spark, data_dir))
 
 
 def process_rows_by_definition(spark: SparkSession, data_dir: str,
                                processid: int = LOOKUP_PROCESS_ID) -> DataFrame:
+    """Stored daily process rows of one definition (a pushed-down lookup)."""
     return workflow.workflow_lookup(load_stored(spark, data_dir, "process_daily"),
                                     processid=processid)
 
 
 def task_rows_by_version(spark: SparkSession, data_dir: str,
                          processversionid: int = LOOKUP_VERSION_ID) -> DataFrame:
+    """Stored daily task rows of one definition version (a pushed-down lookup)."""
     return workflow.workflow_lookup(load_stored(spark, data_dir, "task_daily"),
                                     processversionid=processversionid)
 
 
 def deleted_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored definitions marked deleted."""
     return workflow.workflow_lookup(load_stored(spark, data_dir, "definitions"), deleted=True)
 
 
 # --- page paths ----------------------------------------------------------------------------
 
 def page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One navigation edge per event with a referrer and a URL, both trimmed."""
     return paths.page_edges(load_events(spark, data_dir))
 
 
 def page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors went from each page to each other page (events, not users)."""
     return _paths(spark, data_dir)
 
 
 def destination_total(spark: SparkSession, data_dir: str, url: str = HOME_URL) -> DataFrame:
+    """Total arrivals at one page; 0 for a page nobody reached."""
     return paths.destination_total(_paths(spark, data_dir), url)
 
 
 def destination_sources(spark: SparkSession, data_dir: str, url: str = HOME_URL) -> DataFrame:
+    """The pages the arrivals at one page came from, with their counts."""
     return paths.destination_sources(_paths(spark, data_dir), url)
 
 
 def next_page_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each next page's share of all moves leaving a page."""
     return paths.next_page_probabilities(_paths(spark, data_dir))
 
 
 def entry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals at each page from outside its site or from nowhere."""
     return paths.entry_pages(paths.page_edges(load_events(spark, data_dir)))
 
 
 def page_paths_by_tenant_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-to-page counts per tenant and day."""
     return paths.page_paths_by_tenant_day(load_events(spark, data_dir))
 
 
 def approx_top_destinations(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The ``top`` pages by arrivals."""
     return paths.approx_top_destinations(paths.page_edges(load_events(spark, data_dir)), top)
 
 
 def page_paths_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page paths answered through SQL over the registered ``events`` and ``paths`` views."""
     from eventloom.plans.sql_views import page_paths_sql as run_sql
 
     return run_sql(spark, load_events(spark, data_dir))
 
 
 def page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visit: views, first and last time, entry and exit page."""
     return visits.page_visits(load_events(spark, data_dir))
 
 
 def top_page_journeys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The ``top`` most common runs of three consecutive pages within visits."""
     return visits.top_page_journeys(load_events(spark, data_dir), top)
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of every page of the navigation graph."""
     from eventloom.operators.graph import page_rank as rank
 
     return rank(_paths(spark, data_dir))
 
 
 def pages_reachable(spark: SparkSession, data_dir: str, start: str = HOME_URL) -> DataFrame:
+    """Pages reachable from ``start`` with the fewest clicks needed."""
     from eventloom.operators.graph import pages_reachable as reach
 
     return reach(_paths(spark, data_dir), start)
 
 
 def page_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected islands of the navigation graph, labelled by their smallest page."""
     from eventloom.operators.graph import page_graph_components as components
 
     return components(_paths(spark, data_dir))
 
 
 def approx_form_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct viewers per tenant, form and day."""
     from eventloom.operators import approx
 
     return approx.approx_form_viewers(_fe(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active users per tenant and day, any application."""
     from eventloom.operators import approx
 
     return approx.approx_daily_active_users(load_events(spark, data_dir))
@@ -357,30 +414,35 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_conversion_time_quantiles(spark: SparkSession, data_dir: str,
                                      cutoff: str = CUTOFF) -> DataFrame:
+    """Approximate median and 90th percentile of conversion seconds per form."""
     from eventloom.operators import approx
 
     return approx.approx_conversion_time_quantiles(_fe(spark, data_dir), cutoff)
 
 
 def submit_propensity(spark: SparkSession, data_dir: str, train_before: str = CUTOFF) -> DataFrame:
+    """Chance that each transaction begun from ``train_before`` on is submitted."""
     from eventloom.operators import insights
 
     return insights.submit_propensity(_fe(spark, data_dir), train_before)
 
 
 def daily_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each form's daily views for the seven days after the log ends."""
     from eventloom.operators import insights
 
     return insights.daily_views_forecast(_fe(spark, data_dir))
 
 
 def task_duration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected completion time of each task from its completed durations."""
     from eventloom.operators import insights
 
     return insights.task_duration_estimate(_we(spark, data_dir))
 
 
 def event_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenant days whose event volume departs sharply from the weeks before."""
     from eventloom.operators import insights
 
     return insights.event_volume_anomalies(load_events(spark, data_dir))
@@ -445,11 +507,13 @@ def workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As workflow_refresh, returning the task report."""
     return _read_back(spark, _workflow_refresh_root(spark, data_dir, "task_daily_refresh"),
                       "task_daily")
 
 
 def definitions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold every dated definition change of the log into the stored state."""
     from eventloom.plans.refresh import refresh_definitions, table_path
 
     root = run_dir(spark, "definitions_refresh")
@@ -499,6 +563,7 @@ def forms_delta_merge(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
 
 
 def field_delta_merge(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Add the daily field metrics of events after the cutoff to the stored totals."""
     from eventloom.operators.rollup import merge_rollup
 
     deltas = fields.field_daily(_fe(spark, data_dir), cutoff)
@@ -524,6 +589,7 @@ def process_daily_merge(spark: SparkSession, data_dir: str,
 
 
 def task_daily_merge(spark: SparkSession, data_dir: str, since: str = WORKFLOW_SINCE) -> DataFrame:
+    """Add the task counts of events since ``since`` (inclusive) to the stored totals."""
     from eventloom.operators.rollup import merge_rollup
 
     deltas = workflow.task_daily(_workflow_since(spark, data_dir, since))
@@ -574,6 +640,7 @@ def workflow_stream(spark: SparkSession, data_dir: str,
 
 def page_paths_stream(spark: SparkSession, data_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the log into the navigation table; each edge counted once per event."""
     from eventloom.streaming.reports import stream_reports
 
     root = run_dir(spark, "page_paths_stream")
@@ -593,6 +660,7 @@ def _window_job(spark, data_dir, job, make, max_files_per_trigger):
 
 def tenant_event_counts_5min(spark: SparkSession, data_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming event counts per tenant and application in five-minute windows."""
     from eventloom.streaming.windows import tenant_event_counts_stream
 
     return _window_job(spark, data_dir, "tenant_event_counts_5min", tenant_event_counts_stream,
@@ -601,6 +669,7 @@ def tenant_event_counts_5min(spark: SparkSession, data_dir: str,
 
 def form_views_sliding_hour(spark: SparkSession, data_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming form views in one-hour windows sliding every five minutes."""
     from eventloom.streaming.windows import form_views_sliding_stream
 
     return _window_job(spark, data_dir, "form_views_sliding_hour", form_views_sliding_stream,
@@ -609,6 +678,7 @@ def form_views_sliding_hour(spark: SparkSession, data_dir: str,
 
 def page_session_windows(spark: SparkSession, data_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming activity sessions of visits, split by 30 minutes without events."""
     from eventloom.streaming.windows import page_sessions_stream
 
     return _window_job(spark, data_dir, "page_session_windows", page_sessions_stream,
