@@ -1,4 +1,6 @@
 -- Transactions submitted more than once.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', first_submit_at) AS first_submit_at, timezone('UTC', last_submit_at) AS last_submit_at) FROM (
 WITH fe AS (
     SELECT analyticskey, createdate, CAST(timezone('UTC', createdate) AS DATE) AS date, eventid,
            TRY_CAST(NULLIF(regexp_extract(eventproperties['formId'], '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS formid,
@@ -16,3 +18,4 @@ SELECT analyticskey, formid, form_transaction, count(*) AS submits,
        count(DISTINCT date) AS days
 FROM f WHERE eventid = 'FORM_SUBMIT' AND form_transaction IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1
+)

@@ -1,4 +1,6 @@
 -- Form views per form in one-hour windows sliding every five minutes.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', window_start) AS window_start) FROM (
 WITH v AS (
     SELECT analyticskey, TRY_CAST(NULLIF(regexp_extract(eventproperties['formId'], '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS formid,
            CAST(floor(epoch_us(createdate) / 300000000) AS BIGINT) AS slot
@@ -9,3 +11,4 @@ SELECT analyticskey, formid, make_timestamptz((slot - k) * 300000000) AS window_
 FROM v, range(12) t(k)
 WHERE formid IS NOT NULL
 GROUP BY ALL
+)

@@ -1,4 +1,6 @@
 -- Activity sessions of visits split by 30 minutes without events.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end) FROM (
 WITH e AS (
     SELECT analyticskey, context['sessionId'] AS session_id, createdate
     FROM event_log
@@ -14,3 +16,4 @@ n AS (SELECT *, sum(new) OVER (PARTITION BY analyticskey, session_id ORDER BY cr
 SELECT analyticskey, session_id, min(createdate) AS window_start,
        max(createdate) + INTERVAL 30 MINUTE AS window_end, count(*) AS views
 FROM n GROUP BY analyticskey, session_id, sid
+)

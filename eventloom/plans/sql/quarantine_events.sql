@@ -1,4 +1,6 @@
 -- Form and workflow rows failing a check, with the first failed check.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', createdate) AS createdate) FROM (
 WITH r AS (
     SELECT *, CASE
         WHEN analyticskey IS NULL THEN 'no_tenant'
@@ -18,3 +20,4 @@ WITH r AS (
     FROM event_log WHERE applicationid IN ('forms', 'workflow')
 )
 SELECT * FROM r WHERE reason IS NOT NULL
+)

@@ -1,4 +1,6 @@
 -- Workflow events with typed payload columns.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', createdate) AS createdate, timezone('UTC', changed_at) AS changed_at) FROM (
 WITH we AS (
     SELECT analyticskey, createdate, eventid,
            TRY_CAST(NULLIF(regexp_extract(eventproperties['date'], '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]|$)', 1), '') AS DATE) AS date,
@@ -15,3 +17,4 @@ WITH we AS (
     FROM event_log WHERE applicationid = 'workflow'
 )
 SELECT analyticskey, createdate, eventid, date, changed_at, processid, processversionid, taskid, name, duration, title, active FROM we
+)

@@ -1,4 +1,6 @@
 -- Each user's first view, start and submit of each form.
+-- Times are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (timezone('UTC', first_view_at) AS first_view_at, timezone('UTC', first_start_at) AS first_start_at, timezone('UTC', first_submit_at) AS first_submit_at) FROM (
 WITH fe AS (
     SELECT analyticskey, createdate, CAST(timezone('UTC', createdate) AS DATE) AS date, eventid,
            TRY_CAST(NULLIF(regexp_extract(eventproperties['formId'], '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS formid,
@@ -18,3 +20,4 @@ SELECT analyticskey, formid, user_id,
        count(*) FILTER (WHERE eventid = 'FORM_SUBMIT') AS submits
 FROM f WHERE user_id IS NOT NULL
 GROUP BY ALL
+)
