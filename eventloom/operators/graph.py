@@ -26,17 +26,21 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def page_rank(paths: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-              max_iterations: int = 1000, checkpoint_every: int = 4) -> DataFrame:
+              max_iterations: int = 1000, checkpoint_every: int = 5) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
-    r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v)/W(u) + D/N), D the rank
-    held by pages without out-links, so the ranks sum to 1.  Each round joins the
-    ranks to the out-edges once; every joined row yields the page's own row and
-    its contribution to the destination, and one aggregate per page sums them.
-    Reading the ranks once keeps the plan linear in the rounds, so a reliable
-    checkpoint every ``checkpoint_every`` rounds bounds it.  Iteration stops when
-    the largest relative change of any page, scaled by d/(1-d) (the geometric
-    tail of the remaining changes), is below ``tolerance``.
+    The ranks satisfy r = d M r + b 1 with M the out-weight-normalized edges and
+    b = ((1-d) + d D) / N a single number (D the rank held by pages without
+    out-links), so r is proportional to x = (I - d M)^-1 1.  The loop iterates
+    x <- 1 + d M x, which needs no global sum per round; ranks are x / sum(x).
+
+    Each round joins x to the out-edges once; every joined row yields the page's
+    own row and its contribution to the destination, and one aggregate per page
+    sums them, so the plan grows linearly and several rounds run as one job.
+    Every ``checkpoint_every`` rounds the result is checkpointed and the largest
+    relative change, scaled by d/(1-d) (the geometric tail of the remaining
+    changes), is compared with ``tolerance`` (halved, since normalizing can
+    double a relative error).
     """
     spark = paths.sparkSession
     paths = materialize(paths)
@@ -44,39 +48,31 @@ def page_rank(paths: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     edges = materialize(paths.join(weights, "source")
                         .select("source", "destination",
                                 (F.col("total") / F.col("_out")).alias("p")))
-    nodes = materialize(
-        graph_nodes(paths).join(weights.select(F.col("source").alias("page"), "_out"), "page",
-                                "left").select("page", F.col("_out").isNull().alias("dangling")))
-    n = nodes.count()
-    if n == 0:
+    x = materialize(graph_nodes(paths).withColumn("x", F.lit(1.0)))
+    if x.isEmpty():
         return spark.createDataFrame([], "page string, rank double")
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    dangling = nodes.where("dangling").count() / n
     scale = damping / (1.0 - damping)
     for i in range(1, max_iterations + 1):
-        base = (1.0 - damping) / n + damping * dangling / n
-        joined = ranks.join(edges, ranks.page == edges.source, "left")
+        joined = x.join(edges, x.page == edges.source, "left")
         own = F.struct(F.col("page").alias("page"), F.lit(0.0).alias("c"),
-                       F.col("rank").alias("prev"), F.col("dangling").alias("dangling"))
-        out = F.struct(F.col("destination").alias("page"), (F.col("p") * F.col("rank")).alias("c"),
-                       F.lit(None).cast("double").alias("prev"),
-                       F.lit(None).cast("boolean").alias("dangling"))
+                       F.col("x").alias("prev"))
+        out = F.struct(F.col("destination").alias("page"), (F.col("p") * F.col("x")).alias("c"),
+                       F.lit(None).cast("double").alias("prev"))
         rows = joined.select(F.explode(F.array(own, out)).alias("r")).select("r.*")
         nxt = (rows.where(F.col("page").isNotNull()).groupBy("page")
-               .agg(F.sum("c").alias("_in"), F.max("prev").alias("_prev"),
-                    F.max("dangling").alias("dangling"))
+               .agg(F.sum("c").alias("_in"), F.max("prev").alias("_prev"))
                .where(F.col("_prev").isNotNull())
-               .select("page", "dangling", "_prev",
-                       (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank")))
-        nxt = materialize(nxt) if i % checkpoint_every == 0 else nxt.persist()
-        stats = nxt.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d"),
-                        F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))
-                        .alias("change")).first()
-        ranks = nxt.select("page", "dangling", "rank")
-        dangling = stats["d"] or 0.0
-        if scale * (stats["change"] or 0.0) < tolerance:
-            break
-    return ranks.select("page", "rank")
+               .select("page", "_prev", (F.lit(1.0) + F.lit(damping) * F.col("_in")).alias("x")))
+        if i % checkpoint_every == 0 or i == max_iterations:
+            nxt = materialize(nxt)
+            change = nxt.agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x"))).first()[0]
+            x = nxt.select("page", "x")
+            if scale * (change or 0.0) < tolerance / 2:
+                break
+        else:
+            x = nxt.select("page", "x")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("page", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def pages_reachable(paths: DataFrame, start: str, max_hops: int | None = None) -> DataFrame:
