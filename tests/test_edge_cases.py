@@ -240,3 +240,53 @@ def test_journeys_and_sessions_across_chunks(spark):
     brute.append(count)
     assert sorted(v for s, v in sessions if s == "s1") == sorted(brute)
     assert [v for s, v in sessions if s == "s2"] == [3]
+
+
+def test_conversion_time_across_sessions_and_resubmits(spark):
+    from eventloom.operators import forms
+
+    # Made-up transaction t1 of user 9: viewed in two sessions, submitted in both, and
+    # resubmitted on a later day; another transaction has a submit before its view.
+    def fev(t, eid, tr, sess, user="9"):
+        return event(t, "forms", "A", eid, {"formId": "4", "userId": user, "formTransaction": tr},
+                     {"sessionId": sess}, user)
+
+    rows = [fev("2024-03-01 10:00:00", "FORM_VIEW", "t1", "s1"),
+            fev("2024-03-01 10:05:00", "FORM_SUBMIT", "t1", "s1"),
+            fev("2024-03-01 11:00:00", "FORM_VIEW", "t1", "s2"),
+            fev("2024-03-01 11:00:40", "FORM_SUBMIT", "t1", "s2"),
+            fev("2024-03-03 09:00:00", "FORM_SUBMIT", "t1", "s1"),
+            fev("2024-03-02 08:00:10", "FORM_SUBMIT", "t2", "s3"),
+            fev("2024-03-02 08:00:30", "FORM_VIEW", "t2", "s3"),
+            event("2024-03-02 08:00:40", "forms", "A", "FORM_SUBMIT",
+                  {"formId": "4", "userId": "9", "formTransaction": "t2"}, {"sessionId": "s3"})]
+    fe = ev.form_events(log(spark, rows))
+    got = sorted(tuple(r) for r in forms.form_conversion_time(fe).collect())
+    # t1: the largest pair is the later-day resubmit in s1 minus the s1 view, dated that day;
+    # t2: submit 20 s before its view gives -20; the submit without a userid adds nothing.
+    assert got == [("A", 4, D(2024, 3, 2), -20), ("A", 4, D(2024, 3, 3), 47 * 3600)]
+    conv = {r.date: r.converted for r in forms.form_conversions(fe).collect()}
+    assert conv == {D(2024, 3, 1): 2, D(2024, 3, 2): 2, D(2024, 3, 3): 1}
+
+
+def test_empty_log_gives_empty_reports(spark):
+    from eventloom.operators import fields, forms
+
+    fe = ev.form_events(log(spark, []))
+    assert forms.form_daily(fe, "2024-03-01 00:00:00", "2024-03-31").count() == 0
+    assert fields.field_daily(fe, "2024-03-01 00:00:00").count() == 0
+    assert workflow.process_daily(ev.workflow_events(log(spark, []))).count() == 0
+
+
+def test_snapshot_refuses_an_existing_target(spark):
+    import pytest
+
+    from eventloom.sources import write_snapshot
+
+    target = os.path.join(tempfile.mkdtemp(prefix="eventloom-"), "page_paths")
+    rows = spark.createDataFrame([("a", "b", 1)], "source string, destination string, total bigint")
+    write_snapshot(rows, target)
+    with pytest.raises(Exception):
+        write_snapshot(rows, target)
+    write_snapshot(rows, target, mode="overwrite")
+    assert spark.read.parquet(target).count() == 1
