@@ -9,6 +9,7 @@ page paths are rebuilt whole.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,14 @@ def touched_forms(events: DataFrame, start=None, end=None,
     return fe.select(*FORM_SCOPE).distinct()
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Keep a narrow projection that several writes read, spilling to disk as needed.
+
+    A lost block is recomputed from the scan, so this only saves work.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _scoped_form_events(events: DataFrame, start, end, vocab) -> DataFrame:
     fe = ev.form_events(events, vocab)
     if start is None and end is None:
@@ -76,10 +85,15 @@ def refresh_forms(events: DataFrame, target_root: str, today, start=None, end=No
     not exist yet.
     """
     initial = initial or {}
-    upsert_report(recompute_form_daily(events, today, start, end, vocab),
-                  table_path(target_root, "form_daily"), FORM_DAILY, initial.get("form_daily"))
-    upsert_report(recompute_field_daily(events, start, end, vocab),
-                  table_path(target_root, "field_daily"), FIELD_DAILY, initial.get("field_daily"))
+    fe = _shared(_scoped_form_events(events, start, end, vocab))
+    try:
+        upsert_report(forms.form_daily(fe, None, today, scope="tenant", vocab=vocab),
+                      table_path(target_root, "form_daily"), FORM_DAILY, initial.get("form_daily"))
+        upsert_report(fields.field_daily(fe, None, vocab),
+                      table_path(target_root, "field_daily"), FIELD_DAILY,
+                      initial.get("field_daily"))
+    finally:
+        fe.unpersist()
 
 
 def refresh_workflow(events: DataFrame, target_root: str, start=None, end=None,
@@ -87,7 +101,7 @@ def refresh_workflow(events: DataFrame, target_root: str, start=None, end=None,
                      initial: dict[str, DataFrame] | None = None) -> None:
     """Upsert process and task rows of the written dates the range touches, and
     fold the range's definition changes into the stored definition state."""
-    we_all = ev.workflow_events(events, vocab)
+    we_all = _shared(ev.workflow_events(events, vocab))
     we = we_all
     if start is not None or end is not None:
         batch = ev.workflow_events(ev.slice_events(events, vocab.workflow_app, start, end), vocab)
@@ -97,12 +111,15 @@ def refresh_workflow(events: DataFrame, target_root: str, start=None, end=None,
     else:
         changes = workflow.definition_changes(we_all, vocab)
     initial = initial or {}
-    upsert_report(workflow.process_daily(we, vocab), table_path(target_root, "process_daily"),
-                  PROCESS_DAILY, initial.get("process_daily"))
-    upsert_report(workflow.task_daily(we, vocab), table_path(target_root, "task_daily"),
-                  TASK_DAILY, initial.get("task_daily"))
-    refresh_definitions(changes, table_path(target_root, "definitions"), vocab,
-                        initial.get("definitions"))
+    try:
+        upsert_report(workflow.process_daily(we, vocab), table_path(target_root, "process_daily"),
+                      PROCESS_DAILY, initial.get("process_daily"))
+        upsert_report(workflow.task_daily(we, vocab), table_path(target_root, "task_daily"),
+                      TASK_DAILY, initial.get("task_daily"))
+        refresh_definitions(changes, table_path(target_root, "definitions"), vocab,
+                            initial.get("definitions"))
+    finally:
+        we_all.unpersist()
 
 
 def refresh_definitions(changes: DataFrame, target: str,
