@@ -76,14 +76,37 @@ def recompute_field_daily(events: DataFrame, start=None, end=None,
     return fields.field_daily(_scoped_form_events(events, start, end, vocab), None, vocab)
 
 
+def _as_of_path(target_root: str) -> str:
+    return f"{target_root.rstrip('/')}/_form_as_of"
+
+
+def last_as_of(spark: SparkSession, target_root: str) -> str | None:
+    """The drop-off day of the last forms refresh under ``target_root``, if any."""
+    path = _as_of_path(target_root)
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.json(path).first()
+    return None if row is None else row["as_of"]
+
+
+def newest_event_day(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY):
+    """UTC day of the newest form event, the default drop-off day."""
+    return ev.form_events(events, vocab).agg(F.max("date")).first()[0]
+
+
 def refresh_forms(events: DataFrame, target_root: str, today, start=None, end=None,
                   vocab: Vocabulary = DEFAULT_VOCABULARY,
                   initial: dict[str, DataFrame] | None = None) -> None:
     """Upsert recomputed form_daily and field_daily rows onto the tables under ``target_root``.
 
-    ``initial`` gives the stored tables to start from where a target table does
-    not exist yet.
+    With ``start`` or ``end`` only the forms with events in that range are
+    recomputed.  Drop-offs measure absence up to ``today``, so when ``today``
+    differs from the previous refresh's every form is recomputed.  ``initial``
+    gives the stored tables to start from where a target table does not exist yet.
     """
+    spark = events.sparkSession
+    if (start is not None or end is not None) and last_as_of(spark, target_root) != str(today):
+        start = end = None
     initial = initial or {}
     fe = _shared(_scoped_form_events(events, start, end, vocab))
     try:
@@ -94,6 +117,8 @@ def refresh_forms(events: DataFrame, target_root: str, today, start=None, end=No
                       initial.get("field_daily"))
     finally:
         fe.unpersist()
+    spark.createDataFrame([(str(today),)], "as_of string").write.mode("overwrite").json(
+        _as_of_path(target_root))
 
 
 def refresh_workflow(events: DataFrame, target_root: str, start=None, end=None,
@@ -150,13 +175,13 @@ def refresh_reports(events: DataFrame, target_root: str, domain: str, start=None
     """One batch run of a domain: 'forms', 'workflow' or 'paths'.
 
     ``start`` and ``end`` choose which events decide what is recomputed; the
-    result equals one run over the whole log.  ``as_of`` is the drop-off day
-    (required for forms).  ``initial`` maps report names to stored tables that
-    seed targets which do not exist yet.
+    result equals one run over the whole log.  ``as_of`` is the drop-off day; it
+    defaults to the day of the newest form event.  ``initial`` maps report names
+    to stored tables that seed targets which do not exist yet.
     """
     if domain == "forms":
         if as_of is None:
-            raise ValueError("forms refresh needs as_of, the day drop-offs are measured on")
+            as_of = newest_event_day(events, vocab)
         refresh_forms(events, target_root, as_of, start, end, vocab, initial)
     elif domain == "workflow":
         refresh_workflow(events, target_root, start, end, vocab, initial)

@@ -290,3 +290,23 @@ def test_snapshot_refuses_an_existing_target(spark):
         write_snapshot(rows, target)
     write_snapshot(rows, target, mode="overwrite")
     assert spark.read.parquet(target).count() == 1
+
+
+def test_incremental_forms_refresh_follows_as_of(spark, sf_dir):
+    from eventloom.plans import catalog
+    from eventloom.plans.refresh import last_as_of
+
+    events = catalog.load_events(spark, sf_dir)
+    full, part = tempfile.mkdtemp(prefix="eventloom-"), tempfile.mkdtemp(prefix="eventloom-")
+    refresh_reports(events, full, "forms", as_of="2024-03-31")
+    refresh_reports(events, part, "forms", as_of="2024-03-20")
+    # A new day with a narrow range: every form's drop-offs must still move.
+    refresh_reports(events, part, "forms", start="2024-03-30 00:00:00", as_of="2024-03-31")
+    assert last_as_of(spark, part) == "2024-03-31"
+    for n in ("form_daily", "field_daily"):
+        assert_same_rows(spark_rows(read_report(spark, table_path(part, n), n)),
+                         spark_rows(read_report(spark, table_path(full, n), n)), label=n)
+    # Same day, narrow range: only touched forms are recomputed, and the tables still agree.
+    refresh_reports(events, part, "forms", start="2024-03-30 00:00:00", as_of="2024-03-31")
+    assert_same_rows(spark_rows(read_report(spark, table_path(part, "form_daily"), "form_daily")),
+                     spark_rows(read_report(spark, table_path(full, "form_daily"), "form_daily")))
