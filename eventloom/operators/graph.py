@@ -25,7 +25,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def page_rank(paths: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
+def page_rank(paths: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
               max_iterations: int = 1000, checkpoint_every: int = 5) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
