@@ -11,7 +11,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORKSPACE_CONF = "eventloom.workspace"
+WORKSPACE_CONF = "spark.eventloom.workspace"
+# Also read under its short name.
+WORKSPACE_CONF_SHORT = "eventloom.workspace"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -27,7 +29,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -35,8 +36,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def workspace(spark: SparkSession) -> str:
-    """Shared folder for the tables jobs write: ``eventloom.workspace`` or the warehouse."""
-    base = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+    """Shared folder for the tables jobs write: ``spark.eventloom.workspace`` or the warehouse."""
+    base = (spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get(WORKSPACE_CONF_SHORT, None)
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return base.rstrip("/")
 
 

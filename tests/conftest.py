@@ -11,7 +11,7 @@ def spark():
     workspace = tempfile.mkdtemp(prefix="eventloom-tests-")
     session = build_session(
         "local[8]", 8,
-        extra={"eventloom.workspace": workspace, "spark.sql.warehouse.dir": workspace},
+        extra={"spark.eventloom.workspace": workspace, "spark.sql.warehouse.dir": workspace},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
