@@ -310,3 +310,20 @@ def test_incremental_forms_refresh_follows_as_of(spark, sf_dir):
     refresh_reports(events, part, "forms", start="2024-03-30 00:00:00", as_of="2024-03-31")
     assert_same_rows(spark_rows(read_report(spark, table_path(part, "form_daily"), "form_daily")),
                      spark_rows(read_report(spark, table_path(full, "form_daily"), "form_daily")))
+
+
+def test_quarantine_splits_the_log_exactly(spark, odd_dir):
+    from eventloom.operators.quality import identity_columns
+    from eventloom.plans import catalog
+
+    events = catalog.load_events(spark, odd_dir)
+    passed, rejected = ev.split_quarantine(events)
+    ident = [c for c in identity_columns()]
+    whole = events.select(*ident).groupBy(*[c for c in events.select(*ident).columns]).count()
+    parts = (passed.select(*ident).unionByName(rejected.drop("reason").select(*ident))
+             .groupBy(*[c for c in events.select(*ident).columns]).count())
+    assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+    reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
+    assert reasons <= {"no_tenant", "unknown_type", "bad_form_id", "bad_date", "bad_definition",
+                       "bad_version", "bad_task"}
+    assert passed.where(ev.quarantine_reason().isNotNull()).count() == 0
