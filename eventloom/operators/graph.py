@@ -99,28 +99,50 @@ def pages_reachable(paths: DataFrame, start: str, max_hops: int | None = None) -
     return visited
 
 
-def page_graph_components(paths: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Connected islands of the undirected page graph, labelled by their smallest page.
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and an order-free sum of row hashes, to tell whether a table changed."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")))
+                 .first())
 
-    Label propagation: every page takes the smallest label among itself and its
-    neighbours until no label changes; the number of rounds is the graph's
-    diameter.  Labels only fall, so counting the pages that changed suffices.
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Each linked node with the smallest node reachable from it: (``node``, ``component``).
+
+    Works on any orderable, non-null node type; links with a null end and self-links
+    are ignored, so a node without another link is absent.  Alternating star steps
+    (every node's larger neighbours, then its smaller ones, are tied to the smallest)
+    shorten all paths at once, so the rounds grow with the logarithm of an island's
+    size; the loop runs until nothing changes.  The smallest neighbours are stored
+    before the join that uses them, which lets adaptive execution split a hub's links.
     """
-    paths = materialize(paths)
-    pairs = paths.where(F.col("source") != F.col("destination")).select(
-        F.col("source").alias("a"), F.col("destination").alias("b"))
-    links = materialize(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                        .distinct())
-    labels = materialize(graph_nodes(paths).select("page", F.col("page").alias("component")))
-    for i in range(1, max_iterations + 1):
-        offered = (links.join(labels.select(F.col("page").alias("a"), "component"), "a")
-                   .groupBy(F.col("b").alias("page")).agg(F.min("component").alias("_offer")))
-        nxt = (labels.join(offered, "page", "left")
-               .select("page", F.least("component", F.coalesce("_offer", "component"))
-                       .alias("component"), (F.col("_offer") < F.col("component")).alias("_moved")))
-        nxt = _cut(nxt)
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.select("page", "component")
-        if not moved:
+    links = materialize(
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
+    before = _fingerprint(links)
+    while before[0]:
+        both = links.select(F.explode(F.array(
+            F.struct(F.col("high").alias("node"), F.col("low").alias("other")),
+            F.struct(F.col("low").alias("node"), F.col("high").alias("other")))).alias("r")).select("r.*")
+        least = materialize(both.groupBy("node").agg(F.min("other").alias("least"))
+                            .select("node", F.least("node", "least").alias("least")))
+        links = materialize(both.where(F.col("other") > F.col("node")).join(least, "node")
+                            .select(F.col("other").alias("high"), F.col("least").alias("low"))
+                            .distinct())
+        least = materialize(links.groupBy("high").agg(F.min("low").alias("least")))
+        pairs = links.join(least, "high").select(F.explode(F.array(
+            F.struct("high", F.col("least").alias("low")),
+            F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("r"))
+        links = materialize(pairs.select("r.*").where(F.col("high") != F.col("low")).distinct())
+        after = _fingerprint(links)
+        if after == before:
             break
-    return labels
+        before = after
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
+
+
+def page_graph_components(paths: DataFrame) -> DataFrame:
+    """Connected islands of the undirected page graph, labelled by their smallest page."""
+    found = connected_components(paths, "source", "destination")
+    return (graph_nodes(paths).join(found.withColumnRenamed("node", "page"), "page", "left")
+            .select("page", F.coalesce("component", "page").alias("component")))
