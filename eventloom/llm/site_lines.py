@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.llm.staging import staged
+
 
 def _line_key(line: Column) -> Column:
     """128 bits that identify a trimmed line."""
@@ -45,7 +47,8 @@ def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "
     Adds ``n_lines_dropped``.  Pages with a null site form a site of their own; a null
     text stays null and an empty one empty.  Other lines keep their order and spacing.
     """
-    common = boilerplate_lines(pages, site, text, max_share, min_pages)
+    # Stored first, so that its size is known and a short list spares the texts a shuffle.
+    common = staged(boilerplate_lines(pages, site, text, max_share, min_pages))
     rows = pages.select(F.struct("*").alias("row"), F.col(site).alias("row_site"))
     joined = rows.join(common, rows["row_site"].eqNullSafe(common["site"]), "left")
     lines = F.split(F.col("row")[text], "\n")
