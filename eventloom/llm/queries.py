@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.llm.collision_search import nearest_vectors
+from eventloom.llm.licenses import scan_licenses
+from eventloom.llm.lm_scores import backoff_scores
+from eventloom.llm.near_vectors import near_duplicate_vectors
 from eventloom.llm.ngram_jaccard import jaccard_components
 from eventloom.llm.packing import pack_documents
+from eventloom.llm.pieces import encode_pieces
 from eventloom.llm.pii import find_personal_data
 from eventloom.llm.site_lines import drop_boilerplate_lines
 from eventloom.llm.toxicity import fit_lexicon, score_toxicity
@@ -23,6 +30,34 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, searched among all."""
+    table = _table(spark, data_dir, "embeddings")
+    return nearest_vectors(table, table.where("vec_id % 50 = 0"), k=5)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under the word pairs of all documents."""
+    return backoff_scores(_table(spark, data_dir, "documents"))
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, checked by decoding them again."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(_table(spark, data_dir, "documents"), model)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate components of all embeddings at a cosine of 0.9 or more."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document, labels joined by commas."""
+    found = scan_licenses(_table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components: five-word shingles, Jaccard similarity of 0.75 or more."""
     return jaccard_components(_table(spark, data_dir, "documents"))
