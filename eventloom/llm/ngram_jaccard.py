@@ -7,10 +7,9 @@ because two sets that meet the threshold must share one of those.  A pair whose
 so far, plus all that could still follow, misses the overlap that its sizes demand is
 discarded.  What remains is checked on the full sets.
 
-Documents with equal sets form one class and enter the product once.  Components are
-found in two steps, so that a group of many near copies does not produce all its pairs:
-each column first links its documents to one of them, and only documents that are still
-in different components are then compared pair by pair.
+Documents with equal sets form one class and enter the product once.  Large groups of
+near copies share many columns; their documents are multiplied in dense blocks, which
+return a spanning forest of the links instead of every pair.
 """
 
 from __future__ import annotations
@@ -39,47 +38,46 @@ def _set_key(shingles: np.ndarray) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
-    """Per row: ``doc_id``, the size of its shingle set and a digest that equal sets share."""
+def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int, share: float) -> DataFrame:
+    """Per row: ``doc_id``, the ``size`` of its shingle set and a ``set_key`` that equal sets share.
+
+    The first row of every batch also reports the batch's ``rows`` and the shingles that
+    more than ``share`` of its documents hold, for ``common_shingles``.
+    """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t, n) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": [len(s) for s in sets],
-                                "set_key": [_set_key(s) for s in sets]})
+            keys = [_set_key(s) for s in sets]
+            different = dict(zip(keys, sets, strict=True))
+            values, counts = np.unique(
+                np.concatenate([*different.values(), np.empty(0, np.uint64)]), return_counts=True)
+            often = counts >= max(2, int(share * len(batch)))
+            rest = [None] * (len(batch) - 1)
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "size": [len(s) for s in sets], "set_key": keys,
+                "rows": pd.array([len(batch), *rest], dtype="Int64"),
+                "often": [_signed(values[often]), *rest], "docs": [counts[often], *rest]})
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        describe, f"doc_id {kind}, size bigint, set_key bigint")
+        describe, f"doc_id {kind}, size bigint, set_key bigint, rows bigint, "
+                  "often array<bigint>, docs array<bigint>")
 
 
-def common_shingles(docs: DataFrame, text: str, n: int, share: float) -> np.ndarray:
+def common_shingles(classes: DataFrame, share: float) -> np.ndarray:
     """Sorted shingles found in more than about ``share`` of all documents.
 
-    An n-gram above that share reaches it in some batch, so every batch reports only
-    those.  The list has at most 2 * (mean set size) / ``share`` entries at any corpus
-    size.  It decides the order in which n-grams are used, never the result.
+    An n-gram above that share reaches it in some batch, so the batch reports suffice.
+    The list has at most 2 * (mean set size) / ``share`` entries at any corpus size.  It
+    decides the order in which n-grams are used, never the result.
     """
-
-    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = {}
-            for value in batch["text"]:
-                found = shingle_set(value, n)
-                sets[_set_key(found)] = found
-            values, counts = np.unique(np.concatenate([*sets.values(), np.empty(0, np.uint64)]),
-                                       return_counts=True)
-            often = counts >= max(2, int(share * len(batch)))
-            yield pd.DataFrame({"shingle": _signed(values[often]), "docs": counts[often],
-                                "rows": 0})
-            yield pd.DataFrame({"shingle": [0], "docs": [0], "rows": [len(batch)]})
-
-    counts = staged(docs.select(F.col(text).alias("text"))
-                    .mapInPandas(report, "shingle bigint, docs bigint, rows bigint")
-                    .groupBy("shingle").agg(F.sum("docs").alias("docs"), F.sum("rows").alias("rows")))
-    total = counts.agg(F.sum("rows")).first()[0] or 0
-    rows = counts.where(F.col("docs") >= max(16, share * total / 2)).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+    total = classes.agg(F.sum("rows")).first()[0] or 0
+    rows = (classes.where("rows is not null")
+            .select(F.explode(F.arrays_zip("often", "docs")).alias("r"))
+            .groupBy("r.often").agg(F.sum("r.docs").alias("docs"))
+            .where(F.col("docs") >= max(16, share * total / 2)).select("often").toPandas())
+    return np.sort(rows["often"].to_numpy(np.int64).view(np.uint64))
 
 
 def _needed(size: Column | int, percent: int) -> Column:
@@ -136,11 +134,10 @@ def _fits(a: str, b: str, percent: int) -> Column:
     return ((F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent))
 
 
-def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str,
-                   n: int, percent: int) -> DataFrame:
-    """The ``pairs`` of set keys (a, b) whose full sets meet the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    ids = staged(classes.join(wanted, "set_key").groupBy("set_key")
+def class_texts(keys: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str,
+                n: int) -> DataFrame:
+    """One text for each of the ``keys`` (``set_key``), as (``set_key``, ``text``)."""
+    ids = staged(classes.join(keys.distinct(), "set_key").groupBy("set_key")
                  .agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,9 +145,72 @@ def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, doc_id
             yield pd.DataFrame({"set_key": [_set_key(shingle_set(t, n)) for t in batch["text"]],
                                 "text": batch["text"]})
 
-    texts = staged(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-                   .join(small_side(ids, ids.count()), "doc_id", "left_semi").select("text")
-                   .mapInPandas(keyed, "set_key bigint, text string"))
+    return staged(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+                  .join(small_side(ids, ids.count()), "doc_id", "left_semi").select("text")
+                  .mapInPandas(keyed, "set_key bigint, text string"))
+
+
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+    """Sizes of all pairwise intersections, summed over blocks of n-gram columns."""
+    both = np.concatenate([*left, *right])
+    values, counts = np.unique(both, return_counts=True)
+    shared = values[counts > 1]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shared), columns):
+        block = shared[start:start + columns]
+
+        def dense(sets: list[np.ndarray]) -> np.ndarray:
+            out = np.zeros((len(sets), len(block)), np.float32)
+            for row, values in zip(out, sets, strict=True):
+                values = values[np.searchsorted(values, block[0]):
+                                np.searchsorted(values, block[-1], "right")]
+                at = np.searchsorted(block, values)
+                row[at[block[at] == values]] = 1
+            return out
+
+        total += dense(left) @ dense(right).T
+    return total
+
+
+def crowd_links(crowds: DataFrame, texts: DataFrame, n: int, percent: int,
+                side: int = 1000) -> DataFrame:
+    """Ties (a, b) that connect what is linked within each crowd of near copies.
+
+    ``crowds`` has (``shingle``, ``set_key``).  A crowd is dealt into parts of about
+    ``side`` documents, and every two parts meet in a task of their own, so no task holds
+    a whole crowd.  Each returns at most one tie per document.
+    """
+    parts = (crowds.join(crowds.groupBy("shingle").agg(
+        F.ceil(F.count("*") / side).cast("int").alias("parts")), "shingle")
+        .withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("shingle", "set_key", "part", F.least("part", "other").alias("i"),
+                F.greatest("part", "other").alias("j")))
+
+    def multiply(block: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_set(t, n) for t in block["text"]]
+        keys, part = block["set_key"].to_numpy(), block["part"].to_numpy()
+        rows = np.flatnonzero(part == block["i"].iloc[0])
+        columns = np.flatnonzero(part == block["j"].iloc[0])
+        sizes = np.array([len(s) for s in sets])
+        both = _overlaps([sets[r] for r in rows], [sets[c] for c in columns]).astype(np.int64)
+        linked = 100 * both >= percent * (sizes[rows][:, None] + sizes[columns] - both)
+        label, before = np.arange(len(sets)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            ties = np.where(linked, label[columns], len(sets))
+            label[rows] = np.minimum(label[rows], ties.min(axis=1, initial=len(sets)))
+            ties = np.where(linked, label[rows][:, None], len(sets))
+            label[columns] = np.minimum(label[columns], ties.min(axis=0, initial=len(sets)))
+        tied = label != np.arange(len(sets))
+        return pd.DataFrame({"a": keys[label[tied]], "b": keys[tied]})
+
+    return (parts.join(texts, "set_key").groupBy("shingle", "i", "j")
+            .applyInPandas(multiply, "a bigint, b bigint"))
+
+
+def verified_links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The ``pairs`` of set keys (a, b) whose full sets meet the threshold."""
     sides = (pairs.select("a", "b")
              .join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a")), "a")
              .join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b"))
@@ -165,11 +225,12 @@ def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, doc_id
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    return sides.mapInPandas(check, "a bigint, b bigint").distinct()
+    return sides.mapInPandas(check, "a bigint, b bigint")
 
 
 def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5,
-                       percent: int = 75, common_share: float = 0.0005) -> DataFrame:
+                       percent: int = 75, common_share: float = 0.0005,
+                       crowd: int = 24) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Two documents link when their sets of ``n``-word shingles have a Jaccard similarity
@@ -178,52 +239,44 @@ def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     Null, empty and blank texts link with nothing.  Repeated rows are each returned, in
     the same component.  A row with a null id takes part in links but is never a
     component's name; its ``component_id`` is null when no other row has an id.
+
+    ``common_share`` and ``crowd`` (how many documents a column needs to be multiplied in
+    dense blocks) change the work, not the result.
     """
-    classes = staged(shingle_classes(docs, doc_id, text, n))
-    incidence = rare_shingles(docs, text, n, percent, common_shingles(docs, text, n, common_share))
-
-    # Columns with two or more classes; the smallest set of a column is its hub.
-    column = Window.partitionBy("shingle").orderBy("size", "set_key")
-    columns = staged(
-        incidence.select("shingle", "set_key", "size",
-                         F.first(F.struct("set_key", "size")).over(column).alias("hub"),
-                         F.lead("set_key").over(column).alias("next"))
-        .where("set_key != hub.set_key or next != set_key")
-        .select("shingle", "set_key", "size", F.col("hub.set_key").alias("hub"),
-                F.col("hub.size").alias("hub_size")))
-    hubs = (columns.where("set_key != hub").where(_fits("hub_size", "size", percent))
-            .groupBy(F.col("hub").alias("a"), F.col("set_key").alias("b"))
-            .agg(F.count("*").alias("overlap"), F.first("hub_size").alias("size_a"),
-                 F.first("size").alias("size_b")))
-    tested = staged(_plausible(hubs, percent).select("a", "b"))
-    links = staged(verified_links(tested, classes, docs, doc_id, text, n, percent))
-    found = staged(connected_components(links))
-
-    # Columns that still hold several components: compare those documents pair by pair.
-    members = (columns.select("shingle", "set_key", "size").distinct()
-               .join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
-               .withColumn("component", F.coalesce("component", "set_key")))
-    open_columns = (members.groupBy("shingle")
-                    .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low != high").select("shingle"))
-    left = staged(members.join(open_columns, "shingle", "left_semi"))
-    one = left.select("shingle", F.col("set_key").alias("a"), F.col("size").alias("size_a"),
-                      F.col("component").alias("component_a"))
-    two = left.select("shingle", F.col("set_key").alias("b"), F.col("size").alias("size_b"),
-                      F.col("component").alias("component_b"))
-    product = (one.join(two, "shingle")
-               .where("a < b and component_a != component_b")
-               .where(_fits("size_a", "size_b", percent)).groupBy("a", "b")
+    classes = staged(shingle_classes(docs, doc_id, text, n, common_share))
+    incidence = rare_shingles(docs, text, n, percent, common_shingles(classes, common_share))
+    columns = staged(incidence.withColumn("width", F.count("*").over(Window.partitionBy("shingle")))
+                     .where("width > 1").select("shingle", "set_key", "size").distinct())
+
+    # Up to three of the widest columns of each document name the crowds it belongs to.
+    wide = columns.groupBy("shingle").agg(F.count("*").alias("width")).where(F.col("width") >= crowd)
+    ranked = columns.join(wide, "shingle").withColumn("place", F.row_number().over(
+        Window.partitionBy("set_key").orderBy(F.desc("width"), "shingle")))
+    crowds = staged(ranked.where("place <= 3").select("shingle", "set_key"))
+
+    rows = columns.join(crowds.groupBy("set_key").agg(F.collect_list("shingle").alias("crowds")),
+                        "set_key", "left")
+    one = rows.select("shingle", *[F.col(c).alias(f"{k}_a") for c, k in
+                                   (("set_key", "key"), ("size", "size"), ("crowds", "crowds"))])
+    two = rows.select("shingle", *[F.col(c).alias(f"{k}_b") for c, k in
+                                   (("set_key", "key"), ("size", "size"), ("crowds", "crowds"))])
+    product = (one.join(two, "shingle").where("key_a < key_b")
+               .where(_fits("size_a", "size_b", percent))
+               .where(~F.coalesce(F.arrays_overlap("crowds_a", "crowds_b"), F.lit(False)))
+               .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
                .agg(F.count("*").alias("overlap"), F.first("size_a").alias("size_a"),
                     F.first("size_b").alias("size_b")))
-    done = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    open_pairs = staged(_plausible(product, percent).select("a", "b").join(done, ["a", "b"], "left_anti"))
-    if not open_pairs.isEmpty():
-        more = verified_links(open_pairs, classes, docs, doc_id, text, n, percent)
-        found = staged(connected_components(links.unionByName(more)))
+    pairs = staged(_plausible(product, percent).select("a", "b"))
+
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).unionByName(
+        crowds.select("set_key"))
+    texts = class_texts(keys, classes, docs, doc_id, text, n)
+    links = staged(verified_links(pairs, texts, n, percent)
+                   .unionByName(crowd_links(crowds, texts, n, percent)))
+    found = connected_components(links).withColumnRenamed("node", "set_key")
 
     rooted = (classes.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("smallest"))
-              .join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
+              .join(found, "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
     names = rooted.groupBy("component").agg(F.min("smallest").alias("component_id"))
     keyed = rooted.join(names, "component").select("set_key", "component_id")

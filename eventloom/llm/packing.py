@@ -1,17 +1,16 @@
 """Packing of tokenised documents along a space-filling curve.
 
-Documents that share a training sequence should be related.  Each document's token
-counts are hashed and projected to a few dimensions, whose cells are numbered by a
-Hilbert curve: documents near each other on the curve are near each other in the
-projection.  One range shuffle puts them in that order, and each range is then cut into
-sequences as a stream.
+Documents that share a training sequence should be related.  Each document's letter
+sequences are counted by hash and projected to a few dimensions, whose cells are numbered
+by a Hilbert curve: documents near each other on the curve are near each other in the
+projection.  One range shuffle puts the texts in that order; each range is then tokenised
+and cut into sequences as a stream.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,9 +24,7 @@ from tokenizers import Tokenizer
 
 from eventloom.llm.text import mix
 
-DIMENSIONS, BITS = 4, 12
-#: Places before a space where byte-level BPE always starts a new word.
-_WORD_STARTS = re.compile(r"(?<=[\w.,;:!?])(?= \w)")
+DIMENSIONS, BITS, FEATURES = 4, 12, 4096
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MEMO_WORDS = 400_000
 
@@ -58,25 +55,36 @@ class ByteLevelEncoder:
                 probe, add_special_tokens=False).ids:
             raise ValueError(f"{path} is not a byte-level BPE with ids in merge order")
 
-    def _encode(self, word: str) -> bytes:
-        if any(s in word for s in self._special):
-            ids = self._bpe.encode(word, allowed_special="all")
+    def _encode(self, text: str) -> bytes:
+        if any(s in text for s in self._special):
+            ids = self._bpe.encode(text, allowed_special="all")
         else:
-            ids = self._bpe.encode_ordinary(word)
+            ids = self._bpe.encode_ordinary(text)
         return np.array(ids, "<u4").tobytes()
 
-    def ids(self, text: str) -> np.ndarray:
-        memo, parts = self._memo, []
-        for word in _WORD_STARTS.split(text):
-            found = memo.get(word)
-            if found is None:
-                found = self._encode(word)
-                if len(word) < 40:
-                    if len(memo) >= _MEMO_WORDS:
-                        memo.clear()
-                    memo[word] = found
-            parts.append(found)
-        return np.frombuffer(b"".join(parts), "<u4")
+    def encode(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids.
+
+        Byte-level BPE starts a new word at a space between two other characters that are
+        not white space, so the text is the sum of its words, each with the space before it.
+        """
+        memo = self._memo
+        first, *words = text.split(" ")
+        parts = list(map(memo.get, words))
+        if None in parts:
+            for i, part in enumerate(parts):
+                if part is None:
+                    word = words[i]
+                    if not word or word[0].isspace() or word[-1].isspace():
+                        return self._encode(text)
+                    parts[i] = self._encode(" " + word)
+                    if len(word) < 40:
+                        if len(memo) >= _MEMO_WORDS:
+                            memo.clear()
+                        memo[word] = parts[i]
+        if not first or first[-1].isspace():
+            return self._encode(text)
+        return b"".join([self._encode(first), *parts])
 
 
 @lru_cache(maxsize=2)
@@ -84,18 +92,20 @@ def _encoder(path: str) -> ByteLevelEncoder:
     return ByteLevelEncoder(path)
 
 
-def _projection(size: int) -> np.ndarray:
-    """A pseudo-random sign per token and dimension: hashed features, projected."""
-    cells = np.arange(size * DIMENSIONS, dtype=np.uint64)
-    return np.where(mix(cells + np.uint64(1)) & np.uint64(1), 1.0, -1.0).reshape(size, DIMENSIONS)
+def _signs() -> np.ndarray:
+    """A pseudo-random sign per hashed feature and dimension."""
+    cells = np.arange(FEATURES * DIMENSIONS, dtype=np.uint64)
+    return np.where(mix(cells + np.uint64(1)) & np.uint64(1), 1.0, -1.0).reshape(FEATURES, DIMENSIONS)
 
 
-def project(ids: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """The document's damped token counts in a few dimensions, scaled to length-free units."""
-    counts = np.bincount(ids, minlength=1)
-    used = np.flatnonzero(counts)
-    weights = np.log1p(counts[used])
-    return weights @ signs[used] / max(np.sqrt(weights @ weights), 1e-9)
+def project(text: str, signs: np.ndarray) -> np.ndarray:
+    """Damped counts of hashed three-byte sequences in a few dimensions, at unit length."""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8).astype(np.int32)
+    if len(data) < 3:
+        return np.zeros(DIMENSIONS)
+    features = (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) % FEATURES
+    weights = np.log1p(np.bincount(features, minlength=FEATURES))
+    return weights @ signs / np.sqrt(weights @ weights)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -129,25 +139,12 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return keys
 
 
-def curve_order(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id",
-                text: str = "text") -> DataFrame:
-    """Per row: ``doc_id``, the ``curve`` key and the token ``ids``, one end mark (0) included."""
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, signs = _encoder(tokenizer), _projection(1 << 16)
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.iloc[start:start + 1000]
-                ids = [encoder.ids(t or "") for t in part["text"]]
-                spots = np.array([project(i % len(signs), signs) for i in ids])
-                cells = (1 << BITS) / (1 + np.exp(-1.7 * spots))
-                keys = hilbert_keys(np.minimum(cells, (1 << BITS) - 1))
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "curve": keys,
-                                    "ids": [i.tobytes() + bytes(4) for i in ids]})
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        encode, f"doc_id {kind}, curve bigint, ids binary")
+def curve_keys(texts: pd.Series) -> pd.Series:
+    """Each text's place on the Hilbert curve; null is read as empty."""
+    signs = _signs()
+    spots = np.array([project(t or "", signs) for t in texts]).reshape(-1, DIMENSIONS)
+    cells = (1 << BITS) / (1 + np.exp(-1.7 * spots))
+    return pd.Series(hilbert_keys(np.minimum(cells, (1 << BITS) - 1)), dtype="int64")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 1024,
@@ -164,27 +161,32 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     kind = docs.schema[doc_id].dataType.simpleString()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.pandas_udf(curve_keys, "bigint")
     # The id breaks ties, so that many copies of one text do not share a range.
-    ordered = (curve_order(docs, tokenizer, doc_id, text)
-               .repartitionByRange(partitions, "curve", F.xxhash64("doc_id"), "doc_id")
-               .sortWithinPartitions("curve", F.xxhash64("doc_id"), "doc_id", "ids"))
+    order = ["curve", F.xxhash64("doc_id"), "doc_id", "text"]
+    ordered = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+               .withColumn("curve", place("text"))
+               .repartitionByRange(partitions, *order[:3]).sortWithinPartitions(*order))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(tokenizer)
         sequence, offset = TaskContext.get().partitionId() << 36, 0
         for batch in batches:
-            rows = []
-            for key, ids in zip(batch["doc_id"], batch["ids"], strict=True):
-                total, start = len(ids) // 4, 0
-                while start < total:
-                    size = min(length - offset, total - start)
-                    rows.append((key, start, size, ids[4 * start:4 * (start + size)], total,
-                                 sequence, offset))
-                    start, offset = start + size, offset + size
-                    if offset == length:
-                        sequence, offset = sequence + 1, 0
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens",
-                                              "sequence_id", "offset"])
-
-    return ordered.select("doc_id", "ids").mapInPandas(
+            for some in range(0, len(batch), 500):
+                part, rows = batch.iloc[some:some + 500], []
+                for key, value in zip(part["doc_id"], part["text"], strict=True):
+                    ids = encoder.encode(value or "") + bytes(4)
+                    total, start = len(ids) // 4, 0
+                    while start < total:
+                        size = min(length - offset, total - start)
+                        rows.append((key, start, size, ids[4 * start:4 * (start + size)], total,
+                                     sequence, offset))
+                        start, offset = start + size, offset + size
+                        if offset == length:
+                            sequence, offset = sequence + 1, 0
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens",
+                                                  "sequence_id", "offset"])
+
+    return ordered.select("doc_id", "text").mapInPandas(
         pack, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, "
               "sequence_id bigint, offset bigint")

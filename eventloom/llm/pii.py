@@ -101,7 +101,7 @@ def _words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     min_contexts: int = 3, min_disclosure: float = 0.8,
+                     min_contexts: int = 3, min_disclosure: float = 0.95,
                      reach: int = 4) -> DataFrame:
     """Per document and term: the terms in it that reveal a protected entity.
 
@@ -110,19 +110,26 @@ def disclosing_terms(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     disclosure is PMI(e; t) / IC(e) = 1 - log P(e | t) / log P(e), with probabilities over
     all documents.  Returns (``doc_id``, ``term``).
     """
-    pairs = staged(_mentions(docs, text, reach).distinct().groupBy("entity", "term")
-                   .agg(F.count("context").alias("contexts"))
-                   .where(F.col("contexts") >= min_contexts))
+    total = docs.count()
+
+    def disclosure(spread):
+        reveal = F.col("contexts") / F.greatest(spread, "contexts")
+        alone = F.least(F.col("contexts") / F.lit(float(max(total, 2))), F.lit(0.999999))
+        return 1 - F.log(reveal) / F.log(alone)
+
+    near = staged(_mentions(docs, text, reach).distinct().groupBy("entity", "term")
+                  .agg(F.count("context").alias("contexts")))
+    # A word that stands near many entities cannot single one out: no need to count it all over.
+    spread = near.groupBy("term").agg(F.sum("contexts").alias("spread"))
+    pairs = staged(near.where(F.col("contexts") >= min_contexts).join(spread, "term")
+                   .where(disclosure("spread") >= min_disclosure)
+                   .select("entity", "term", "contexts"))
     if pairs.isEmpty():
         return docs.sparkSession.createDataFrame(
             [], f"doc_id {docs.schema[doc_id].dataType.simpleString()}, term string")
     held = staged(_words(docs, doc_id, text).join(pairs.select("term").distinct(), "term"))
-    total = docs.count()
     spread = held.groupBy("term").agg(F.count("*").alias("docs"))
-    reveal = F.col("contexts") / F.greatest("docs", "contexts")
-    alone = F.col("contexts") / F.lit(float(max(total, 2)))
-    terms = (pairs.join(spread, "term")
-             .where(1 - F.log(reveal) / F.log(F.least(alone, F.lit(0.999999))) >= min_disclosure)
+    terms = (pairs.join(spread, "term").where(disclosure("docs") >= min_disclosure)
              .select("term").distinct())
     return held.join(terms, "term").select("doc_id", "term").distinct()
 
@@ -135,9 +142,9 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     entity (see ``disclosing_terms``, which takes the ``options``).  Every row and column
     stays; null and empty texts have no spans; a column named ``spans`` is replaced.
     """
-    terms = disclosing_terms(docs, doc_id, text, **options)
+    terms = staged(disclosing_terms(docs, doc_id, text, **options))
     rows = docs.select(F.struct("*").alias("row"))
-    by_doc = terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    by_doc = staged(terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
     if terms.isEmpty():
         rows = rows.withColumn("terms", F.array().cast("array<string>"))
     else:
