@@ -40,7 +40,8 @@ def page_rank(paths: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
     Every ``checkpoint_every`` rounds the result is checkpointed and the largest
     relative change, scaled by d/(1-d) (the geometric tail of the remaining
     changes), is compared with ``tolerance`` (halved, since normalizing can
-    double a relative error).
+    double a relative error).  Ranks that have not converged after ``max_iterations``
+    rounds raise an error instead of being returned.
     """
     spark = paths.sparkSession
     paths = materialize(paths)
@@ -71,6 +72,8 @@ def page_rank(paths: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
                 break
         else:
             x = nxt.select("page", "x")
+    else:
+        raise RuntimeError(f"page ranks did not converge in {max_iterations} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("page", (F.col("x") / F.lit(total)).alias("rank"))
 

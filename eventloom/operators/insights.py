@@ -59,7 +59,10 @@ FEATURES = (["n_events"] + [f"n_{t.lower()}" for t in _FEATURE_TYPES]
 def submit_propensity(fe: DataFrame, train_before, vocab: Vocabulary = DEFAULT_VOCABULARY,
                       reg: float = 0.01) -> DataFrame:
     """Probability that a transaction is submitted, learned from transactions that began
-    before ``train_before`` and scored for every later one."""
+    before ``train_before`` and scored for every later one.
+
+    Without an earlier transaction there is nothing to learn from: every score is 0.5.
+    """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
@@ -70,6 +73,9 @@ def submit_propensity(fe: DataFrame, train_before, vocab: Vocabulary = DEFAULT_V
     data = assembler.transform(feats).withColumn("label", F.col("submitted").cast("double"))
     train = data.where(F.col("first_at") < cut).persist()
     try:
+        if train.isEmpty():
+            return feats.where(F.col("first_at") >= cut).select(
+                *UNIT_KEYS, "submitted", F.lit(0.5).alias("score"))
         model = LogisticRegression(regParam=reg, maxIter=50).fit(train)
     finally:
         train.unpersist()
@@ -132,11 +138,18 @@ def task_duration_estimate(we: DataFrame, accuracy: int = 10_000,
 def event_volume_anomalies(events: DataFrame, baseline_days: int = 28, min_history: int = 7,
                            threshold: float = 3.0) -> DataFrame:
     """Tenant days whose event count is ``threshold`` standard deviations or more from the
-    mean of the preceding ``baseline_days`` days (days without events count as 0)."""
+    mean of the preceding ``baseline_days`` days (days without events count as 0).
+
+    Every tenant's calendar runs to the log's last day, so one that falls silent shows up.
+    After a constant baseline the spread of random arrivals (the mean's root, 1 at least)
+    stands in for a standard deviation of 0.
+    """
     daily = (events.where(F.col("analyticskey").isNotNull())
              .groupBy("analyticskey", utc_date(F.col("createdate")).alias("date"))
              .agg(F.count(F.lit(1)).alias("events")))
-    spans = daily.groupBy("analyticskey").agg(F.min("date").alias("a"), F.max("date").alias("b"))
+    last_day = daily.agg(F.max("date")).first()[0]
+    spans = daily.groupBy("analyticskey").agg(F.min("date").alias("a"),
+                                              F.lit(last_day).cast("date").alias("b"))
     spine = spans.select("analyticskey", F.explode(F.sequence("a", "b")).alias("date"))
     filled = (spine.join(daily, ["analyticskey", "date"], "left")
               .withColumn("events", F.coalesce("events", F.lit(0))))
@@ -144,8 +157,10 @@ def event_volume_anomalies(events: DataFrame, baseline_days: int = 28, min_histo
     scored = (filled.withColumn("baseline_mean", F.avg("events").over(w))
               .withColumn("baseline_std", F.stddev_samp("events").over(w))
               .withColumn("history_days", F.count(F.lit(1)).over(w))
-              .withColumn("zscore", (F.col("events") - F.col("baseline_mean")) / F.col("baseline_std")))
-    return (scored.where((F.col("history_days") >= min_history) & (F.col("baseline_std") > 0)
+              .withColumn("zscore", (F.col("events") - F.col("baseline_mean")) / F.when(
+                  F.col("baseline_std") > 0, F.col("baseline_std"))
+                  .otherwise(F.greatest(F.sqrt("baseline_mean"), F.lit(1.0)))))
+    return (scored.where((F.col("history_days") >= min_history)
                          & (F.abs("zscore") >= threshold))
             .select("analyticskey", "date", "events", "baseline_mean", "baseline_std", "zscore",
                     F.when(F.col("zscore") > 0, "spike").otherwise("drop").alias("direction")))

@@ -17,6 +17,11 @@ TASK_KEYS = list(TASK_DAILY.keys)
 DEFINITION_KEYS = list(DEFINITIONS.keys)
 
 
+def _duration():
+    """The parsed duration; a value beyond 64 bits counts as unparseable."""
+    return F.when(F.col("duration").try_cast("bigint").isNotNull(), F.col("duration"))
+
+
 def process_partials(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Per (tenant, day, definition, version): instance counts and the exact decimal sum of
     completion durations.  Partials of separate batches merge with ``combine_process``."""
@@ -27,7 +32,7 @@ def process_partials(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> D
     complete = eid == vocab.instance_complete
     return rows.groupBy(*PROCESS_KEYS).agg(
         F.count_if(complete).alias("totalcompleted"),
-        F.coalesce(F.sum(F.when(complete, F.col("duration"))), F.lit(0)).alias("duration_sum"),
+        F.coalesce(F.sum(F.when(complete, _duration())), F.lit(0)).alias("duration_sum"),
         F.count_if(eid == vocab.instance_remove).alias("totalremoved"),
         F.count_if(eid == vocab.instance_create).alias("totalstarted"),
     )
@@ -61,7 +66,7 @@ def task_partials(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Data
                     & F.col("taskid").isNotNull() & F.col("date").isNotNull())
     return rows.groupBy(*TASK_KEYS).agg(
         F.count(F.lit(1)).alias("total"),
-        F.coalesce(F.sum("duration"), F.lit(0)).alias("duration_sum"),
+        F.coalesce(F.sum(_duration()), F.lit(0)).alias("duration_sum"),
     )
 
 

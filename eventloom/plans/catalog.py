@@ -81,9 +81,14 @@ def typed_workflow_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rejected form and workflow rows with the first failed check, written as a table."""
-    _, rejected = ev.split_quarantine(load_events(spark, data_dir))
-    target = target or f"{run_dir(spark, 'quarantine_events')}/quarantine"
+    """Rejected form and workflow rows with the first failed check, written as a table.
+
+    All other rows are written unchanged beside it, in ``passed``.
+    """
+    passed, rejected = ev.split_quarantine(load_events(spark, data_dir))
+    root = run_dir(spark, "quarantine_events")
+    target = target or f"{root}/quarantine"
+    passed.write.parquet(f"{root}/passed")
     rejected.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -513,13 +518,12 @@ def task_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def definitions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold every dated definition change of the log into the stored state."""
+    """Fold every dated definition change of the log into the stored state and overwrite it."""
     from eventloom.plans.refresh import refresh_definitions, table_path
 
-    root = run_dir(spark, "definitions_refresh")
+    root = _seeded_root(spark, data_dir, "definitions_refresh", ["definitions"])
     changes = workflow.definition_changes(_we(spark, data_dir))
-    refresh_definitions(changes, table_path(root, "definitions"),
-                        initial=load_stored(spark, data_dir, "definitions"))
+    refresh_definitions(changes, table_path(root, "definitions"))
     return _read_back(spark, root, "definitions")
 
 

@@ -11,21 +11,19 @@ D = dt.date
 
 
 def test_page_path_example(spark):
-    # Ten made-up page views of one tenant, referrer -> url.
-    moves = [("home", "page-a"), ("page-c", "page-a"), ("home", "page-c"), ("page-b", "home"),
-             ("page-c", "page-a"), ("page-c", "home"), ("page-a", "home"), ("home", "page-a"),
-             ("home", "page-b"), ("page-a", "page-b")]
-    rows = [event(f"2024-03-01 10:00:{i:02d}", "pages", "XYZ", "view", {"referrer": r},
+    # Made up for the test: visitors of a shop move between its pages.
+    moves = [("shop", "cart"), ("cart", "pay"), ("pay", "thanks"), ("shop", "cart"),
+             ("cart", "shop"), ("shop", "help"), ("help", "cart")]
+    rows = [event(f"2024-02-11 08:{i:02d}:00", "pages", "shop-1", "view", {"referrer": r},
                   {"url": u}) for i, (r, u) in enumerate(moves)]
     p = paths.page_paths(paths.page_edges(log(spark, rows)))
-    got = {(r.source, r.destination): r.total for r in p.collect()}
-    assert len(got) == 8
-    assert got[("home", "page-a")] == 2 and got[("page-c", "page-a")] == 2
-    assert sum(got.values()) == 10
-    assert paths.destination_total(p, "page-a").first().total == 4
+    assert {(r.source, r.destination): r.total for r in p.collect()} == {
+        ("shop", "cart"): 2, ("cart", "pay"): 1, ("pay", "thanks"): 1, ("cart", "shop"): 1,
+        ("shop", "help"): 1, ("help", "cart"): 1}
+    assert paths.destination_total(p, "cart").first().total == 3
     assert paths.destination_total(p, "nowhere").first().total == 0
-    assert sorted(tuple(r) for r in paths.destination_sources(p, "page-a").collect()) == [
-        ("home", 2), ("page-c", 2)]
+    assert sorted(tuple(r) for r in paths.destination_sources(p, "cart").collect()) == [
+        ("help", 1), ("shop", 2)]
 
 
 def _form_case(spark):

@@ -85,3 +85,18 @@ def test_reachable_on_a_small_made_up_graph(spark):
     assert got == {"a": 0, "b": 1, "c": 2, "d": 2}
     comps = {r.page: r.component for r in graph.page_graph_components(paths).collect()}
     assert set(comps.values()) == {"a"}
+
+
+def test_a_long_chain_is_one_component(spark):
+    # Made up for the test: 1500 pages, each linking to the next.
+    chain = spark.range(1500).selectExpr("format_string('p%04d', id) source",
+                                         "format_string('p%04d', id + 1) destination", "1L total")
+    found = graph.page_graph_components(chain).groupBy("component").count().collect()
+    assert [tuple(r) for r in found] == [("p0000", 1501)]
+
+
+def test_ranks_that_do_not_converge_raise(spark):
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 1), ("b", "c", 1)],
+                                  "source string, destination string, total bigint")
+    with pytest.raises(RuntimeError):
+        graph.page_rank(links, max_iterations=5)

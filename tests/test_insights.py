@@ -75,3 +75,15 @@ def test_task_estimate_is_the_median(spark):
     we = workflow_events(spark.createDataFrame(rows, EVENT_SCHEMA))
     (r,) = insights.task_duration_estimate(we).collect()
     assert (r.completions, r.estimated_duration, r.mean_duration) == (9, 5000.0, 5000.0)
+
+
+def test_anomalies_after_a_constant_level_and_silence(spark):
+    # Made-up volume: A jumps from a steady 5 to 100, B goes silent after a steady 30.
+    base = dt.datetime(2024, 2, 1, 9, tzinfo=dt.timezone.utc)
+    rows = [_event(base + dt.timedelta(days=day, seconds=s), "pages", tenant, "view", {})
+            for day in range(20) for tenant, n in (("A", 100 if day == 19 else 5),
+                                                   ("B", 30 if day < 19 else 0)) for s in range(n)]
+    out = insights.event_volume_anomalies(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    day = dt.date(2024, 2, 20)
+    assert {(r.analyticskey, r.date, r.direction) for r in out} == {("A", day, "spike"),
+                                                                   ("B", day, "drop")}
