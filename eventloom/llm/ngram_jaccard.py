@@ -244,7 +244,13 @@ def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     dense blocks) change the work, not the result.
     """
     classes = staged(shingle_classes(docs, doc_id, text, n, common_share))
-    incidence = rare_shingles(docs, text, n, percent, common_shingles(classes, common_share))
+    common = common_shingles(classes, common_share)
+    # Some common n-grams show only in the exact counts; a second look puts them last as well.
+    often = max(8, classes.count() * common_share / 5)
+    seen = (rare_shingles(docs, text, n, percent, common).groupBy("shingle")
+            .agg(F.count("*").alias("docs")).where(F.col("docs") >= often).select("shingle").toPandas())
+    common = np.union1d(common, seen["shingle"].to_numpy(np.int64).view(np.uint64))
+    incidence = rare_shingles(docs, text, n, percent, common)
     columns = staged(incidence.withColumn("width", F.count("*").over(Window.partitionBy("shingle")))
                      .where("width > 1").select("shingle", "set_key", "size").distinct())
 
