@@ -211,9 +211,12 @@ def crowd_links(crowds: DataFrame, texts: DataFrame, n: int, percent: int,
 
 def verified_links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The ``pairs`` of set keys (a, b) whose full sets meet the threshold."""
-    sides = (pairs.select("a", "b")
-             .join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b"))
+    # ``texts`` is joined as it is, so that all its joins read one shuffle.
+    sides = (pairs.select(F.col("a").alias("set_key"), "b").join(texts, "set_key")
+             .select(F.col("set_key").alias("a"), F.col("b").alias("set_key"),
+                     F.col("text").alias("text_a"))
+             .join(texts, "set_key")
+             .select("a", F.col("set_key").alias("b"), "text_a", F.col("text").alias("text_b")))
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = lru_cache(maxsize=512)(lambda t: shingle_set(t, n))
