@@ -38,11 +38,11 @@ def _set_key(shingles: np.ndarray) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int, share: float) -> DataFrame:
+def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
     """Per row: ``doc_id``, the ``size`` of its shingle set and a ``set_key`` that equal sets share.
 
     The first row of every batch also reports the batch's ``rows`` and the shingles that
-    more than ``share`` of its documents hold, for ``common_shingles``.
+    several different sets of the batch hold, for ``common_shingles``.
     """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,7 +52,7 @@ def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int, share: floa
             different = dict(zip(keys, sets, strict=True))
             values, counts = np.unique(
                 np.concatenate([*different.values(), np.empty(0, np.uint64)]), return_counts=True)
-            often = counts >= max(2, int(share * len(batch)))
+            often = counts > 1
             rest = [None] * (len(batch) - 1)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "size": [len(s) for s in sets], "set_key": keys,
@@ -68,15 +68,17 @@ def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int, share: floa
 def common_shingles(classes: DataFrame, share: float) -> np.ndarray:
     """Sorted shingles found in more than about ``share`` of all documents.
 
-    An n-gram above that share reaches it in some batch, so the batch reports suffice.
-    The list has at most 2 * (mean set size) / ``share`` entries at any corpus size.  It
+    Only counts that repeat within a batch are summed, so shingles that occur once, most
+    of them, are never shuffled.  A batch holds about 10,000 documents at any corpus size, so
+    a shingle at the default share repeats in many batches, which report about half of its
+    documents.  The list has at most 2 * (mean set size) / ``share`` entries.  It
     decides the order in which n-grams are used, never the result.
     """
     total = classes.agg(F.sum("rows")).first()[0] or 0
     rows = (classes.where("rows is not null")
             .select(F.explode(F.arrays_zip("often", "docs")).alias("r"))
             .groupBy("r.often").agg(F.sum("r.docs").alias("docs"))
-            .where(F.col("docs") >= max(16, share * total / 2)).select("often").toPandas())
+            .where(F.col("docs") >= max(4, share * total / 2)).select("often").toPandas())
     return np.sort(rows["often"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -232,7 +234,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) ->
 
 
 def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5,
-                       percent: int = 75, common_share: float = 0.0005,
+                       percent: int = 75, common_share: float = 0.0001,
                        crowd: int = 24) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -246,13 +248,8 @@ def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     ``common_share`` and ``crowd`` (how many documents a column needs to be multiplied in
     dense blocks) change the work, not the result.
     """
-    classes = staged(shingle_classes(docs, doc_id, text, n, common_share))
+    classes = staged(shingle_classes(docs, doc_id, text, n))
     common = common_shingles(classes, common_share)
-    # Some common n-grams show only in the exact counts; a second look puts them last as well.
-    often = max(8, classes.count() * common_share / 5)
-    seen = (rare_shingles(docs, text, n, percent, common).groupBy("shingle")
-            .agg(F.count("*").alias("docs")).where(F.col("docs") >= often).select("shingle").toPandas())
-    common = np.union1d(common, seen["shingle"].to_numpy(np.int64).view(np.uint64))
     incidence = rare_shingles(docs, text, n, percent, common)
     columns = staged(incidence.withColumn("width", F.count("*").over(Window.partitionBy("shingle")))
                      .where("width > 1").select("shingle", "set_key", "size").distinct())
