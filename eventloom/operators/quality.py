@@ -33,16 +33,18 @@ def tenant_app_daily_volume(events: DataFrame) -> DataFrame:
 def duplicate_event_rows(events: DataFrame) -> DataFrame:
     """rows and surplus copies (k - 1 per group of k identical rows) per application and day.
 
-    Exact identity needs the full rows to meet, so this is one shuffle of the
-    identity columns with map-side counting; a hash-only pre-pass would still
-    have to move every candidate row once the repeated set is too large to
-    broadcast, and would add a second scan.
+    Rows meet by a SHA-256 digest of all their columns, so the payloads are not shuffled.
+    The digest is taken of JSON with named fields (a null field is left out) and times in
+    microseconds, so different rows never share an encoding.
     """
-    groups = (events.select(*identity_columns())
-              .groupBy(*[f"_id_{c}" for c in EVENT_COLUMNS]).agg(F.count(F.lit(1)).alias("k")))
-    return (groups.groupBy(F.col("_id_applicationid").alias("applicationid"),
-                           utc_date(F.col("_id_createdate")).alias("date"))
-            .agg(F.sum("k").alias("rows"), F.sum(F.col("k") - 1).alias("surplus")))
+    identity = [F.unix_micros("createdate").alias("createdate") if c == "createdate"
+                else _map_identity(c).alias(c) if c in ("context", "eventproperties") else F.col(c)
+                for c in EVENT_COLUMNS]
+    day = ["applicationid", "date"]
+    groups = (events.select("applicationid", utc_date(F.col("createdate")).alias("date"),
+                            F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256)).alias("digest"))
+              .groupBy(*day, "digest").agg(F.count(F.lit(1)).alias("k")))
+    return groups.groupBy(*day).agg(F.sum("k").alias("rows"), F.sum(F.col("k") - 1).alias("surplus"))
 
 
 def dedupe_event_log(events: DataFrame) -> DataFrame:

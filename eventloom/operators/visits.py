@@ -42,15 +42,14 @@ def page_visits(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Da
              F.col("_exit.url").alias("exit_url"))
 
 
-def chunked(df: DataFrame, keys, order, parts: int | None = None) -> DataFrame:
-    """Range-partition rows by (keys, order) and tag each with its chunk number.
+def chunked(df: DataFrame, time: str) -> DataFrame:
+    """Tag each row with the hour of ``time`` it falls in (rows without a time come first).
 
-    Range bounds are full composite keys, so one very large visit is split by
-    time into consecutive chunks (numbered in order) instead of landing in one task.
+    Grouping by visit and hour spreads one very large visit over many tasks.  The hour
+    depends on the row alone, so every branch of a plan sees the same chunks.
     """
-    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(parts, *keys, *order)
-            .withColumn("_chunk", F.spark_partition_id()))
+    hour = F.floor(F.unix_seconds(time) / 3600)
+    return df.withColumn("_chunk", F.coalesce(hour, F.lit(-(1 << 62))))
 
 
 def page_triples(ve: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def page_triples(ve: DataFrame) -> DataFrame:
     chunk's first row.
     """
     order = ["createdate", "url"]
-    c = chunked(ve, VISIT_KEYS, order)
+    c = chunked(ve, "createdate")
     in_chunk = Window.partitionBy(*VISIT_KEYS, "_chunk").orderBy(*order)
     pos = (c.withColumn("_i", F.row_number().over(in_chunk))
            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*VISIT_KEYS, "_chunk"))))

@@ -28,6 +28,7 @@ from eventloom.schemas import (
     Vocabulary,
 )
 from eventloom.sources import overwrite_table, read_report, upsert_report, write_partitioned
+from eventloom.sources.sinks import materialize, replace_groups
 from eventloom.session import path_exists
 
 FORM_SCOPE = ["analyticskey", "formid"]
@@ -59,21 +60,29 @@ def _scoped_form_events(events: DataFrame, start, end, vocab) -> DataFrame:
     return fe.join(touched_forms(events, start, end, vocab), FORM_SCOPE, "left_semi")
 
 
-def recompute_form_daily(events: DataFrame, today, start=None, end=None,
-                         vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """form_daily over all history for the forms with events in [start, end].
+def form_reports(activity: DataFrame, sessions: DataFrame, blurs: DataFrame,
+                 as_of) -> tuple[DataFrame, DataFrame]:
+    """(form_daily, field_daily) of all time from the three aggregates they share."""
+    conversions = (activity.groupBy(*forms.FORM_KEYS).agg(F.sum("converted").alias("converted"))
+                   .where(F.col("converted") > 0))
+    return (forms.form_daily_from_parts(activity, sessions, None, as_of),
+            fields.field_daily_from_parts(fields.interactions_from_blurs(blurs), conversions))
 
-    Every event counts as new (no cutoff).  Each metric of a (tenant, form)
-    depends only on that form's events, so recomputing the touched forms from
-    their whole history is exact.
-    """
-    return forms.form_daily(_scoped_form_events(events, start, end, vocab), None, today,
-                            scope="tenant", vocab=vocab)
 
+def stored_base(spark: SparkSession, target_root: str, name: str,
+                initial: DataFrame | None = None) -> DataFrame:
+    """The rows a table held before its first refresh, kept apart from refreshed rows.
 
-def recompute_field_daily(events: DataFrame, start=None, end=None,
-                          vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    return fields.field_daily(_scoped_form_events(events, start, end, vocab), None, vocab)
+    Without this copy a later refresh could not tell a row that was stored at the start,
+    which stays, from one that an earlier refresh computed and new events took back.
+    """
+    path = table_path(target_root, f"_base/{name}")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        target = table_path(target_root, name)
+        rows = (initial if initial is not None and not path_exists(spark, target)
+                else read_report(spark, target, name))
+        seed_table(rows, path, name)
+    return read_report(spark, path, name)
 
 
 def _as_of_path(target_root: str) -> str:
@@ -89,6 +98,11 @@ def last_as_of(spark: SparkSession, target_root: str) -> str | None:
     return None if row is None else row["as_of"]
 
 
+def record_as_of(spark: SparkSession, target_root: str, as_of) -> None:
+    spark.createDataFrame([(str(as_of),)], "as_of string").write.mode("overwrite").json(
+        _as_of_path(target_root))
+
+
 def newest_event_day(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY):
     """UTC day of the newest form event, the default drop-off day."""
     return ev.form_events(events, vocab).agg(F.max("date")).first()[0]
@@ -97,7 +111,11 @@ def newest_event_day(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY):
 def refresh_forms(events: DataFrame, target_root: str, today, start=None, end=None,
                   vocab: Vocabulary = DEFAULT_VOCABULARY,
                   initial: dict[str, DataFrame] | None = None) -> None:
-    """Upsert recomputed form_daily and field_daily rows onto the tables under ``target_root``.
+    """Replace the rows of recomputed forms in form_daily and field_daily under ``target_root``.
+
+    Repeated refreshes of a growing log equal one refresh at its end: rows that an earlier
+    refresh computed go when newer events take them back, such as the drop-off of a user
+    who returned.  Rows stored before the first refresh stay where the log has no such key.
 
     With ``start`` or ``end`` only the forms with events in that range are
     recomputed.  Drop-offs measure absence up to ``today``, so when ``today``
@@ -108,17 +126,18 @@ def refresh_forms(events: DataFrame, target_root: str, today, start=None, end=No
     if (start is not None or end is not None) and last_as_of(spark, target_root) != str(today):
         start = end = None
     initial = initial or {}
-    fe = _shared(_scoped_form_events(events, start, end, vocab))
-    try:
-        upsert_report(forms.form_daily(fe, None, today, scope="tenant", vocab=vocab),
-                      table_path(target_root, "form_daily"), FORM_DAILY, initial.get("form_daily"))
-        upsert_report(fields.field_daily(fe, None, vocab),
-                      table_path(target_root, "field_daily"), FIELD_DAILY,
-                      initial.get("field_daily"))
-    finally:
-        fe.unpersist()
-    spark.createDataFrame([(str(today),)], "as_of string").write.mode("overwrite").json(
-        _as_of_path(target_root))
+    fe = _scoped_form_events(events, start, end, vocab)
+    activity = materialize(forms.daily_activity(fe, None, vocab))
+    form_rows, field_rows = form_reports(
+        activity, materialize(forms.session_partials(fe, None, vocab)),
+        materialize(fields.blur_partials(fe, None, vocab)), today)
+    groups = activity.select(*FORM_SCOPE).distinct()
+    for rows, report, name in ((form_rows, FORM_DAILY, "form_daily"),
+                               (field_rows, FIELD_DAILY, "field_daily")):
+        base = stored_base(spark, target_root, name, initial.get(name))
+        replace_groups(rows, table_path(target_root, name), report, FORM_SCOPE, groups, base,
+                       initial=base)
+    record_as_of(spark, target_root, today)
 
 
 def refresh_workflow(events: DataFrame, target_root: str, start=None, end=None,
@@ -216,3 +235,6 @@ def sweep_retention(spark: SparkSession, target_root: str, as_of, days: int = 90
             continue
         kept = apply_retention(read_report(spark, target, report), as_of, days)
         overwrite_table(kept, target, report)
+        base = table_path(target_root, f"_base/{name}")
+        if path_exists(spark, base):
+            overwrite_table(apply_retention(read_report(spark, base, report), as_of, days), base, report)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eventloom.operators import events as ev
 from eventloom.operators import fields, forms, paths, workflow
+from eventloom.plans.refresh import form_reports, last_as_of, record_as_of
 from eventloom.schemas import (
     DEFAULT_VOCABULARY,
     DEFINITIONS,
@@ -48,9 +49,13 @@ def _scoped(store: PartialStore, spark: SparkSession, groups: DataFrame, keys) -
 
 
 class FormsBatch:
-    """Batch handler for the form and field reports."""
+    """Batch handler for the form and field reports.
 
-    def __init__(self, target_root: str, as_of, base: dict[str, str] | None = None,
+    Drop-offs are measured on ``as_of``, or on the day of the newest event read so far when
+    it is None.  When that day moves, the batch recomputes every form, not only its own.
+    """
+
+    def __init__(self, target_root: str, as_of=None, base: dict[str, str] | None = None,
                  vocab: Vocabulary = DEFAULT_VOCABULARY):
         self.root, self.as_of, self.base, self.vocab = target_root, as_of, base or {}, vocab
         state = _table(target_root, "_state")
@@ -71,20 +76,21 @@ class FormsBatch:
             self.activity.put(forms.daily_activity(fe, None, self.vocab), batch_id)
             self.sessions.put(forms.session_partials(fe, None, self.vocab), batch_id)
             self.blurs.put(fields.blur_partials(fe, None, self.vocab), batch_id)
-            self._update(spark, touched)
+            as_of = self.as_of or self.activity.read(spark).agg(F.max("date")).first()[0]
+            moved = last_as_of(spark, self.root) != str(as_of)
+            if as_of is not None:
+                self._update(spark, self.activity.read(spark).select(*FORM_SCOPE).distinct()
+                             if moved else touched, as_of)
+                record_as_of(spark, self.root, as_of)
         finally:
             touched.unpersist()
             fe.unpersist()
 
-    def _update(self, spark: SparkSession, touched: DataFrame) -> None:
+    def _update(self, spark: SparkSession, touched: DataFrame, as_of) -> None:
         activity = forms.combine_activity(_scoped(self.activity, spark, touched, FORM_SCOPE))
         sessions = forms.combine_sessions(_scoped(self.sessions, spark, touched, FORM_SCOPE))
         blurs = fields.combine_blurs(_scoped(self.blurs, spark, touched, FORM_SCOPE))
-        form_rows = forms.form_daily_from_parts(activity, sessions, None, self.as_of)
-        conversions = (activity.groupBy(*forms.FORM_KEYS).agg(F.sum("converted").alias("converted"))
-                       .where(F.col("converted") > 0))
-        field_rows = fields.field_daily_from_parts(fields.interactions_from_blurs(blurs),
-                                                   conversions)
+        form_rows, field_rows = form_reports(activity, sessions, blurs, as_of)
         base_form = self._base(spark, "form_daily", FORM_DAILY)
         base_field = self._base(spark, "field_daily", FIELD_DAILY)
         replace_groups(form_rows, _table(self.root, "form_daily"), FORM_DAILY, FORM_SCOPE, touched,
@@ -102,7 +108,9 @@ class WorkflowBatch:
         state = _table(target_root, "_state")
         self.process = PartialStore(state, "process", workflow.combine_process)
         self.tasks = PartialStore(state, "tasks", workflow.combine_tasks)
-        self.definitions = _table(state, "definitions")
+        self.changes = PartialStore(
+            state, "definition_changes",
+            lambda parts: workflow.latest_per_key(parts, vocab, keep=("change", "source_rank")))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -123,7 +131,8 @@ class WorkflowBatch:
                 null_safe_semi(self.tasks.read(spark), t_keys, workflow.TASK_KEYS)))
             upsert_report(task, _table(self.root, "task_daily"), TASK_DAILY,
                           self._base(spark, "task_daily", TASK_DAILY))
-            self._fold_definitions(spark, changes)
+            self.changes.put(changes, batch_id)
+            self._write_definitions(spark)
         finally:
             for df in (changes, t_keys, p_keys, we):
                 df.unpersist()
@@ -133,23 +142,18 @@ class WorkflowBatch:
             return None
         return read_report(spark, self.base[name], report)
 
-    def _fold_definitions(self, spark: SparkSession, changes: DataFrame) -> None:
-        """Latest-wins is associative when the change type and source are kept in the state,
-        so folding batch by batch equals one fold over all changes."""
-        from eventloom.session import path_exists
-
-        if path_exists(spark, self.definitions):
-            state = spark.read.parquet(self.definitions)
-        else:
-            prior = (read_report(spark, self.base["definitions"], DEFINITIONS)
-                     if "definitions" in self.base
-                     else spark.createDataFrame([], DEFINITIONS.schema))
-            state = workflow.stored_candidates(prior)
-        new_state = materialize(workflow.latest_per_key(
-            state.unionByName(changes), self.vocab, keep=("change", "source_rank")))
-        new_state.write.mode("overwrite").parquet(self.definitions)
-        report = spark.read.parquet(self.definitions).select(*DEFINITIONS.columns)
-        materialize(report).write.mode("overwrite").parquet(_table(self.root, "definitions"))
+    def _write_definitions(self, spark: SparkSession) -> None:
+        """The latest of all changes read so far and the rows stored at the start.
+
+        The changes are kept per batch, so a run ended during a write loses none of them:
+        the batch is replayed and the table written again from the same changes.
+        """
+        known = self.changes.read(spark)
+        prior = self._base(spark, "definitions", DEFINITIONS)
+        if prior is not None:
+            known = known.unionByName(workflow.stored_candidates(prior))
+        materialize(workflow.latest_per_key(known, self.vocab)).write.mode("overwrite").parquet(
+            _table(self.root, "definitions"))
 
 
 def _sum_edges(parts: DataFrame) -> DataFrame:
@@ -198,10 +202,9 @@ def stream_reports(spark: SparkSession, source: str, target_root: str, domain: s
                    vocab: Vocabulary = DEFAULT_VOCABULARY):
     """Keep the tables of one domain ('forms', 'workflow', 'paths') under ``target_root``
     current while the log at ``source`` grows.  ``base`` maps report names to the stored
-    tables the reports started from; their rows survive where the log has no key."""
+    tables the reports started from; their rows survive where the log has no key.
+    ``as_of`` fixes the day drop-offs are measured on; by default it follows the newest event."""
     if domain == "forms":
-        if as_of is None:
-            raise ValueError("forms stream needs as_of, the day drop-offs are measured on")
         handler = FormsBatch(target_root, as_of, base, vocab)
     elif domain == "workflow":
         handler = WorkflowBatch(target_root, base, vocab)

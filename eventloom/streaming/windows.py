@@ -26,11 +26,17 @@ def tenant_event_counts(events: DataFrame, width: str = "5 minutes") -> DataFram
 
 def form_view_windows(events: DataFrame, width: str = "1 hour", slide: str = "5 minutes",
                       vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """FORM_VIEW counts per (tenant, form, window start) for sliding windows."""
+    """FORM_VIEW counts per (tenant, form, window start) for sliding windows.
+
+    Views are counted per ``slide`` first, so only those counts are copied into each window
+    they belong to.  ``width`` is a multiple of ``slide``.
+    """
     fe = ev.form_events(events, vocab).where(F.col("eventid") == vocab.form_view)
-    return (fe.groupBy("analyticskey", "formid",
-                       F.window("createdate", width, slide).start.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("views")))
+    slots = (fe.groupBy("analyticskey", "formid", F.window("createdate", slide).start.alias("slot"))
+             .agg(F.count(F.lit(1)).alias("views")))
+    return (slots.groupBy("analyticskey", "formid",
+                          F.window("slot", width, slide).start.alias("window_start"))
+            .agg(F.sum("views").alias("views")))
 
 
 def merge_intervals(intervals: DataFrame, keys, gap: Column) -> DataFrame:
@@ -76,7 +82,7 @@ def session_windows(intervals: DataFrame, gap_minutes: int = 30) -> DataFrame:
     from eventloom.operators.visits import chunked
 
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    local = merge_intervals(chunked(intervals, VISIT_KEYS, ["start"]), VISIT_KEYS + ["_chunk"], gap)
+    local = merge_intervals(chunked(intervals, "start"), VISIT_KEYS + ["_chunk"], gap)
     return merge_intervals(local.drop("_chunk"), VISIT_KEYS, gap)
 
 

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventloom.plans import catalog
-from eventloom.plans.refresh import seed_table, table_path
+from eventloom.plans.refresh import refresh_reports, seed_table, table_path
 from eventloom.streaming import windows
-from eventloom.streaming.reports import FormsBatch, stream_reports
+from eventloom.streaming.reports import FormsBatch, WorkflowBatch, stream_reports
 from eventloom.sources import read_events
 
 from tests.compare import assert_same_rows, spark_rows
+from tests.events import event, log
 
 PARTS = 4
 
@@ -143,3 +144,62 @@ def test_partial_store_compaction_keeps_totals(spark):
     got = {r.k: r.n for r in merge(store.read(spark)).collect()}
     assert got == {"a": 8, "b": sum(range(8))}
     assert store._generations(spark) == [2, 5]
+
+
+def _days_of_forms(spark):
+    """Made-up form events of three days: user 1 leaves and returns to submit, user 2 stays away."""
+    def one(day, eid, user, form):
+        return event(f"2024-03-{day} 10:00:00", "forms", "A", eid,
+                     {"formId": form, "userId": user, "formTransaction": user}, {"sessionId": user}, user)
+    return [log(spark, rows) for rows in (
+        [one("01", "FORM_VIEW", "1", "7"), one("01", "FORM_VIEW", "2", "8")],
+        [one("02", "FORM_VIEW", "3", "9")],
+        [one("05", "FORM_SUBMIT", "1", "7")])]
+
+
+def _form_rows(spark, root):
+    return sorted(map(tuple, catalog._read_back(spark, root, "form_daily").collect()), key=str)
+
+
+def test_daily_refreshes_and_streams_equal_one_refresh(spark):
+    days = _days_of_forms(spark)
+    stored = spark.createDataFrame(  # one made-up stored row that the log does not have
+        [("A", 7, "2024-02-01", 4, 5, 3, 2, 60, 1)],
+        "analyticskey string, formid bigint, date string, views bigint, sessions bigint, "
+        "started bigint, converted bigint, convertedtotaltime bigint, dropoffs bigint"
+    ).selectExpr("* except (date)", "cast(date as date) as date")
+    roots = [tempfile.mkdtemp(prefix="eventloom-") for _ in range(3)]
+    seeded = os.path.join(tempfile.mkdtemp(prefix="eventloom-"), "form_daily")
+    for path in [table_path(r, "form_daily") for r in roots] + [seeded]:
+        seed_table(stored, path, "form_daily")
+    once, daily, streamed = roots
+    whole = days[0].unionByName(days[1]).unionByName(days[2])
+    refresh_reports(whole, once, "forms")
+    seen = days[0].limit(0)
+    for number, day in enumerate(days):
+        seen = seen.unionByName(day)
+        refresh_reports(seen, daily, "forms")
+        FormsBatch(streamed, base={"form_daily": seeded})(day, number)
+    want = _form_rows(spark, once)
+    assert len(want) > 1 and any(r[2].month == 2 for r in want)
+    assert _form_rows(spark, daily) == want
+    assert _form_rows(spark, streamed) == want
+
+
+def test_definitions_survive_an_interrupted_batch(spark, monkeypatch):
+    def change(processid, at):  # made-up definition events
+        return log(spark, [event(f"2024-03-0{at} 10:00:00", "workflow", "A", "DEFINITION_CREATE",
+                                 {"definitionId": processid, "title": "Leave", "active": "true",
+                                  "date": f"2024-03-0{at}T10:00:00"}, {}, "1")])
+
+    root = tempfile.mkdtemp(prefix="eventloom-")
+    WorkflowBatch(root)(change("1", 1), 0)
+    with monkeypatch.context() as broken:
+        def stop(*args):
+            raise RuntimeError("stopped during the write")
+        broken.setattr(WorkflowBatch, "_write_definitions", stop)
+        with pytest.raises(RuntimeError):
+            WorkflowBatch(root)(change("2", 2), 1)
+    WorkflowBatch(root)(change("2", 2), 1)
+    WorkflowBatch(root)(change("3", 3), 2)
+    assert {r.processid for r in catalog._read_back(spark, root, "definitions").collect()} == {1, 2, 3}
