@@ -59,11 +59,10 @@ def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = 50_000) ->
 
 
 def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   vocabulary_size: int = 50_000, min_count: int = 2) -> DataFrame:
+                   vocabulary_size: int = 50_000) -> DataFrame:
     """(``doc_id``, ``n_words``, ``log_score``, ``per_word``): natural logs, higher is likelier.
 
-    Counts cover all of ``docs``.  Pairs of known words seen at least ``min_count`` times
-    enter the count table.  Null and empty texts have 0 words, a sum of 0 and a null mean.
+    Counts cover all of ``docs``.  All pairs of known words enter the count table.  Null and empty texts have 0 words, a sum of 0 and a null mean.
     Rows that repeat an id are scored together.
     """
     known = docs.sparkSession.sparkContext.broadcast(learn_vocabulary(docs, text, vocabulary_size))
@@ -108,7 +107,7 @@ def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     table = staged(texts.select("text").mapInPandas(count, "pair bigint, n bigint")
-                   .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+                   .groupBy("pair").agg(F.sum("n").alias("n"))
                    .mapInPandas(gain, "pair bigint, gain double"))
     kind = docs.schema[doc_id].dataType.simpleString()
     each = texts.mapInPandas(

@@ -162,7 +162,7 @@ def test_backoff_scores_match_a_plain_count(spark, word_texts):
     total = sum(one.values())
     got = {r.doc_id: r for r in lm_scores.backoff_scores(documents(spark, texts)).collect()}
     for i, words in enumerate(split):
-        want = sum(math.log(two[a, b] / one[a] if a and two[a, b] > 1 else 0.4 * one[b] / total)
+        want = sum(math.log(two[a, b] / one[a] if a else 0.4 * one[b] / total)
                    for a, b in zip([None, *words], words))
         assert got[i].n_words == len(words) and got[i].log_score == pytest.approx(want)
         assert (got[i].per_word is None) == (not words)
