@@ -1,10 +1,9 @@
 """Stupid-backoff language-model scores from corpus-wide n-gram counts.
 
-A word pair that the count table holds scores c(previous, word) / c(previous); any other
-word scores 0.4 * c(word) / N.  Every document first gets the sum of the second kind for
-all its words.  What a pair gains over that is a property of the pair alone, so the count
-table stores it, and one join of the documents' pairs with that table, partitioned by
-pair, corrects the sums.
+The first word of a document scores 0.4 * c(word) / N, every other word
+c(previous, word) / c(previous): its pair has a count, since the scored documents are the
+counted ones.  A document's sum of logs is therefore a weighted sum over the logs of its
+n-grams' counts, which takes one join with the count table, partitioned by n-gram.
 """
 
 from __future__ import annotations
@@ -17,103 +16,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.staging import staged
-from eventloom.llm.text import word_hashes, words
+from eventloom.llm.text import ngram_hashes, word_hashes, words
 
 BACKOFF = 0.4
 
+#: Stands for the number of all words in the count table.
+_ALL_WORDS = 0
 
-class Vocabulary:
-    """Numbers and counts of the known words; every other word shares number 0."""
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, rest: int, rest_words: int):
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        # An unknown word counts as often as the unknown words do on average.
-        self.counts = np.concatenate([[max(rest, 1) / max(rest_words, 1)], counts[order]])
-        self.total = float(counts.sum() + rest)
+def _grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a text's words (odd numbers) and of its word pairs (even numbers)."""
+    hashes = word_hashes(words(text))
+    return ((hashes | np.uint64(1)).view(np.int64),
+            (ngram_hashes(hashes, 2) & ~np.uint64(1)).view(np.int64))
 
-    def numbers(self, text: str | None) -> np.ndarray:
-        hashes = word_hashes(words(text))
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at + 1, 0)
 
+def _weights(single: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of a text, and how often the log of each one's count enters its score."""
+    grams, at = np.unique(np.concatenate([pairs, single[:-1], single[:1]]), return_inverse=True)
+    signs = np.repeat([1, -1, 1], [len(pairs), len(single[:-1]), len(single[:1])])
+    weights = np.bincount(at, signs, len(grams)).astype(np.int64)
+    return grams[weights != 0], weights[weights != 0]
 
-def learn_vocabulary(docs: DataFrame, text: str = "text", size: int = 50_000) -> Vocabulary:
-    """Counts of all words of the corpus, with the ``size`` most frequent ones kept apart."""
+
+def gram_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(``gram``, ``n``) for every word and word pair that ``docs`` hold more than once.
+
+    An n-gram of ``docs`` without a row was seen once.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            each = [word_hashes(words(t)) for t in batch["text"]]
-            values, counts = np.unique(np.concatenate([*each, np.empty(0, np.uint64)]),
-                                       return_counts=True)
-            yield pd.DataFrame({"word": values.view(np.int64), "n": counts})
+            for some in range(0, len(batch), 4000):
+                found = [_grams(t) for t in batch["text"].iloc[some:some + 4000]]
+                grams, n = np.unique(np.concatenate([g for both in found for g in both]),
+                                     return_counts=True)
+                yield pd.DataFrame({"gram": grams, "n": n})
+                yield pd.DataFrame({"gram": [_ALL_WORDS], "n": [sum(len(s) for s, _ in found)]})
 
-    table = staged(docs.select(F.col(text).alias("text")).mapInPandas(count, "word bigint, n bigint")
-                   .groupBy("word").agg(F.sum("n").alias("n")))
-    top = table.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    total, different = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    return Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64),
-                      int(total - top["n"].sum()), different - len(top))
+    return (docs.select(F.col(text).alias("text")).mapInPandas(count, "gram bigint, n bigint")
+            .groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1"))
 
 
-def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   vocabulary_size: int = 50_000) -> DataFrame:
+def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(``doc_id``, ``n_words``, ``log_score``, ``per_word``): natural logs, higher is likelier.
 
-    Counts cover all of ``docs``.  All pairs of known words enter the count table.  Null and empty texts have 0 words, a sum of 0 and a null mean.
-    Rows that repeat an id are scored together.
+    Counts cover all words and word pairs of ``docs``.  Null and empty texts have 0 words,
+    a sum of 0 and a null mean.  Rows that repeat an id are scored together.
     """
-    known = docs.sparkSession.sparkContext.broadcast(learn_vocabulary(docs, text, vocabulary_size))
-    width = vocabulary_size + 1
-
-    def pairs_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        both = (numbers[:-1] > 0) & (numbers[1:] > 0)
-        return np.unique(numbers[:-1][both] * width + numbers[1:][both], return_counts=True)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [pairs_of(known.value.numbers(t)) for t in batch["text"]]
-            pairs, at = np.unique(np.concatenate([np.empty(0, np.int64), *[f[0] for f in found]]),
-                                  return_inverse=True)
-            n = np.bincount(at, np.concatenate([np.empty(0), *[f[1] for f in found]]), len(pairs))
-            yield pd.DataFrame({"pair": pairs, "n": n.astype(np.int64)})
-
-    def gain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, total = known.value.counts, known.value.total
-        for batch in batches:
-            pair = batch["pair"].to_numpy()
-            yield pd.DataFrame({"pair": pair, "gain": np.log(batch["n"]) - np.log(
-                BACKOFF * counts[pair // width] * counts[pair % width] / total)})
+    counts = staged(gram_counts(docs, text))
+    total = counts.where(F.col("gram") == _ALL_WORDS).agg(F.sum("n")).first()[0] or 1
+    first = float(np.log(BACKOFF / total))
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        logs = np.log(BACKOFF * known.value.counts / known.value.total)
         for batch in batches:
             for some in range(0, len(batch), 1000):
                 part = batch.iloc[some:some + 1000]
-                numbers = [known.value.numbers(t) for t in part["text"]]
-                found = [pairs_of(n) for n in numbers]
+                found = [_grams(t) for t in part["text"]]
                 ids = part["doc_id"].to_numpy()
-                # Each document's own sum travels under a pair number that no table holds.
-                own = -1 - np.arange(some, some + len(part))
-                yield pd.DataFrame({"doc_id": ids, "pair": own, "times": 0,
-                                    "base": [logs[n].sum() for n in numbers],
-                                    "words": [len(n) for n in numbers]})
-                yield pd.DataFrame({"doc_id": np.repeat(ids, [len(f[0]) for f in found]),
-                                    "pair": np.concatenate([f[0] for f in found]),
-                                    "times": np.concatenate([f[1] for f in found]),
-                                    "base": 0.0, "words": 0})
-
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    table = staged(texts.select("text").mapInPandas(count, "pair bigint, n bigint")
-                   .groupBy("pair").agg(F.sum("n").alias("n"))
-                   .mapInPandas(gain, "pair bigint, gain double"))
+                # A row without weight carries each document's length; its key only spreads it.
+                yield pd.DataFrame({"doc_id": ids, "gram": -1 - np.arange(some, some + len(part)),
+                                    "weight": 0, "words": [len(s) for s, _ in found]})
+                each = [_weights(*both) for both in found]
+                yield pd.DataFrame({"doc_id": np.repeat(ids, [len(g) for g, _ in each]),
+                                    "gram": np.concatenate([g for g, _ in each]),
+                                    "weight": np.concatenate([w for _, w in each]), "words": 0})
+
     kind = docs.schema[doc_id].dataType.simpleString()
-    each = texts.mapInPandas(
-        explode, f"doc_id {kind}, pair bigint, times bigint, base double, words bigint")
-    return (each.join(table, "pair", "left").groupBy("doc_id")
+    each = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+            .mapInPandas(explode, f"doc_id {kind}, gram bigint, weight bigint, words bigint"))
+    log_count = F.coalesce(F.log("n"), F.lit(0.0))
+    return (each.join(counts, "gram", "left").groupBy("doc_id")
             .agg(F.sum("words").alias("n_words"),
-                 F.sum(F.col("base") + F.coalesce(F.col("times") * F.col("gain"), F.lit(0.0)))
+                 (F.sum(F.col("weight") * log_count) + F.count_if(F.col("words") > 0) * F.lit(first))
                  .alias("log_score"))
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))

@@ -156,6 +156,7 @@ def test_license_phrases_and_notices(spark):
 
 def test_backoff_scores_match_a_plain_count(spark, word_texts):
     texts = [t for t in word_texts if t is None or len(t) < 10_000]
+    texts += [" ".join(f"v{i}" for i in range(60_000)), "v59999 v59998 v59999 v3"]
     split = [(t or "").encode().lower().split() for t in texts]
     one = collections.Counter(itertools.chain(*split))
     two = collections.Counter(p for w in split for p in itertools.pairwise(w))
