@@ -1,11 +1,12 @@
 """License statements in texts, by an exact set-similarity join against notice templates.
 
-A text block (a sentence or line) matches a template when it holds at least
-``containment`` of the template's distinct words.  Words are ordered by how many blocks of
-the corpus hold them, rarest first.  A match must share one of the template's few rarest
-words (prefix filter), must have enough words at all (length filter), and the place of the
-first shared word bounds how many can still follow (positional filter).  Only what passes
-is compared in full.  Everything runs as built-in column functions.
+A text block matches a template when it holds at least ``containment`` of the template's
+distinct words.  Blocks are sentences and lines, alone and together with as many following
+words as the template has, since notices are wrapped and hold full stops.  Words are
+ordered by how many texts of the corpus hold them, rarest first.  A text with a match must
+share one of the template's few rarest words (prefix filter) and enough of its words
+altogether; only the blocks of such texts are compared.  Everything runs as built-in
+column functions.
 """
 
 from __future__ import annotations
@@ -79,12 +80,21 @@ def phrase_places(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("base_labels", F.array_sort("places.label")).drop("spaced", "places"))
 
 
-def text_blocks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per sentence or line: ``doc_id``, its number ``block`` and distinct ``words``."""
-    blocks = F.posexplode(F.split(F.col(text), r"\n|(?<=[.!?])\s"))
-    return (docs.select(F.col(doc_id).alias("doc_id"), blocks.alias("block", "line"))
-            .select("doc_id", "block", F.array_distinct(F.split(F.trim(_spaced(F.col("line"))), " "))
-                    .alias("words")))
+def text_blocks(docs: DataFrame, text: str, reach: str) -> DataFrame:
+    """``docs`` once per sentence or line of the text, alone and with what follows it.
+
+    Adds the number ``block``, ``wide`` (whether the next ``reach`` words are included, so
+    that a notice is seen whole wherever lines and sentences break it) and ``words``.
+    """
+    lines = F.filter(F.transform(F.split(F.col(text), r"\n|(?<=[.!?])\s"), lambda x: F.trim(_spaced(x))),
+                     lambda x: x != "")
+    rows = docs.withColumn("lines", lines).select("*", F.posexplode("lines").alias("block", "line"))
+    # Every line has a word at least, so the next ``reach`` lines hold as many words.
+    after = F.slice(F.split(F.array_join(F.slice("lines", F.col("block") + 2, F.col(reach)), " "), " "),
+                    F.lit(1), F.col(reach))
+    alone = F.split("line", " ")
+    return rows.select("*", F.posexplode(F.array(alone, F.concat(alone, after))).alias("wide", "words")
+                       ).drop("lines", "line")
 
 
 def license_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -92,36 +102,42 @@ def license_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     containment: float = 0.9) -> DataFrame:
     """(``doc_id``, ``label``, ``score``) for each block that meets a template's threshold.
 
-    A block that meets several gets the label of the one it shares most words with.
+    A block that meets several gets all their labels, except where the words shared with
+    one template are part of those shared with another: CC BY-NC is not also CC BY.
     """
     spark = docs.sparkSession
-    bags = [(label, set(re.findall(r"[a-z0-9]+", notice.lower()))) for label, notice in templates]
-    vocabulary = sorted(set().union(*(words for _, words in bags)))
-    blocks = text_blocks(docs, doc_id, text)
-    spread = {r["word"]: r["n"] for r in
-              blocks.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary))
+    notices = [(label, re.findall(r"[a-z0-9]+", notice.lower())) for label, notice in templates]
+    vocabulary = sorted(set().union(*(words for _, words in notices)))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.array_intersect(
+        F.split(_spaced(F.col(text)), " "), F.array(*map(F.lit, vocabulary))).alias("held"))
+    spread = {r["word"]: r["n"] for r in texts.select(F.explode("held").alias("word"))
               .groupBy("word").agg(F.count("*").alias("n")).collect()}
     rows = []
-    for label, words in bags:
-        ordered = sorted(words, key=lambda w: (spread.get(w, 0), w))
+    for label, words in notices:
+        ordered = sorted(set(words), key=lambda w: (spread.get(w, 0), w))
         needed = -int(-containment * len(ordered) // 1)
         prefix = ordered[:len(ordered) - needed + 1]
-        rows += [(word, place, prefix, ordered, needed, label) for place, word in enumerate(prefix)]
-    index = spark.createDataFrame(rows, "word string, place int, prefix array<string>, "
-                                        "template array<string>, needed int, label string")
-    rare = sorted({r[0] for r in rows})
-    common = F.size(F.array_intersect("words", "template"))
-    return (blocks.withColumn("word", F.explode("words")).where(F.col("word").isin(rare))
-            .join(F.broadcast(index), "word")
-            .where(F.size("words") >= F.col("needed"))
-            .where(F.size("template") - F.col("place") >= F.col("needed"))
-            # Later shared words of the prefix would only find the same match again.
-            .where(F.array_intersect("prefix", "words")[0] == F.col("word"))
-            .where(common >= F.col("needed"))
-            .groupBy("doc_id", "block")
-            .agg(F.max(F.struct(common.alias("shared"), (common / F.size("template")).alias("score"),
-                                "label")).alias("best"))
-            .select("doc_id", "best.label", "best.score"))
+        # A notice may have as many words put in as it may lack.
+        reach = int(len(words) / containment)
+        rows += [(word, prefix, ordered, needed, reach, label) for word in prefix]
+    index = spark.createDataFrame(rows, "word string, prefix array<string>, template array<string>, "
+                                        "needed int, reach int, label string")
+    rare = F.array(*map(F.lit, sorted({r[0] for r in rows})))
+    likely = (texts.withColumn("word", F.explode(F.array_intersect("held", rare)))
+              .join(F.broadcast(index), "word")
+              # Later shared words of the prefix would only find the same match again.
+              .where(F.array_intersect("prefix", "held")[0] == F.col("word"))
+              .where(F.size(F.array_intersect("held", "template")) >= F.col("needed")))
+    found = (text_blocks(likely, "text", "reach")
+             .withColumn("shared", F.array_intersect("template", "words"))
+             .where(F.size("shared") >= F.col("needed"))
+             .groupBy("doc_id", F.xxhash64("text").alias("copy"), "block", "wide")
+             .agg(F.collect_set(F.struct("label", "shared", (F.size("shared") / F.size("template"))
+                                         .alias("score"))).alias("all")))
+    whole = F.filter("all", lambda x: ~F.exists("all", lambda y: (
+        F.size(y["shared"]) > F.size(x["shared"])) & (F.size(F.array_except(x["shared"], y["shared"])) == 0)))
+    return (found.select("doc_id", F.explode(whole).alias("match"))
+            .select("doc_id", "match.label", "match.score"))
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -154,6 +155,24 @@ def test_license_phrases_and_notices(spark):
     assert [r[1:] for r in got[4:6]] == [(0, 0, None, None, [], [], 0.0)] * 2 and got[6][6] == []
 
 
+def test_license_notices_are_found_however_they_are_broken(spark):
+    # Made-up surroundings; the notices are the templates themselves.
+    texts, want = [], []
+    for label, notice in licenses.TEMPLATES:
+        wrapped = "\n * ".join(textwrap.wrap(f"Some file of ours. {notice}. More text follows here.", 78))
+        narrow = "\n".join(textwrap.wrap(notice, 20))
+        texts += [notice, wrapped, narrow]
+        want += [label] * 3
+    texts += ["Licensed under CC BY-SA 4.0, the code is released under the BSD terms and the "
+              "Apache License, Version 2.0", "Licensed under CC BY 4.0\nLicensed under CC BY-NC 4.0"]
+    got = collections.defaultdict(set)
+    for r in licenses.license_matches(documents(spark, texts)).collect():
+        got[r.doc_id].add(r.label)
+    assert [got[i] for i in range(len(want))] == [{label} for label in want]
+    assert got[len(want)] == {"cc-by-sa", "apache"}
+    assert got[len(want) + 1] == {"cc-by", "cc-by-nc"}
+
+
 def test_backoff_scores_match_a_plain_count(spark, word_texts):
     texts = [t for t in word_texts if t is None or len(t) < 10_000]
     texts += [" ".join(f"v{i}" for i in range(60_000)), "v59999 v59998 v59999 v3"]
