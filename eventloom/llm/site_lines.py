@@ -15,12 +15,12 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text",
-                      max_share: float = 0.05, min_pages: int = 10) -> DataFrame:
+                      max_share: float = 0.05, min_pages: int = 3) -> DataFrame:
     """Per site, the keys of lines found on more than ``max_share`` of its distinct pages.
 
     Identical texts of a site count as one page, so copies of a page do not turn its
-    lines into boilerplate.  A line must also stand on ``min_pages`` pages, which
-    leaves sites with few pages alone.  Blank lines are never boilerplate.  A site
+    lines into boilerplate.  A line must also stand on ``min_pages`` pages, since on a
+    small site one or two pages already exceed the share.  Blank lines are never boilerplate.  A site
     has at most (mean lines per page) / ``max_share`` such lines, so the key list of
     a site stays short however many pages it has.
     """
@@ -41,7 +41,7 @@ def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text"
 
 
 def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text",
-                           max_share: float = 0.05, min_pages: int = 10) -> DataFrame:
+                           max_share: float = 0.05, min_pages: int = 3) -> DataFrame:
     """``pages`` with boilerplate lines cut from the text; all rows and columns stay.
 
     Adds ``n_lines_dropped``.  Pages with a null site form a site of their own; a null

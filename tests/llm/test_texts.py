@@ -125,6 +125,15 @@ def test_site_lines_drop_only_boilerplate(spark):
     assert [rows[i].text for i in (40, 41, 42)] == [None, "", ""]
 
 
+def test_site_lines_of_small_sites_go_by_share(spark):
+    texts = [f"menu\nstory {i}" for i in range(9)]
+    texts += [f"{'offer' if i < 3 else 'note' if i < 5 else i}\ntale {i}" for i in range(20)]
+    pages = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") < 9, "a").otherwise("b"))
+    got = [r.text for r in site_lines.drop_boilerplate_lines(pages).orderBy("doc_id").collect()]
+    assert got[:9] == [f"story {i}" for i in range(9)]
+    assert got[9:12] == [f"tale {i}" for i in range(3)] and got[12:] == texts[12:]
+
+
 def test_toxicity_folds_letters_and_spares_phrases(spark):
     # Made-up insult "grumbo" and neutral filler.
     rng = random.Random(1)
