@@ -1,4 +1,4 @@
-"""Personal data: exact patterns, and terms that give away whom they stand near.
+"""Personal data: exact patterns, and terms that give away whom they stand with.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern.
 Redacting them alone is not enough when another term (a name, an account handle) always
@@ -74,24 +74,28 @@ def find_patterns(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def _mentions(docs: DataFrame, text: str, reach: int) -> DataFrame:
-    """Words within ``reach`` words of each address or number: entity, term, context."""
+def _mentions(docs: DataFrame, text: str) -> DataFrame:
+    """Distinct texts with an address or number: ``entities``, words near them ``terms``, ``copies``."""
 
-    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = set()
+            rows = []
             for value in batch["text"]:
-                for kind, start, end in find_patterns(value or ""):
-                    before = _WORD.findall(value, max(0, start - 12 * reach), start)[-reach:]
-                    after = _WORD.findall(value, end, end + 12 * reach)[:reach]
-                    terms = [w.lower() for w in before + after]
-                    context = xxh64_intdigest(" ".join(terms)) >> 1
-                    entity = xxh64_intdigest(f"{kind} {value[start:end].lower()}") >> 1
-                    rows.update((entity, term, context) for term in terms)
-            yield pd.DataFrame(list(rows), columns=["entity", "term", "context"])
-
-    return docs.select(F.col(text).alias("text")).mapInPandas(
-        near, "entity bigint, term string, context bigint")
+                spans = find_patterns(value or "")
+                if spans:
+                    entities = {xxh64_intdigest(f"{kind} {value[start:end].lower()}") >> 1
+                                for kind, start, end in spans}
+                    terms = {w.lower() for _, start, end in spans for w in
+                             _WORD.findall(value, max(0, start - 48), start)[-4:]
+                             + _WORD.findall(value, end, end + 48)[:4]}
+                    rows.append((xxh64_intdigest(value.encode("utf-8", "surrogatepass")) >> 1,
+                                 list(entities), list(terms)))
+            yield pd.DataFrame(rows, columns=["copy", "entities", "terms"])
+
+    return (docs.select(F.col(text).alias("text"))
+            .mapInPandas(found, "copy bigint, entities array<bigint>, terms array<string>")
+            .groupBy("copy").agg(F.first("entities").alias("entities"), F.first("terms").alias("terms"),
+                                 F.count("*").alias("copies")))
 
 
 def _words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -101,37 +105,33 @@ def _words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     min_contexts: int = 3, min_disclosure: float = 0.95,
-                     reach: int = 4) -> DataFrame:
+                     min_contexts: int = 3, min_disclosure: float = 0.95) -> DataFrame:
     """Per document and term: the terms in it that reveal a protected entity.
 
-    A pair of entity and term counts when at least ``min_contexts`` different wordings
-    around the entity hold the term, so copies of one passage prove nothing.  Its
-    disclosure is PMI(e; t) / IC(e) = 1 - log P(e | t) / log P(e), with probabilities over
-    all documents.  Returns (``doc_id``, ``term``).
+    A term stands within four words of an entity.  A pair of entity and term
+    counts when at least ``min_contexts`` different texts hold both, so copies of one text
+    prove nothing.  Its disclosure is PMI(e; t) / IC(e) = 1 - log P(e | t) / log P(e), with
+    probabilities over all documents, copies included.  Returns (``doc_id``, ``term``).
     """
-    total = docs.count()
-
-    def disclosure(spread):
-        reveal = F.col("contexts") / F.greatest(spread, "contexts")
-        alone = F.least(F.col("contexts") / F.lit(float(max(total, 2))), F.lit(0.999999))
-        return 1 - F.log(reveal) / F.log(alone)
-
-    near = staged(_mentions(docs, text, reach).distinct().groupBy("entity", "term")
-                  .agg(F.count("context").alias("contexts")))
-    # A word that stands near many entities cannot single one out: no need to count it all over.
-    spread = near.groupBy("term").agg(F.sum("contexts").alias("spread"))
-    pairs = staged(near.where(F.col("contexts") >= min_contexts).join(spread, "term")
-                   .where(disclosure("spread") >= min_disclosure)
-                   .select("entity", "term", "contexts"))
-    if pairs.isEmpty():
-        return docs.sparkSession.createDataFrame(
-            [], f"doc_id {docs.schema[doc_id].dataType.simpleString()}, term string")
-    held = staged(_words(docs, doc_id, text).join(pairs.select("term").distinct(), "term"))
-    spread = held.groupBy("term").agg(F.count("*").alias("docs"))
-    terms = (pairs.join(spread, "term").where(disclosure("docs") >= min_disclosure)
-             .select("term").distinct())
-    return held.join(terms, "term").select("doc_id", "term").distinct()
+    total = float(max(docs.count(), 2))
+    seen = staged(_mentions(docs, text))
+    # An entity in too few texts has no pair with enough of them.
+    entities = (seen.select(F.explode("entities").alias("entity"), "copies").groupBy("entity")
+                .agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"))
+                .where(F.col("texts") >= min_contexts).drop("texts"))
+    pairs = (seen.withColumn("entity", F.explode("entities")).join(entities, "entity")
+             .select("entity", "entity_docs", "copies", F.explode("terms").alias("term"))
+             .groupBy("entity", "entity_docs", "term")
+             .agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+             .where(F.col("texts") >= min_contexts))
+    words = _words(docs, doc_id, text)
+    spread = words.groupBy("term").agg(F.count("*").alias("docs"))
+    reveal = F.col("both") / F.greatest("docs", "both")
+    alone = F.least(F.col("entity_docs") / F.lit(total), F.lit(0.999999))
+    terms = staged(pairs.join(spread, "term")
+                   .where(1 - F.log(reveal) / F.log(alone) >= min_disclosure)
+                   .select("term").distinct())
+    return words.join(terms, "term").select("doc_id", "term").distinct()
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -116,6 +116,16 @@ def test_terms_that_disclose_are_redacted(spark):
     assert clean[8:308] == texts[8:308]
 
 
+def test_terms_disclose_with_copies(spark):
+    # Made up: a name near its address, in three texts that have one copy each.
+    texts = [f"note{c} senior manager zorblax q@example.org" for c in "abc"] * 2
+    texts += ["senior manager department for river stone example"] * 300
+    # A passage that was only copied proves nothing.
+    texts += ["quibble writes to w@example.org"] * 5
+    found = pii.disclosing_terms(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.term) for r in found} == {(i, "zorblax") for i in range(6)}
+
+
 def test_site_lines_drop_only_boilerplate(spark):
     texts = [f"menu\nstory {i}\n\n  end {i}" for i in range(40)] + [None, "", "menu"]
     out = site_lines.drop_boilerplate_lines(
