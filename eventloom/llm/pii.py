@@ -75,7 +75,7 @@ def find_patterns(text: str) -> list[tuple[str, int, int]]:
 
 
 def _mentions(docs: DataFrame, text: str) -> DataFrame:
-    """Distinct texts with an address or number: ``entities``, words near them ``terms``, ``copies``."""
+    """Distinct texts with an address or number: ``entities``, other words ``terms``, ``copies``."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -85,9 +85,12 @@ def _mentions(docs: DataFrame, text: str) -> DataFrame:
                 if spans:
                     entities = {xxh64_intdigest(f"{kind} {value[start:end].lower()}") >> 1
                                 for kind, start, end in spans}
-                    terms = {w.lower() for _, start, end in spans for w in
-                             _WORD.findall(value, max(0, start - 48), start)[-4:]
-                             + _WORD.findall(value, end, end + 48)[:4]}
+                    # The words of an address itself are no other terms.
+                    outside, done = [], 0
+                    for _, start, end in spans:
+                        outside.append(value[done:start])
+                        done = max(done, end)
+                    terms = {w.lower() for w in _WORD.findall(" ".join([*outside, value[done:]]))}
                     rows.append((xxh64_intdigest(value.encode("utf-8", "surrogatepass")) >> 1,
                                  list(entities), list(terms)))
             yield pd.DataFrame(rows, columns=["copy", "entities", "terms"])
@@ -108,7 +111,7 @@ def disclosing_terms(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                      min_contexts: int = 3, min_disclosure: float = 0.95) -> DataFrame:
     """Per document and term: the terms in it that reveal a protected entity.
 
-    A term stands within four words of an entity.  A pair of entity and term
+    A term may stand anywhere in a document with the entity.  A pair of entity and term
     counts when at least ``min_contexts`` different texts hold both, so copies of one text
     prove nothing.  Its disclosure is PMI(e; t) / IC(e) = 1 - log P(e | t) / log P(e), with
     probabilities over all documents, copies included.  Returns (``doc_id``, ``term``).

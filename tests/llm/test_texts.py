@@ -116,9 +116,9 @@ def test_terms_that_disclose_are_redacted(spark):
     assert clean[8:308] == texts[8:308]
 
 
-def test_terms_disclose_with_copies(spark):
-    # Made up: a name near its address, in three texts that have one copy each.
-    texts = [f"note{c} senior manager zorblax q@example.org" for c in "abc"] * 2
+def test_terms_disclose_from_anywhere_and_with_copies(spark):
+    # Made up: a name far from its address, in three texts that have one copy each.
+    texts = [f"note{c} zorblax senior manager department for river stone q@example.org" for c in "abc"] * 2
     texts += ["senior manager department for river stone example"] * 300
     # A passage that was only copied proves nothing.
     texts += ["quibble writes to w@example.org"] * 5
