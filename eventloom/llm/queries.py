@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.collision_search import nearest_vectors
+from eventloom.llm.lexical_search import search_documents
 from eventloom.llm.licenses import scan_licenses
 from eventloom.llm.lm_scores import backoff_scores
 from eventloom.llm.near_vectors import near_duplicate_vectors
@@ -17,6 +18,11 @@ from eventloom.llm.pieces import encode_pieces
 from eventloom.llm.pii import find_personal_data
 from eventloom.llm.site_lines import drop_boilerplate_lines
 from eventloom.llm.toxicity import fit_lexicon, score_toxicity
+from eventloom.llm.url_templates import judge_urls
+
+#: Sections of sites that are known to be wanted or not.
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/"))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +99,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs.select("doc_id", "text"), lexicon)
     return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score").withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by weighted terms."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by rule or by the template of its path."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
