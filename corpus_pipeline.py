@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,24 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _beside(docs: DataFrame, added: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` of ``docs`` without the column it adds; a column of that name in ``docs`` stays."""
+    own = f"{added} of the documents"
+    return (step(docs.withColumnRenamed(added, own)).drop(added).withColumnRenamed(own, added)
+            .select(*docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half; null and empty texts stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     lexicon = fit_lexicon(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
-    return score_toxicity(docs, lexicon).where("toxicity.score < 0.5").select(*docs.columns)
+    return _beside(docs, "toxicity",
+                   lambda d: score_toxicity(d, lexicon).where("toxicity.score < 0.5"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the boilerplate lines of their source."""
-    return _with_length(drop_boilerplate_lines(docs)).select(*docs.columns)
+    return _beside(docs, "n_lines_dropped", lambda d: _with_length(drop_boilerplate_lines(d)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return _with_length(redact(find_personal_data(docs))).select(*docs.columns)
+    return _beside(docs, "spans", lambda d: _with_length(redact(find_personal_data(d))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

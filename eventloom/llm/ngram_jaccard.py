@@ -38,6 +38,24 @@ def _set_key(shingles: np.ndarray) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
+def _repeats(sets: list[np.ndarray], parts: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """Values that several of the sorted ``sets`` hold, and how many do.
+
+    Counted in ``parts`` ranges of values, so that only a part is copied at a time.
+    """
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+    cuts = [(0, *np.searchsorted(s, edges), len(s)) for s in sets]
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for i in range(parts):
+        some = np.concatenate([s[c[i]:c[i + 1]] for s, c in zip(sets, cuts, strict=True)]
+                              or [np.empty(0, np.uint64)])
+        some.sort()
+        twice = np.unique(some[1:][some[1:] == some[:-1]])
+        found.append((twice, np.searchsorted(some, twice, "right") - np.searchsorted(some, twice)))
+    values, counts = map(np.concatenate, zip(*found, strict=True))
+    return values, counts
+
+
 def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
     """Per row: ``doc_id``, the ``size`` of its shingle set and a ``set_key`` that equal sets share.
 
@@ -47,17 +65,18 @@ def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFram
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, n) for t in batch["text"]]
-            keys = [_set_key(s) for s in sets]
-            different = dict(zip(keys, sets, strict=True))
-            values, counts = np.unique(
-                np.concatenate([*different.values(), np.empty(0, np.uint64)]), return_counts=True)
-            often = counts > 1
+            keys, sizes, different = [], [], {}
+            for value in batch["text"]:
+                found = shingle_set(value, n)
+                keys.append(_set_key(found))
+                sizes.append(len(found))
+                different.setdefault(keys[-1], found)
+            values, counts = _repeats(list(different.values()))
             rest = [None] * (len(batch) - 1)
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "size": [len(s) for s in sets], "set_key": keys,
+                "doc_id": batch["doc_id"], "size": sizes, "set_key": keys,
                 "rows": pd.array([len(batch), *rest], dtype="Int64"),
-                "often": [_signed(values[often]), *rest], "docs": [counts[often], *rest]})
+                "often": [_signed(values), *rest], "docs": [counts, *rest]})
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(

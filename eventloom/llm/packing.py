@@ -26,7 +26,7 @@ from eventloom.llm.text import mix
 
 DIMENSIONS, BITS, FEATURES = 4, 12, 4096
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MEMO_WORDS = 400_000
+_MEMO_WORDS = 100_000
 
 
 class ByteLevelEncoder:
@@ -86,6 +86,10 @@ class ByteLevelEncoder:
             return self._encode(text)
         return b"".join([self._encode(first), *parts])
 
+    def forget(self) -> None:
+        """Free the memory of words seen; Python workers outlive their tasks."""
+        self._memo.clear()
+
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> ByteLevelEncoder:
@@ -160,13 +164,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     kind = docs.schema[doc_id].dataType.simpleString()
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.pandas_udf(curve_keys, "bigint")
-    # The id breaks ties, so that many copies of one text do not share a range.
+    # The id breaks ties, so that many copies of one text do not share a range.  Without a
+    # given number of ranges Spark joins small ones, and few sequences stay part-filled.
     order = ["curve", F.xxhash64("doc_id"), "doc_id", "text"]
     ordered = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
                .withColumn("curve", place("text"))
-               .repartitionByRange(partitions, *order[:3]).sortWithinPartitions(*order))
+               .repartitionByRange(*order[:3]).sortWithinPartitions(*order))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer)
@@ -186,6 +190,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
                             sequence, offset = sequence + 1, 0
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens",
                                                   "sequence_id", "offset"])
+        encoder.forget()
 
     return ordered.select("doc_id", "text").mapInPandas(
         pack, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, "
