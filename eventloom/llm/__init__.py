@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Functions sent to executors carry their code, so the package need not be installed there.
+# Functions defined inside the operators are sent to executors with their code.  Functions of
+# modules are sent by name, so the package must be installed there as well.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,6 +20,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _MEMO_WORDS = 400_000
+#: Characters of all words split together: a table of 25 bytes for each.
+_CELLS = 1_000_000
 
 
 class DoubleArrayTrie:
@@ -147,9 +149,10 @@ class PieceModel:
         new = sorted({w for words in split for w in words if w not in memo}, key=len)
         start = 0
         while start < len(new):
-            # Words of like length together, and no more than a few million cells at once.
+            # Words of like length together, as long as their table keeps to its size.
             end = start + 1
-            while end < len(new) and end - start < 4000 and len(new[end]) <= 2 * len(new[start]) + 4:
+            while (end < len(new) and (end - start + 1) * len(new[end]) <= _CELLS
+                   and len(new[end]) <= 2 * len(new[start]) + 4):
                 end += 1
             memo.update(zip(new[start:end], self.split_words(new[start:end]), strict=True))
             start = end

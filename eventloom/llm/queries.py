@@ -88,7 +88,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that more than 5% of their source's documents carry."""
-    return drop_boilerplate_lines(_table(spark, data_dir, "documents"))
+    return drop_boilerplate_lines(_table(spark, data_dir, "documents")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

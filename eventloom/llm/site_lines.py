@@ -44,7 +44,7 @@ def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "
                            max_share: float = 0.05, min_pages: int = 3) -> DataFrame:
     """``pages`` with boilerplate lines cut from the text; all rows and columns stay.
 
-    Adds ``n_lines_dropped``.  Pages with a null site form a site of their own; a null
+    Adds ``n_lines_dropped``, in place of a column of that name.  Pages with a null site form a site of their own; a null
     text stays null and an empty one empty.  Other lines keep their order and spacing.
     """
     # Stored first, so that its size is known and a short list spares the texts a shuffle.
@@ -57,5 +57,5 @@ def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "
     out = joined.select("row", kept.alias("kept"),
                         F.coalesce(F.size(lines) - F.size(kept), F.lit(0)).alias("dropped"))
     columns = [F.array_join("kept", "\n").alias(c) if c == text else F.col("row")[c].alias(c)
-               for c in pages.columns]
+               for c in pages.columns if c != "n_lines_dropped"]
     return out.select(*columns, F.col("dropped").alias("n_lines_dropped"))

@@ -195,13 +195,13 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.nda
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000,
-                max_terms: int = 5_000, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+                exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learn term weights and the score model from labelled documents.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; null rows are skipped).  The model
-    is fitted on about ``max_rows`` labelled rows, drawn by a hash of the id, and at most
-    ``max_terms`` candidate terms; near copies in that sample count once.  Without rows of
-    both classes the lexicon is empty and every text scores 0.
+    is fitted on about ``max_rows`` labelled rows, drawn by a hash of the id; near copies in
+    that sample count once.  Without rows of both classes the lexicon is empty and every text
+    scores 0.
     """
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     n = labels.count()
@@ -222,14 +222,12 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000,
     ranked = (each.groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("bad"),
                                        F.count_if(F.col("toxic") == 0).alias("good"))
               .where(F.col("bad") >= max(3, bad // 500)).withColumn("odds", odds)
-              .where(F.col("odds") > 2.0)
-              .orderBy((F.col("bad") * F.col("odds")).desc(), "term").limit(max_terms).collect())
-    weights = {r["term"]: r["odds"] for r in ranked}
-    held = (terms.where("toxic = 1").select("copy_key", F.array_intersect(
-        "terms", F.array(*map(F.lit, weights)) if weights else F.array().cast("array<string>"))
-        .alias("terms")).collect())
+              .where(F.col("odds") > 2.0).select("term", "odds"))
+    held = (each.where("toxic = 1").join(ranked, "term").groupBy("copy_key")
+            .agg(F.collect_list(F.struct("term", "odds")).alias("terms")).collect())
     terms.unpersist()
-    draft = Lexicon(_pick_terms({r["copy_key"]: set(r["terms"]) for r in held}, weights),
+    weights = {term: odds for r in held for term, odds in r["terms"]}
+    draft = Lexicon(_pick_terms({r["copy_key"]: {t for t, _ in r["terms"]} for r in held}, weights),
                     0.0, (0.0, 0.0), exceptions)
 
     def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
