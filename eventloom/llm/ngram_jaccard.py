@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -38,6 +39,13 @@ def _set_key(shingles: np.ndarray) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
+def _texts(batch: pa.RecordBatch, some: int = 250) -> Iterator[str | None]:
+    """The batch's texts, of which only ``some`` are Python strings at a time."""
+    column = batch.column("text")
+    for start in range(0, len(column), some):
+        yield from column.slice(start, some).to_pylist()
+
+
 def _repeats(sets: list[np.ndarray], parts: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Values that several of the sorted ``sets`` hold, and how many do.
 
@@ -63,23 +71,26 @@ def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFram
     several different sets of the batch hold, for ``common_shingles``.
     """
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sizes, different = [], [], {}
-            for value in batch["text"]:
+            for value in _texts(batch):
                 found = shingle_set(value, n)
                 keys.append(_set_key(found))
                 sizes.append(len(found))
                 different.setdefault(keys[-1], found)
-            values, counts = _repeats(list(different.values()))
-            rest = [None] * (len(batch) - 1)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "size": sizes, "set_key": keys,
-                "rows": pd.array([len(batch), *rest], dtype="Int64"),
-                "often": [_signed(values), *rest], "docs": [counts, *rest]})
+            if keys:
+                values, counts = _repeats(list(different.values()))
+                rest = [None] * (len(keys) - 1)
+                lists = pa.list_(pa.int64())
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id"), "size": pa.array(sizes, pa.int64()),
+                    "set_key": pa.array(keys, pa.int64()), "rows": pa.array([len(keys), *rest], pa.int64()),
+                    "often": pa.array([_signed(values), *rest], lists),
+                    "docs": pa.array([counts, *rest], lists)})
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         describe, f"doc_id {kind}, size bigint, set_key bigint, rows bigint, "
                   "often array<bigint>, docs array<bigint>")
 
@@ -115,31 +126,36 @@ def rare_shingles(docs: DataFrame, text: str, n: int, percent: int,
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
-    def incidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        often, done = shared.value, set()
-        for batch in batches:
-            columns, keys, sizes = [np.empty(0, np.uint64)], [], []
-            for value in batch["text"]:
-                found = shingle_set(value, n)
-                key = _set_key(found)
-                if not len(found) or key in done:
-                    continue
-                done.add(key)
-                if len(often):
-                    at = np.minimum(np.searchsorted(often, found), len(often) - 1)
-                    is_common = often[at] == found
-                    found = np.concatenate([found[~is_common], found[is_common]])
-                count = len(found) - -(-len(found) * percent // 100) + 1
-                columns.append(found[:count])
-                keys.append((key, count))
-                sizes.append((len(found), count))
-            repeats = [c for _, c in keys]
-            yield pd.DataFrame({
-                "shingle": _signed(np.concatenate(columns)),
-                "set_key": np.repeat(np.array([k for k, _ in keys], np.int64), repeats),
-                "size": np.repeat(np.array([s for s, _ in sizes], np.int64), repeats)})
-
-    return docs.select(F.col(text).alias("text")).mapInPandas(
+    def incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, done, columns, keys, sizes = shared.value, set(), [], [], []
+
+        def rows() -> pa.RecordBatch:
+            repeats = list(map(len, columns))
+            arrays = [_signed(np.concatenate(columns)), np.repeat(np.array(keys, np.int64), repeats),
+                      np.repeat(np.array(sizes, np.int64), repeats)]
+            for held in (columns, keys, sizes):
+                held.clear()
+            return pa.RecordBatch.from_arrays(list(map(pa.array, arrays)), ["shingle", "set_key", "size"])
+
+        for value in (text for batch in batches for text in _texts(batch)):
+            found = shingle_set(value, n)
+            key = _set_key(found)
+            if not len(found) or key in done:
+                continue
+            done.add(key)
+            if len(often):
+                at = np.minimum(np.searchsorted(often, found), len(often) - 1)
+                is_common = often[at] == found
+                found = np.concatenate([found[~is_common], found[is_common]])
+            columns.append(found[:len(found) - -(-len(found) * percent // 100) + 1])
+            keys.append(key)
+            sizes.append(len(found))
+            if len(keys) == 500:
+                yield rows()
+        if keys:
+            yield rows()
+
+    return docs.select(F.col(text).alias("text")).mapInArrow(
         incidence, "shingle bigint, set_key bigint, size bigint")
 
 
