@@ -39,9 +39,9 @@ def _set_key(shingles: np.ndarray) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def _texts(batch: pa.RecordBatch, some: int = 250) -> Iterator[str | None]:
-    """The batch's texts, of which only ``some`` are Python strings at a time."""
-    column = batch.column("text")
+def _texts(batch: pa.RecordBatch, name: str = "text", some: int = 250) -> Iterator[str | None]:
+    """The texts of a column, of which only ``some`` are Python strings at a time."""
+    column = batch.column(name)
     for start in range(0, len(column), some):
         yield from column.slice(start, some).to_pylist()
 
@@ -177,17 +177,18 @@ def class_texts(keys: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: st
     ids = staged(classes.join(keys.distinct(), "set_key").groupBy("set_key")
                  .agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
 
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"set_key": [_set_key(shingle_set(t, n)) for t in batch["text"]],
-                                "text": batch["text"]})
+            keys = [_set_key(shingle_set(t, n)) for t in _texts(batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column("text")],
+                                             ["set_key", "text"])
 
     return staged(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
                   .join(small_side(ids, ids.count()), "doc_id", "left_semi").select("text")
-                  .mapInPandas(keyed, "set_key bigint, text string"))
+                  .mapInArrow(keyed, "set_key bigint, text string"))
 
 
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 2048) -> np.ndarray:
     """Sizes of all pairwise intersections, summed over blocks of n-gram columns."""
     both = np.concatenate([*left, *right])
     values, counts = np.unique(both, return_counts=True)
@@ -255,17 +256,17 @@ def verified_links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) ->
              .join(texts, "set_key")
              .select("a", F.col("set_key").alias("b"), "text_a", F.col("text").alias("text_b")))
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lru_cache(maxsize=512)(lambda t: shingle_set(t, n))
         for batch in batches:
             keep = []
-            for one, two in zip(batch["text_a"], batch["text_b"], strict=True):
+            for one, two in zip(_texts(batch, "text_a"), _texts(batch, "text_b"), strict=True):
                 x, y = known(one), known(two)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return sides.mapInPandas(check, "a bigint, b bigint")
+    return sides.mapInArrow(check, "a bigint, b bigint")
 
 
 def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5,
