@@ -3,6 +3,7 @@
 from eventloom.functions.parse import (
     as_date,
     as_instant,
+    exact_total,
     java_trim,
     parse_bool,
     parse_decimal,
@@ -16,6 +17,6 @@ from eventloom.functions.parse import (
 )
 
 __all__ = [
-    "as_date", "as_instant", "java_trim", "parse_bool", "parse_decimal", "parse_instant", "parse_long",
+    "as_date", "as_instant", "exact_total", "java_trim", "parse_bool", "parse_decimal", "parse_instant", "parse_long",
     "url_host", "utc_date", "week_start", "whole_seconds", "written_date",
 ]

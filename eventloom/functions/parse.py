@@ -24,7 +24,8 @@ _WRITTEN_DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]|$)"
 # An explicit offset at the end of a date-time: 'Z' or +hh:mm / -hh:mm.
 _OFFSET_PATTERN = r"(?:[Zz]|[+-][0-9]{2}:[0-9]{2})$"
 
-DECIMAL_TYPE = "decimal(38,6)"
+# Room for any 64-bit number and for 18 digits after the point.
+DECIMAL_TYPE = "decimal(38,18)"
 
 
 def parse_long(col: Column) -> Column:
@@ -34,11 +35,19 @@ def parse_long(col: Column) -> Column:
 
 
 def parse_decimal(col: Column) -> Column:
-    """Plain decimal number as decimal(38,6), else null ('', '-', 'n/a')."""
-    number = F.regexp_extract(col, _DECIMAL_PATTERN, 1)
+    """Plain decimal number below 10**20, else null ('', '-', 'n/a').
+
+    Digits after the eighteenth decimal are cut, never rounded up.
+    """
+    number = F.regexp_replace(F.regexp_extract(col, _DECIMAL_PATTERN, 1), r"(\.[0-9]{18})[0-9]+$", "$1")
     return F.when(number != "", number).try_cast(DECIMAL_TYPE)
 
 
+def exact_total(col: Column) -> Column:
+    """Exact sum of decimals in which nulls add 0; null only when it exceeds the type."""
+    return F.try_sum(F.coalesce(col, F.lit(0).cast(DECIMAL_TYPE)))
+
+
 def parse_bool(col: Column) -> Column:
     """'true' / 'false' in any case, else null."""
     lowered = F.lower(col)

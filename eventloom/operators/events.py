@@ -93,7 +93,7 @@ def form_events(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY,
     With ``require_keys`` (the default for metrics) rows without a tenant or a
     valid form id are skipped; with ``strict`` a present but malformed form or
     user id fails the job instead.  ``interaction_time`` is kept as
-    decimal(38,6) so sums are exact; ``typed_form_events`` presents it as a double.
+    a decimal so sums are exact; ``typed_form_events`` presents it as a double.
     """
     ep, ctx = F.col("eventproperties"), F.col("context")
     formid = parse_long(ep[vocab.form_id_key])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.functions import exact_total
 from eventloom.operators.events import Instant, is_new
 from eventloom.operators.forms import FORM_KEYS, form_conversions
 from eventloom.schemas import DEFAULT_VOCABULARY, FIELD_DAILY, Vocabulary
@@ -23,13 +24,13 @@ def blur_partials(fe: DataFrame, cutoff: Instant = None,
                      & F.col("field_name").isNotNull())
     return blurs.groupBy("analyticskey", "formid", F.col("field_name").alias("field"), "date").agg(
         F.count(F.lit(1)).alias("interactions"),
-        F.coalesce(F.sum("interaction_time"), F.lit(0)).alias("time_sum"),
+        exact_total(F.col("interaction_time")).alias("time_sum"),
     )
 
 
 def combine_blurs(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*FIELD_KEYS).agg(F.sum("interactions").alias("interactions"),
-                                          F.sum("time_sum").alias("time_sum"))
+                                          exact_total(F.col("time_sum")).alias("time_sum"))
 
 
 def interactions_from_blurs(blurs: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def field_average_time(fe: DataFrame, cutoff: Instant = None,
                      & F.col("field_name").isNotNull())
     return (blurs.groupBy("analyticskey", "formid", F.col("field_name").alias("field"))
             .agg(F.count(F.lit(1)).alias("interactions"),
-                 F.coalesce(F.sum("interaction_time"), F.lit(0)).cast("double").alias("totaltime"))
+                 exact_total(F.col("interaction_time")).cast("double").alias("totaltime"))
             .withColumn("avg_time", F.col("totaltime") / F.col("interactions")))
 
 

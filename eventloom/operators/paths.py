@@ -31,16 +31,11 @@ def page_edges(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY,
 def page_paths(edges: DataFrame) -> DataFrame:
     """total: number of edges per (source, destination); events, not users.
 
-    The result is keyed, not ordered; ``ordered_paths`` sorts it for display.
+    The result is keyed, not ordered.
     """
     return edges.groupBy("source", "destination").agg(F.count(F.lit(1)).alias("total"))
 
 
-def ordered_paths(paths: DataFrame) -> DataFrame:
-    """Page paths for display, largest total first."""
-    return paths.orderBy(F.desc("total"), "source", "destination")
-
-
 def destination_total(paths: DataFrame, url: str) -> DataFrame:
     """One row: total arrivals at ``url``; 0 for a page nobody reached."""
     return (paths.where(F.col("destination") == F.lit(url))

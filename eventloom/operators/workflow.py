@@ -2,7 +2,7 @@
 
 The report date is the calendar date written in the payload's ``date`` (its
 offset is ignored), not the event's collection time.  Durations are summed as
-decimals and truncated toward zero.
+decimals and truncated toward zero; a total beyond 64 bits is null.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.functions import exact_total
 from eventloom.schemas import DEFAULT_VOCABULARY, DEFINITIONS, PROCESS_DAILY, TASK_DAILY, Vocabulary
 
 PROCESS_KEYS = list(PROCESS_DAILY.keys)
@@ -32,7 +33,7 @@ def process_partials(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> D
     complete = eid == vocab.instance_complete
     return rows.groupBy(*PROCESS_KEYS).agg(
         F.count_if(complete).alias("totalcompleted"),
-        F.coalesce(F.sum(F.when(complete, _duration())), F.lit(0)).alias("duration_sum"),
+        exact_total(F.when(complete, _duration())).alias("duration_sum"),
         F.count_if(eid == vocab.instance_remove).alias("totalremoved"),
         F.count_if(eid == vocab.instance_create).alias("totalstarted"),
     )
@@ -40,14 +41,14 @@ def process_partials(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> D
 
 def combine_process(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*PROCESS_KEYS).agg(
-        *[F.sum(c).alias(c) for c in ("totalcompleted", "duration_sum", "totalremoved",
-                                      "totalstarted")])
+        exact_total(F.col("duration_sum")).alias("duration_sum"),
+        *[F.sum(c).alias(c) for c in ("totalcompleted", "totalremoved", "totalstarted")])
 
 
 def process_report(parts: DataFrame) -> DataFrame:
     """The process_daily columns from (combined) partials; durations truncated toward zero."""
     return parts.select(*PROCESS_KEYS, "totalcompleted",
-                        F.col("duration_sum").cast("bigint").alias("totalduration"),
+                        F.col("duration_sum").try_cast("bigint").alias("totalduration"),
                         "totalremoved", "totalstarted")
 
 
@@ -66,18 +67,18 @@ def task_partials(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Data
                     & F.col("taskid").isNotNull() & F.col("date").isNotNull())
     return rows.groupBy(*TASK_KEYS).agg(
         F.count(F.lit(1)).alias("total"),
-        F.coalesce(F.sum(_duration()), F.lit(0)).alias("duration_sum"),
+        exact_total(_duration()).alias("duration_sum"),
     )
 
 
 def combine_tasks(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*TASK_KEYS).agg(F.sum("total").alias("total"),
-                                         F.sum("duration_sum").alias("duration_sum"))
+                                         exact_total(F.col("duration_sum")).alias("duration_sum"))
 
 
 def task_report(parts: DataFrame) -> DataFrame:
     return parts.select(*TASK_KEYS, "total",
-                        F.col("duration_sum").cast("bigint").alias("totalduration"))
+                        F.col("duration_sum").try_cast("bigint").alias("totalduration"))
 
 
 def task_daily(we: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:

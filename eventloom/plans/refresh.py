@@ -9,7 +9,6 @@ page paths are rebuilt whole.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +21,14 @@ from eventloom.schemas import (
     DEFINITIONS,
     FIELD_DAILY,
     FORM_DAILY,
+    PAGE_PATHS,
     PROCESS_DAILY,
     REPORTS,
     TASK_DAILY,
     Vocabulary,
 )
-from eventloom.sources import overwrite_table, read_report, upsert_report, write_partitioned
-from eventloom.sources.sinks import materialize, replace_groups
+from eventloom.sources import read_report, replace_rows, upsert_report, write_partitioned
+from eventloom.sources.sinks import emptied_dates, finish_write, materialize, replace_groups
 from eventloom.session import path_exists
 
 FORM_SCOPE = ["analyticskey", "formid"]
@@ -45,14 +45,6 @@ def touched_forms(events: DataFrame, start=None, end=None,
     return fe.select(*FORM_SCOPE).distinct()
 
 
-def _shared(df: DataFrame) -> DataFrame:
-    """Keep a narrow projection that several writes read, spilling to disk as needed.
-
-    A lost block is recomputed from the scan, so this only saves work.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _scoped_form_events(events: DataFrame, start, end, vocab) -> DataFrame:
     fe = ev.form_events(events, vocab)
     if start is None and end is None:
@@ -94,7 +86,7 @@ def last_as_of(spark: SparkSession, target_root: str) -> str | None:
     path = _as_of_path(target_root)
     if not path_exists(spark, path):
         return None
-    row = spark.read.json(path).first()
+    row = spark.read.schema("as_of string").json(path).first()
     return None if row is None else row["as_of"]
 
 
@@ -145,47 +137,41 @@ def refresh_workflow(events: DataFrame, target_root: str, start=None, end=None,
                      initial: dict[str, DataFrame] | None = None) -> None:
     """Upsert process and task rows of the written dates the range touches, and
     fold the range's definition changes into the stored definition state."""
-    we_all = _shared(ev.workflow_events(events, vocab))
-    we = we_all
+    we = ev.workflow_events(events, vocab)
+    changed = we
     if start is not None or end is not None:
-        batch = ev.workflow_events(ev.slice_events(events, vocab.workflow_app, start, end), vocab)
-        dates = batch.where(F.col("date").isNotNull()).select("analyticskey", "date").distinct()
-        we = we_all.join(dates, ["analyticskey", "date"], "left_semi")
-        changes = workflow.definition_changes(batch, vocab)
-    else:
-        changes = workflow.definition_changes(we_all, vocab)
+        changed = ev.workflow_events(ev.slice_events(events, vocab.workflow_app, start, end), vocab)
+        dates = changed.where(F.col("date").isNotNull()).select("analyticskey", "date").distinct()
+        we = we.join(dates, ["analyticskey", "date"], "left_semi")
     initial = initial or {}
-    try:
-        upsert_report(workflow.process_daily(we, vocab), table_path(target_root, "process_daily"),
-                      PROCESS_DAILY, initial.get("process_daily"))
-        upsert_report(workflow.task_daily(we, vocab), table_path(target_root, "task_daily"),
-                      TASK_DAILY, initial.get("task_daily"))
-        refresh_definitions(changes, table_path(target_root, "definitions"), vocab,
-                            initial.get("definitions"))
-    finally:
-        we_all.unpersist()
+    upsert_report(materialize(workflow.process_daily(we, vocab)), table_path(target_root, "process_daily"),
+                  PROCESS_DAILY, initial.get("process_daily"))
+    upsert_report(materialize(workflow.task_daily(we, vocab)), table_path(target_root, "task_daily"),
+                  TASK_DAILY, initial.get("task_daily"))
+    refresh_definitions(workflow.definition_changes(changed, vocab), table_path(target_root, "definitions"),
+                        vocab, initial.get("definitions"))
 
 
 def refresh_definitions(changes: DataFrame, target: str,
                         vocab: Vocabulary = DEFAULT_VOCABULARY,
                         initial: DataFrame | None = None) -> None:
-    """Latest change per definition over the stored state; materialized, then overwritten.
+    """Latest change per definition over the stored state.
 
     The stored state is the target table, or ``initial`` before it exists.
     """
     spark = changes.sparkSession
+    finish_write(spark, target, DEFINITIONS)
+    prior = initial
     if path_exists(spark, target) or initial is None:
         prior = read_report(spark, target, DEFINITIONS)
-        overwrite_table(workflow.definition_state(changes, prior, vocab), target)
-    else:
-        workflow.definition_state(changes, initial, vocab).write.mode("overwrite").parquet(target)
+    replace_rows(workflow.definition_state(changes, prior, vocab), target, DEFINITIONS)
 
 
 def refresh_page_paths(events: DataFrame, target: str,
                        vocab: Vocabulary = DEFAULT_VOCABULARY) -> None:
     """Rebuild the navigation table from the whole log; a rerun overwrites it again."""
     rows = paths.page_paths(paths.page_edges(events, vocab))
-    rows.write.mode("overwrite").parquet(target)
+    replace_rows(rows, target, PAGE_PATHS)
 
 
 def refresh_reports(events: DataFrame, target_root: str, domain: str, start=None, end=None,
@@ -221,20 +207,19 @@ def seed_table(rows: DataFrame, target: str, report_name: str) -> None:
 
 def sweep_retention(spark: SparkSession, target_root: str, as_of, days: int = 90,
                     initial: dict[str, DataFrame] | None = None) -> None:
-    """Rewrite the four daily tables without rows older than ``days`` before ``as_of``.
+    """Empty the dates of the four daily tables that are older than ``days`` before ``as_of``.
 
-    The undated definitions and page paths are left untouched.  Where a table
+    Other dates, the undated definitions and the page paths are not touched.  Where a table
     does not exist yet, its ``initial`` rows are swept into it.
     """
     initial = initial or {}
     for name in DAILY_REPORTS:
-        target = table_path(target_root, name)
         report = REPORTS[name]
-        if not path_exists(spark, target) and name in initial:
-            seed_table(apply_retention(initial[name], as_of, days), target, name)
-            continue
-        kept = apply_retention(read_report(spark, target, report), as_of, days)
-        overwrite_table(kept, target, report)
-        base = table_path(target_root, f"_base/{name}")
-        if path_exists(spark, base):
-            overwrite_table(apply_retention(read_report(spark, base, report), as_of, days), base, report)
+        for target in (table_path(target_root, name), table_path(target_root, f"_base/{name}")):
+            finish_write(spark, target, report)
+            if path_exists(spark, target):
+                dates = read_report(spark, target, report).select(report.date_column).distinct()
+                expired = dates.join(apply_retention(dates, as_of, days), report.date_column, "left_anti")
+                replace_rows(emptied_dates(expired, report), target, report)
+            elif name in initial and not target.endswith(f"_base/{name}"):
+                seed_table(apply_retention(initial[name], as_of, days), target, name)

@@ -9,7 +9,7 @@ WITH we AS (
            TRY_CAST(NULLIF(regexp_extract(eventproperties['definitionVersionId'], '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS processversionid,
            TRY_CAST(NULLIF(regexp_extract(eventproperties['taskId'], '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS taskid,
            eventproperties['name'] AS name,
-           TRY_CAST(NULLIF(regexp_extract(eventproperties['duration'], '^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$', 1), '') AS DECIMAL(38,6)) AS duration,
+           TRY_CAST(NULLIF(regexp_extract(eventproperties['duration'], '^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$', 1), '') AS DECIMAL(38,18)) AS duration,
            eventproperties['title'] AS title,
            CASE lower(eventproperties['active']) WHEN 'true' THEN true WHEN 'false' THEN false END AS active
     FROM event_log WHERE applicationid = 'workflow'

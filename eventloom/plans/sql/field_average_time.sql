@@ -7,7 +7,7 @@ WITH fe AS (
            eventproperties['formTransaction'] AS form_transaction,
            context['sessionId'] AS session_id,
            eventproperties['fieldName'] AS field_name,
-           TRY_CAST(NULLIF(regexp_extract(eventproperties['interactionTime'], '^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$', 1), '') AS DECIMAL(38,6)) AS interaction_time
+           TRY_CAST(NULLIF(regexp_extract(eventproperties['interactionTime'], '^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$', 1), '') AS DECIMAL(38,18)) AS interaction_time
     FROM event_log
     WHERE applicationid = 'forms' AND analyticskey IS NOT NULL
 ), f AS (SELECT * FROM fe WHERE formid IS NOT NULL), avg AS (

@@ -8,7 +8,7 @@ SELECT analyticskey, createdate, CAST(timezone('UTC', createdate) AS DATE) AS da
        eventproperties['formTransaction'] AS form_transaction,
        context['sessionId'] AS session_id,
        eventproperties['fieldName'] AS field_name,
-       CAST(TRY_CAST(NULLIF(regexp_extract(eventproperties['interactionTime'], '^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$', 1), '') AS DECIMAL(38,6)) AS DOUBLE) AS interaction_time
+       CAST(TRY_CAST(NULLIF(regexp_extract(eventproperties['interactionTime'], '^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$', 1), '') AS DECIMAL(38,18)) AS DOUBLE) AS interaction_time
 FROM event_log
 WHERE applicationid = 'forms'
   AND eventid IN ('FORM_VIEW', 'FORM_SUBMIT', 'FIELD_STARTED_FILLING', 'FIELD_BLUR', 'FIELD_FOCUS',

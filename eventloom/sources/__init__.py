@@ -2,11 +2,11 @@
 
 from eventloom.sources.event_log import read_events, read_report, stream_events
 from eventloom.sources.sinks import (
-    overwrite_table,
+    replace_rows,
     upsert_report,
     write_partitioned,
     write_snapshot,
 )
 
-__all__ = ["read_events", "read_report", "stream_events", "overwrite_table", "upsert_report",
+__all__ = ["read_events", "read_report", "stream_events", "replace_rows", "upsert_report",
            "write_partitioned", "write_snapshot"]

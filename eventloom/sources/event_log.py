@@ -52,9 +52,14 @@ def stream_events(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def read_report(spark: SparkSession, source: str, report: Report | str) -> DataFrame:
-    """A stored report with its declared schema; empty when the table does not exist yet."""
+    """A stored report with its declared schema; empty when the table does not exist yet.
+
+    Rows without a first key only mark dates that have lost all their rows and are left out.
+    """
     rep = REPORTS[report] if isinstance(report, str) else report
     if not path_exists(spark, source):
         return spark.createDataFrame([], rep.schema)
     df = spark.read.schema(rep.schema).parquet(source)
+    if rep.date_column:
+        df = df.where(F.col(rep.keys[0]).isNotNull())
     return df.select(*[F.col(f.name).cast(f.dataType) for f in rep.schema.fields])

@@ -2,13 +2,16 @@
 
 Plain Parquet has no MERGE, so an upsert rewrites only the date partitions that
 hold a changed key (dynamic partition overwrite), carrying over the untouched keys
-of those dates.  The rows to write are first materialized to the reliable
-checkpoint folder, so that overwriting a table never races a read of it.
+of those dates.
+
+An overwrite deletes old files before the new ones are in place.  So the rows first go to a
+table of pending rows beside the target.  A write stopped before that table is complete
+leaves the target as it was; one stopped later is finished by the next write or read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.schemas import Report
@@ -36,20 +39,59 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_partitioned(rows: DataFrame, target: str, report: Report, mode: str = "overwrite",
-                      overwrite: str = "dynamic"):
-    """Write a dated report partitioned by its date column.
+def write_partitioned(rows: DataFrame, target: str, report: Report,
+                      overwrite: str = "dynamic") -> None:
+    """Write a report, partitioned by its date column if it has one.
 
     ``overwrite`` 'dynamic' replaces only the dates present in ``rows``; 'static'
     replaces the whole table (cheaper, for a table written whole).
     """
-    writer = rows.select(*report.columns).write.mode(mode)
+    writer = rows.select(*report.columns).write.mode("overwrite")
     if report.date_column:
         writer = (writer.option("partitionOverwriteMode", overwrite)
                   .partitionBy(report.date_column))
     writer.parquet(target)
 
 
+def _pending(target: str) -> str:
+    folder, _, name = target.rstrip("/").rpartition("/")
+    return f"{folder}/_pending/{name}"
+
+
+def finish_write(spark: SparkSession, target: str, report: Report) -> None:
+    """Complete a write to ``target`` that was stopped halfway, if there is one."""
+    pending = _pending(target)
+    if not path_exists(spark, f"{pending}/_SUCCESS"):
+        return
+    rows = spark.read.schema(report.schema).parquet(pending)
+    if not rows.isEmpty():
+        write_partitioned(rows, target, report)
+        # Without rows, the pending table says that nothing is left to do.
+        spark.createDataFrame([], report.schema).write.mode("overwrite").parquet(pending)
+
+
+def replace_rows(rows: DataFrame, target: str, report: Report) -> None:
+    """Replace the dates present in ``rows``, or an undated table, even if stopped halfway.
+
+    ``rows`` may be computed from the target itself.
+    """
+    spark, pending = rows.sparkSession, _pending(target)
+    rows.select(*report.columns).write.mode("overwrite").parquet(pending)
+    if not report.date_column and spark.read.schema(report.schema).parquet(pending).isEmpty():
+        write_partitioned(spark.createDataFrame([], report.schema), target, report)
+    finish_write(spark, target, report)
+
+
+def emptied_dates(dates: DataFrame, report: Report) -> DataFrame:
+    """A row without keys for each date; readers skip it.
+
+    An overwrite by date only replaces dates it has rows for, so this is what stays of a
+    date that loses all its rows.
+    """
+    return dates.select(*[F.col(f.name) if f.name == report.date_column
+                          else F.lit(None).cast(f.dataType).alias(f.name) for f in report.schema])
+
+
 def upsert_report(rows: DataFrame, target: str, report: Report,
                   initial: DataFrame | None = None) -> None:
     """Replace the stored rows that share a key with ``rows`` and keep all the others.
@@ -59,30 +101,20 @@ def upsert_report(rows: DataFrame, target: str, report: Report,
     table starts from ``initial`` (for example a report kept elsewhere) and is
     written whole.
     """
-    spark = rows.sparkSession
-    rows = rows.select(*report.columns)
-    if not path_exists(spark, target):
-        whole = rows if initial is None else replace_keys(initial.select(*report.columns), rows,
-                                                           report.keys)
-        write_partitioned(whole, target, report, overwrite="static")
-        return
     from eventloom.sources.event_log import read_report
 
-    prior = read_report(spark, target, report)
-    if report.date_column:
-        touched = rows.select(report.date_column).distinct()
-        prior = prior.join(touched, report.date_column, "left_semi")
-    merged = materialize(replace_keys(prior, rows, report.keys))
-    write_partitioned(merged, target, report, mode="overwrite")
-
-
-def overwrite_table(rows: DataFrame, target: str, report: Report | None = None) -> None:
-    """Replace a whole table; the rows are materialized first, so they may read it."""
-    rows = materialize(rows)
-    writer = rows.write.mode("overwrite")
-    if report is not None and report.date_column:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(report.date_column)
-    writer.parquet(target)
+    spark = rows.sparkSession
+    rows = rows.select(*report.columns)
+    finish_write(spark, target, report)
+    if path_exists(spark, target):
+        prior = read_report(spark, target, report)
+        if report.date_column:
+            prior = prior.join(rows.select(report.date_column).distinct(), report.date_column,
+                               "left_semi")
+    else:
+        prior = initial
+    replace_rows(rows if prior is None else replace_keys(prior.select(*report.columns), rows, report.keys),
+                 target, report)
 
 
 def write_snapshot(rows: DataFrame, target: str, mode: str = "errorifexists") -> None:
@@ -90,12 +122,6 @@ def write_snapshot(rows: DataFrame, target: str, mode: str = "errorifexists") ->
     rows.write.mode(mode).parquet(target)
 
 
-def coalesce_measures(df: DataFrame, report: Report) -> DataFrame:
-    """Nulls in measures read as 0 (for merges)."""
-    return df.select(*[F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)).alias(c)
-                       if c in report.measures else F.col(c) for c in report.columns])
-
-
 def null_safe_semi(left: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
     """Rows of ``left`` whose key (nulls equal) occurs in ``keys_df``."""
     return _null_safe_join(left.alias("l"), keys_df.select(*keys).distinct().alias("k"), keys,
@@ -116,25 +142,21 @@ def replace_groups(rows: DataFrame, target: str, report: Report, group_keys, gro
 
     spark = rows.sparkSession
     rows = rows.select(*report.columns)
+    finish_write(spark, target, report)
     if base is not None:
         rows = replace_keys(base.join(groups, group_keys, "left_semi"), rows, report.keys)
     date = report.date_column
     if not path_exists(spark, target):
-        if initial is None:
-            write_partitioned(rows, target, report, overwrite="static")
-        else:
+        if initial is not None:
             others = initial.select(*report.columns).join(groups, group_keys, "left_anti")
-            write_partitioned(others.unionByName(rows), target, report, overwrite="static")
+            rows = others.unionByName(rows)
+        replace_rows(rows, target, report)
         return
     prior = read_report(spark, target, report)
-    others = prior.join(groups, group_keys, "left_anti")
+    rows = materialize(rows)
     affected = (prior.join(groups, group_keys, "left_semi").select(date)
                 .unionByName(rows.select(date)).distinct())
-    final = materialize(others.join(affected, date, "left_semi").unionByName(rows))
-    emptied = affected.join(final.select(date).distinct(), date, "left_anti").limit(1).count()
-    if emptied:
-        whole = materialize(others.unionByName(rows))
-        whole.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-            .partitionBy(date).parquet(target)
-    else:
-        write_partitioned(final, target, report)
+    final = materialize(prior.join(groups, group_keys, "left_anti")
+                        .join(affected, date, "left_semi").unionByName(rows))
+    emptied = affected.join(final.select(date).distinct(), date, "left_anti")
+    replace_rows(final.unionByName(emptied_dates(emptied, report)), target, report)

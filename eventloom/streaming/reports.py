@@ -34,7 +34,7 @@ from eventloom.schemas import (
     Vocabulary,
 )
 from eventloom.sources import read_report, stream_events, upsert_report
-from eventloom.sources.sinks import materialize, replace_groups, null_safe_semi
+from eventloom.sources.sinks import null_safe_semi, replace_groups, replace_rows
 from eventloom.streaming.state import PartialStore
 
 FORM_SCOPE = ["analyticskey", "formid"]
@@ -152,8 +152,8 @@ class WorkflowBatch:
         prior = self._base(spark, "definitions", DEFINITIONS)
         if prior is not None:
             known = known.unionByName(workflow.stored_candidates(prior))
-        materialize(workflow.latest_per_key(known, self.vocab)).write.mode("overwrite").parquet(
-            _table(self.root, "definitions"))
+        replace_rows(workflow.latest_per_key(known, self.vocab), _table(self.root, "definitions"),
+                     DEFINITIONS)
 
 
 def _sum_edges(parts: DataFrame) -> DataFrame:
@@ -171,9 +171,7 @@ class PathsBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self.edges.put(paths.page_paths(paths.page_edges(batch, self.vocab)), batch_id)
-        totals = _sum_edges(self.edges.read(spark))
-        materialize(totals).select(*PAGE_PATHS.columns).write.mode("overwrite").parquet(
-            _table(self.root, "page_paths"))
+        replace_rows(_sum_edges(self.edges.read(spark)), _table(self.root, "page_paths"), PAGE_PATHS)
 
 
 def run_stream(spark: SparkSession, source: str, handler, checkpoint: str,

@@ -2,17 +2,19 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventloom.functions import java_trim, parse_decimal, parse_instant, parse_long, written_date
 from eventloom.operators import events as ev
-from eventloom.operators import paths, workflow
+from eventloom.operators import fields, paths, workflow
 from eventloom.operators.rollup import apply_retention, merge_rollup
 from eventloom.plans.refresh import refresh_reports, seed_table, table_path
 from eventloom.schemas import REPORTS
-from eventloom.sources import read_report, upsert_report
+from eventloom.sources import read_report, sinks, upsert_report
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.events import event, log, ts
@@ -327,3 +329,51 @@ def test_quarantine_splits_the_log_exactly(spark, odd_dir):
     assert reasons <= {"no_tenant", "unknown_type", "bad_form_id", "bad_date", "bad_definition",
                        "bad_version", "bad_task"}
     assert passed.where(ev.quarantine_reason().isNotNull()).count() == 0
+
+
+def test_totals_keep_all_decimals_and_survive_oversized_ones(spark):
+    times = ["0.0000004"] * 5 + ["0.1234567", "-", None]  # made-up interaction times
+    blurs = log(spark, [event("2024-03-02 10:00:00", "forms", "A", "FIELD_BLUR",
+                              {"formId": "1", "fieldName": "f", "interactionTime": t}) for t in times])
+    row = fields.field_interactions(ev.form_events(blurs)).first()
+    assert (row.interactions, row.totaltime) == (8, 0.1234587)
+
+    def daily(*durations):
+        return workflow.process_daily(ev.workflow_events(log(spark, [
+            event("2024-03-02 10:00:00", "workflow", "A", "INSTANCE_COMPLETE",
+                  {"definitionId": "1", "definitionVersionId": "1", "date": "2024-03-02", "duration": d})
+            for d in durations]))).first().totalduration
+
+    assert daily("0.9999999") == 0 and daily("0.9999999", "0.0000001") == 1
+    assert daily("9000000000000000000", "9000000000000000000") is None
+
+
+class Stopped(Exception):
+    """Raised in place of a process that is killed."""
+
+
+@pytest.mark.parametrize("domain", ["forms", "workflow", "paths"])
+def test_a_write_stopped_after_deleting_is_completed(spark, monkeypatch, domain):
+    """The table's files are gone when the run stops; the next run has all rows again."""
+    def day(n):  # made-up events of three applications
+        return [event(f"2024-03-0{n} 10:00:00", "forms", "A", "FORM_VIEW", {"formId": str(n), "userId": "1"}),
+                event(f"2024-03-0{n} 10:00:00", "workflow", "A", "INSTANCE_CREATE",
+                      {"definitionId": str(n), "definitionVersionId": "1", "date": f"2024-03-0{n}"}),
+                event(f"2024-03-0{n} 10:00:00", "pages", "A", "view", {"referrer": "a"}, {"url": str(n)})]
+
+    name = {"forms": "form_daily", "workflow": "process_daily", "paths": "page_paths"}[domain]
+    whole, root, once = [*day(1), *day(2)], tempfile.mkdtemp(), tempfile.mkdtemp()
+    refresh_reports(log(spark, day(1)), root, domain, as_of="2024-03-05")
+    with monkeypatch.context() as broken:
+        def stop(rows, target, *args, **options):
+            shutil.rmtree(target)
+            raise Stopped
+        broken.setattr(sinks, "write_partitioned", stop)
+        with pytest.raises(Stopped):
+            refresh_reports(log(spark, whole), root, domain, as_of="2024-03-05")
+    sinks.finish_write(spark, f"{root}/{name}", REPORTS[name])
+    assert read_report(spark, f"{root}/{name}", name).count() > 0
+    refresh_reports(log(spark, whole), root, domain, as_of="2024-03-05")
+    refresh_reports(log(spark, whole), once, domain, as_of="2024-03-05")
+    rows = [sorted(map(str, read_report(spark, f"{r}/{name}", name).collect())) for r in (root, once)]
+    assert rows[0] == rows[1] and len(rows[0]) >= 2

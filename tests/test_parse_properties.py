@@ -2,7 +2,7 @@
 
 import datetime as dt
 import re
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+from decimal import ROUND_DOWN, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,9 +30,8 @@ def decimal_rule(s):
         return None
     with localcontext() as ctx:
         ctx.prec = 200
-        value = Decimal(t).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
-    # decimal(38,6) holds at most 32 digits before the point.
-    return value if abs(value) < Decimal(10) ** 32 else None
+        value = Decimal(t).quantize(Decimal("1e-18"), rounding=ROUND_DOWN)
+    return value if abs(value) < Decimal(10) ** 20 else None
 
 
 def date_rule(s):
