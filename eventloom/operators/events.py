@@ -87,9 +87,12 @@ def _strict(parsed: Column, raw: Column, what: str) -> Column:
 
 
 def form_events(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY,
-                require_keys: bool = True, strict: bool = False) -> DataFrame:
+                require_keys: bool = True, strict: bool = False,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed form events: one row per event of the forms application.
 
+    Columns of ``events`` named in ``keep`` are carried along.
+
     With ``require_keys`` (the default for metrics) rows without a tenant or a
     valid form id are skipped; with ``strict`` a present but malformed form or
     user id fails the job instead.  ``interaction_time`` is kept as
@@ -113,6 +116,7 @@ def form_events(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY,
         ctx[vocab.session_key].alias("session_id"),
         ep[vocab.field_name_key].alias("field_name"),
         parse_decimal(ep[vocab.interaction_time_key]).alias("interaction_time"),
+        *keep,
     )
     if require_keys:
         df = df.where(F.col("analyticskey").isNotNull() & F.col("formid").isNotNull())

@@ -117,6 +117,25 @@ def field_dropoffs(fe: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Dat
             .agg(F.count(F.lit(1)).alias("dropoffs")))
 
 
+def form_field_funnel(fe: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """reached, submitted: users per (tenant, form, day) and field, and those who submitted that day.
+
+    The row with a null field counts the users of the form as a whole.  Each user's fields
+    of a day are gathered first, so both levels and the submits come from one pass.
+    """
+    reaching = (vocab.started_filling, vocab.field_focus, vocab.field_blur, vocab.field_empty,
+                vocab.field_validation_error)
+    field = F.when(F.col("eventid").isin(*reaching), F.col("field_name"))
+    users = (fe.where("user_id is not null").groupBy("analyticskey", "formid", "date", "user_id")
+             .agg(F.collect_set(field).alias("fields"),
+                  F.bool_or(F.col("eventid") == vocab.form_submit).alias("submits")))
+    whole = F.array(F.lit(None).cast("string"))
+    return (users.select("analyticskey", "formid", "date", "submits",
+                         F.explode(F.concat(whole, "fields")).alias("field"))
+            .groupBy("analyticskey", "formid", "date", "field")
+            .agg(F.count("*").alias("reached"), F.count_if("submits").alias("submitted")))
+
+
 def field_average_time(fe: DataFrame, cutoff: Instant = None,
                        vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Interactions and time of each field over the whole period, with their average.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventloom.operators import events as ev
 from eventloom.operators import fields, forms, paths, quality, visits, workflow
-from eventloom.schemas import REPORTS
+from eventloom.schemas import DAILY_REPORTS, REPORTS, TASK_LOG_SCHEMA
 from eventloom.session import run_dir
 from eventloom.sources import read_events, read_report
 
@@ -687,3 +687,88 @@ def page_session_windows(spark: SparkSession, data_dir: str,
 
     return _window_job(spark, data_dir, "page_session_windows", page_sessions_stream,
                        max_files_per_trigger)
+
+
+# --- people, waiting tasks and published figures -----------------------------------------------
+
+def pages_before_submit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page people viewed last before they submitted each form."""
+    from eventloom.operators import last_pages
+
+    return last_pages.pages_before_submit(load_events(spark, data_dir))
+
+
+def task_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many workflow tasks wait at the end of each day, and how long the oldest has waited."""
+    from eventloom.operators import tasks
+
+    return tasks.task_backlog_daily(
+        spark.read.schema(TASK_LOG_SCHEMA).parquet(_path(data_dir, "task_log")))
+
+
+def form_field_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users reached each field of a form each day, and how many of them submitted."""
+    return fields.form_field_funnel(_fe(spark, data_dir))
+
+
+def session_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known people that each session is linked with through events in common."""
+    from eventloom.operators import identity
+
+    return identity.session_owners(load_events(spark, data_dir))
+
+
+def pseudonymized_log(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """A copy of the log for analysts, with pseudonyms for user ids and without addresses.
+
+    Without a ``secret`` the run uses a new one that nobody keeps.
+    """
+    import secrets
+
+    from eventloom.operators import identity
+
+    target = f"{run_dir(spark, 'pseudonymized_log')}/event_log"
+    identity.pseudonymize(load_events(spark, data_dir), secret or secrets.token_bytes(32)).write.parquet(target)
+    return read_events(spark, target)
+
+
+def form_figures_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's form figures as they stood after every day on which late events changed them."""
+    from eventloom.plans import arrivals
+
+    root = run_dir(spark, "form_figures_as_known")
+    arrivals.store_by_arrival_day(load_events(spark, data_dir), f"{root}/arrivals")
+    arrivals.count_new_arrivals(spark, f"{root}/arrivals", f"{root}/figures")
+    return arrivals.figures_as_known(spark, f"{root}/figures")
+
+
+def page_paths_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's page-to-page counts, published as snapshots that can't be overwritten."""
+    from eventloom.plans import monthly
+
+    target, events = run_dir(spark, "page_paths_monthly"), load_events(spark, data_dir)
+    for month in monthly.months_of(events):
+        monthly.publish_month(events, month, target)
+    return monthly.published_months(spark, target)
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
+    """Where the stored daily reports disagree with the event log, counted per report and date."""
+    from eventloom.plans import reconcile
+
+    return reconcile.reconcile_reports(
+        load_events(spark, data_dir), _stored_frames(spark, data_dir, DAILY_REPORTS), today,
+        run_dir(spark, "report_reconciliation"))
+
+
+def abandoned_forms_stream(spark: SparkSession, data_dir: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the log into a current list of the people who left a form unfinished."""
+    from eventloom.sources import stream_events
+    from eventloom.streaming import abandoned
+    from eventloom.streaming.totals import stream_changes
+
+    root = run_dir(spark, "abandoned_forms_stream")
+    events = stream_events(spark, _path(data_dir, "event_log"), max_files_per_trigger)
+    stream_changes(abandoned.form_activity(events), f"{root}/activity", f"{root}/_checkpoint")
+    return abandoned.abandoned_forms(spark, f"{root}/activity")

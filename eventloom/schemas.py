@@ -18,6 +18,17 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("eventproperties", T.MapType(T.StringType(), T.StringType())),
     T.StructField("userid", T.StringType()),
 ])
+# Messages about single workflow tasks, a feed of its own.
+TASK_LOG_SCHEMA = T.StructType([
+    T.StructField("messageid", T.LongType()),
+    T.StructField("createdate", T.TimestampType()),
+    T.StructField("analyticskey", T.StringType()),
+    T.StructField("eventid", T.StringType()),
+    T.StructField("tasktokenid", T.LongType()),
+    T.StructField("processversionid", T.LongType()),
+    T.StructField("taskid", T.LongType()),
+    T.StructField("assigneeid", T.LongType()),
+])
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 
 
@@ -112,6 +123,7 @@ class Vocabulary:
     form_submit: str = "FORM_SUBMIT"
     started_filling: str = "FIELD_STARTED_FILLING"
     field_blur: str = "FIELD_BLUR"
+    field_focus: str = "FIELD_FOCUS"
     field_empty: str = "FIELD_EMPTY"
     field_validation_error: str = "FIELD_VALIDATION_ERROR"
     form_types: tuple[str, ...] = (
