@@ -127,6 +127,20 @@ def latest_per_key(candidates: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY
             .select(*DEFINITIONS.columns, *keep))
 
 
+def latest_changes(changes: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """The winning dated change per (tenant, definition) as a state candidate.
+
+    The same choice as ``latest_per_key``, written as one aggregate so that it also works on
+    a stream.
+    """
+    first = F.struct((-F.unix_micros("changed_at")).alias("age"), change_rank(vocab).alias("rank"),
+                     F.isnull("title").alias("untitled"), "title", F.isnull("active").alias("unknown"),
+                     "active", "deleted", "changed_at", "change")
+    best = (changes.where("changed_at is not null").groupBy(*DEFINITION_KEYS)
+            .agg(F.min(first).alias("best")).select(*DEFINITION_KEYS, "best.*"))
+    return change_candidates(best)
+
+
 def change_candidates(changes: DataFrame) -> DataFrame:
     """Dated changes as state candidates (``source_rank`` 0 ranks them above stored rows)."""
     return (changes.where(F.col("changed_at").isNotNull())

@@ -645,48 +645,52 @@ def workflow_stream(spark: SparkSession, data_dir: str,
 def page_paths_stream(spark: SparkSession, data_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log into the navigation table; each edge counted once per event."""
-    from eventloom.streaming.reports import stream_reports
+    from eventloom.streaming.reports import current_page_paths, stream_reports
 
     root = run_dir(spark, "page_paths_stream")
     stream_reports(spark, _path(data_dir, "event_log"), root, "paths", f"{root}/_checkpoint",
                    max_files_per_trigger=max_files_per_trigger)
-    return _read_back(spark, root, "page_paths")
+    return current_page_paths(spark, root)
 
 
-def _window_job(spark, data_dir, job, make, max_files_per_trigger):
-    from eventloom.streaming.windows import run_window_stream
+def _streamed(spark, data_dir, job, aggregate, keys, max_files_per_trigger):
+    """The rows that a streaming aggregate of the log ends with."""
+    from eventloom.sources import stream_events
+    from eventloom.streaming.totals import current_rows, stream_changes
 
     root = run_dir(spark, job)
-    handler = make(f"{root}/_state")
-    return run_window_stream(spark, _path(data_dir, "event_log"), handler, f"{root}/_checkpoint",
-                             max_files_per_trigger)
+    events = stream_events(spark, _path(data_dir, "event_log"), max_files_per_trigger)
+    stream_changes(aggregate(events), f"{root}/changes", f"{root}/_checkpoint")
+    return current_rows(spark, f"{root}/changes", keys)
 
 
 def tenant_event_counts_5min(spark: SparkSession, data_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming event counts per tenant and application in five-minute windows."""
-    from eventloom.streaming.windows import tenant_event_counts_stream
+    from eventloom.streaming import windows
 
-    return _window_job(spark, data_dir, "tenant_event_counts_5min", tenant_event_counts_stream,
-                       max_files_per_trigger)
+    return _streamed(spark, data_dir, "tenant_event_counts_5min", windows.tenant_event_counts,
+                     ["analyticskey", "applicationid", "window_start"], max_files_per_trigger)
 
 
 def form_views_sliding_hour(spark: SparkSession, data_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming form views in one-hour windows sliding every five minutes."""
-    from eventloom.streaming.windows import form_views_sliding_stream
+    from eventloom.streaming import windows
 
-    return _window_job(spark, data_dir, "form_views_sliding_hour", form_views_sliding_stream,
-                       max_files_per_trigger)
+    return windows.form_view_windows(
+        _streamed(spark, data_dir, "form_views_sliding_hour", windows.form_view_slots,
+                  ["analyticskey", "formid", "slot"], max_files_per_trigger))
 
 
 def page_session_windows(spark: SparkSession, data_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming activity sessions of visits, split by 30 minutes without events."""
-    from eventloom.streaming.windows import page_sessions_stream
+    from eventloom.streaming import windows
 
-    return _window_job(spark, data_dir, "page_session_windows", page_sessions_stream,
-                       max_files_per_trigger)
+    return windows.session_report(windows.listed_sessions(
+        _streamed(spark, data_dir, "page_session_windows", windows.streaming_sessions,
+                  windows.VISIT_KEYS, max_files_per_trigger)))
 
 
 # --- people, waiting tasks and published figures -----------------------------------------------
@@ -764,11 +768,8 @@ def report_reconciliation(spark: SparkSession, data_dir: str, today: str = TODAY
 def abandoned_forms_stream(spark: SparkSession, data_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log into a current list of the people who left a form unfinished."""
-    from eventloom.sources import stream_events
     from eventloom.streaming import abandoned
-    from eventloom.streaming.totals import stream_changes
 
-    root = run_dir(spark, "abandoned_forms_stream")
-    events = stream_events(spark, _path(data_dir, "event_log"), max_files_per_trigger)
-    stream_changes(abandoned.form_activity(events), f"{root}/activity", f"{root}/_checkpoint")
-    return abandoned.abandoned_forms(spark, f"{root}/activity")
+    return abandoned.abandoned_forms(_streamed(
+        spark, data_dir, "abandoned_forms_stream", abandoned.form_activity, abandoned.PERSON,
+        max_files_per_trigger))

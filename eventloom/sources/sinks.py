@@ -122,12 +122,6 @@ def write_snapshot(rows: DataFrame, target: str, mode: str = "errorifexists") ->
     rows.write.mode(mode).parquet(target)
 
 
-def null_safe_semi(left: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
-    """Rows of ``left`` whose key (nulls equal) occurs in ``keys_df``."""
-    return _null_safe_join(left.alias("l"), keys_df.select(*keys).distinct().alias("k"), keys,
-                           "left_semi")
-
-
 def replace_groups(rows: DataFrame, target: str, report: Report, group_keys, groups: DataFrame,
                    base: DataFrame | None = None, initial: DataFrame | None = None) -> None:
     """Make the rows of the given groups (for example (tenant, form) pairs) equal ``rows``.

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions import parse_long, utc_date
 from eventloom.schemas import DEFAULT_VOCABULARY, Vocabulary
-from eventloom.streaming.totals import current_rows
 
 PERSON = ["analyticskey", "formid", "user_id"]
 
@@ -30,13 +29,12 @@ def form_activity(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) ->
             .agg(F.max("createdate").alias("last_active_at"), F.max("day").alias("last_day")))
 
 
-def abandoned_forms(spark: SparkSession, target: str) -> DataFrame:
+def abandoned_forms(people: DataFrame) -> DataFrame:
     """last_active_at, idle_days of people who left a form on a day before today, unsubmitted.
 
-    Reads what ``stream_changes`` stored of ``form_activity``.  People who return or submit
+    ``people`` are the current rows of ``form_activity``.  People who return or submit
     leave the list, and all idle days follow the newest event.
     """
-    people = current_rows(spark, target, PERSON)
     today = people.select(F.max(utc_date(F.col("last_active_at"))).alias("today"))
     return (people.where("formid is not null").crossJoin(F.broadcast(today))
             .where("last_day.date < today and not last_day.submitted")

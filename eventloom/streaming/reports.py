@@ -1,18 +1,20 @@
 """Streams that keep form, field, workflow and page-path reports equal to a batch refresh.
 
 The log is read as a file stream in arrival order.  The report tables start
-from the stored reports given as ``base``.  Every micro-batch
+from the stored reports given as ``base``.  Workflow reports and page paths are plain
+aggregates, which Spark's streaming state holds; a batch writes the rows it changed.
+
+The form report counts first views and absences, which need a form's whole history and so
+are no plain aggregate.  There every micro-batch
 
 1. writes mergeable partial aggregates of its events (replay-safe, see ``state``),
-2. finds the report groups it touches (forms, or workflow keys, or page pairs),
-3. recomputes those groups from the merged partials, and
+2. finds the forms it touches,
+3. recomputes those forms from the merged partials, and
 4. rewrites only the date partitions holding them.
 
-Late rows simply land in the partials of their own dates, and a group's value is
-always recomputed from all partials, so after any sequence of batches, stops and
-restarts the tables equal one batch refresh over the same events.  No streaming
-state store or watermark is used: a watermark would forget first views and
-change the counts.
+Late rows land in the rows of their own dates, so after any sequence of batches, stops and
+restarts the tables equal one batch refresh over the same events.  There is no watermark:
+it would drop late rows and forget first views.
 """
 
 from __future__ import annotations
@@ -31,11 +33,13 @@ from eventloom.schemas import (
     PAGE_PATHS,
     PROCESS_DAILY,
     TASK_DAILY,
+    Report,
     Vocabulary,
 )
 from eventloom.sources import read_report, stream_events, upsert_report
-from eventloom.sources.sinks import null_safe_semi, replace_groups, replace_rows
+from eventloom.sources.sinks import materialize, replace_groups
 from eventloom.streaming.state import PartialStore
+from eventloom.streaming.totals import current_rows, stream_changes
 
 FORM_SCOPE = ["analyticskey", "formid"]
 
@@ -99,92 +103,52 @@ class FormsBatch:
                        touched, base_field, initial=base_field)
 
 
-class WorkflowBatch:
-    """Batch handler for the process, task and definition reports."""
-
-    def __init__(self, target_root: str, base: dict[str, str] | None = None,
-                 vocab: Vocabulary = DEFAULT_VOCABULARY):
-        self.root, self.base, self.vocab = target_root, base or {}, vocab
-        state = _table(target_root, "_state")
-        self.process = PartialStore(state, "process", workflow.combine_process)
-        self.tasks = PartialStore(state, "tasks", workflow.combine_tasks)
-        self.changes = PartialStore(
-            state, "definition_changes",
-            lambda parts: workflow.latest_per_key(parts, vocab, keep=("change", "source_rank")))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        we = ev.workflow_events(batch, self.vocab).persist()
-        pp = workflow.process_partials(we, self.vocab)
-        tp = workflow.task_partials(we, self.vocab)
-        p_keys = pp.select(*workflow.PROCESS_KEYS).persist()
-        t_keys = tp.select(*workflow.TASK_KEYS).persist()
-        changes = workflow.change_candidates(workflow.definition_changes(we, self.vocab)).persist()
-        try:
-            self.process.put(pp, batch_id)
-            self.tasks.put(tp, batch_id)
-            proc = workflow.process_report(workflow.combine_process(
-                self.process.read(spark).join(p_keys, workflow.PROCESS_KEYS, "left_semi")))
-            upsert_report(proc, _table(self.root, "process_daily"), PROCESS_DAILY,
-                          self._base(spark, "process_daily", PROCESS_DAILY))
-            task = workflow.task_report(workflow.combine_tasks(
-                null_safe_semi(self.tasks.read(spark), t_keys, workflow.TASK_KEYS)))
-            upsert_report(task, _table(self.root, "task_daily"), TASK_DAILY,
-                          self._base(spark, "task_daily", TASK_DAILY))
-            self.changes.put(changes, batch_id)
-            self._write_definitions(spark)
-        finally:
-            for df in (changes, t_keys, p_keys, we):
-                df.unpersist()
-
-    def _base(self, spark, name, report):
-        if name not in self.base:
-            return None
-        return read_report(spark, self.base[name], report)
-
-    def _write_definitions(self, spark: SparkSession) -> None:
-        """The latest of all changes read so far and the rows stored at the start.
-
-        The changes are kept per batch, so a run ended during a write loses none of them:
-        the batch is replayed and the table written again from the same changes.
-        """
-        known = self.changes.read(spark)
-        prior = self._base(spark, "definitions", DEFINITIONS)
-        if prior is not None:
-            known = known.unionByName(workflow.stored_candidates(prior))
-        replace_rows(workflow.latest_per_key(known, self.vocab), _table(self.root, "definitions"),
-                     DEFINITIONS)
-
+def workflow_totals(spark: SparkSession, source: str, target_root: str, checkpoint: str,
+                    base: dict[str, str] | None = None, processing_time: str | None = None,
+                    max_files_per_trigger: int | None = None,
+                    vocab: Vocabulary = DEFAULT_VOCABULARY) -> list:
+    """One stream per workflow report; Spark's state holds its aggregate.
 
-def _sum_edges(parts: DataFrame) -> DataFrame:
-    return (parts.groupBy("source", "destination")
-            .agg(F.sum("total").cast("bigint").alias("total")))
+    A batch gets the rows it changed with their totals over all events so far, and upserts
+    these.  Writing a total twice changes nothing, so a replayed batch does no harm.
+    """
+    def stored(name: str) -> DataFrame | None:
+        return read_report(spark, base[name], name) if name in (base or {}) else None
 
+    def definitions(latest: DataFrame) -> DataFrame:
+        known = stored("definitions")
+        if known is not None:
+            mine = known.join(latest.select(*workflow.DEFINITION_KEYS), workflow.DEFINITION_KEYS, "left_semi")
+            latest = latest.unionByName(workflow.stored_candidates(mine))
+        return workflow.latest_per_key(latest, vocab)
 
-class PathsBatch:
-    """Batch handler for the navigation table: per-batch edge counts, summed."""
+    events = ev.workflow_events(stream_events(spark, source, max_files_per_trigger), vocab)
+    totals = [
+        (PROCESS_DAILY, workflow.process_partials(events, vocab), workflow.process_report),
+        (TASK_DAILY, workflow.task_partials(events, vocab), workflow.task_report),
+        (DEFINITIONS, workflow.latest_changes(workflow.definition_changes(events, vocab), vocab), definitions),
+    ]
 
-    def __init__(self, target_root: str, vocab: Vocabulary = DEFAULT_VOCABULARY):
-        self.root, self.vocab = target_root, vocab
-        self.edges = PartialStore(_table(target_root, "_state"), "page_edges", _sum_edges)
+    def upsert(report: Report, finish):
+        def store(changed: DataFrame, batch_id: int) -> None:
+            upsert_report(finish(materialize(changed)), _table(target_root, report.name), report,
+                          stored(report.name))
+        return store
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.edges.put(paths.page_paths(paths.page_edges(batch, self.vocab)), batch_id)
-        replace_rows(_sum_edges(self.edges.read(spark)), _table(self.root, "page_paths"), PAGE_PATHS)
+    return [run_stream(total, upsert(report, finish), f"{checkpoint}/{report.name}", processing_time, "update")
+            for report, total, finish in totals]
 
 
-def run_stream(spark: SparkSession, source: str, handler, checkpoint: str,
-               processing_time: str | None = None, max_files_per_trigger: int | None = None):
-    """Run ``handler`` for every micro-batch of the log.
+def run_stream(rows: DataFrame, handler, checkpoint: str, processing_time: str | None = None,
+               mode: str = "append"):
+    """Run ``handler`` for every micro-batch of a stream.
 
     Without ``processing_time`` the stream processes everything available and
     stops (``availableNow``); with it the query keeps running on that trigger and
     is returned.  Progress lives in ``checkpoint``, so a restart resumes after the
     last committed batch.
     """
-    stream = stream_events(spark, source, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(handler)
+    writer = (rows.writeStream.outputMode(mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
@@ -197,17 +161,26 @@ def stream_reports(spark: SparkSession, source: str, target_root: str, domain: s
                    checkpoint: str, as_of=None, base: dict[str, str] | None = None,
                    processing_time: str | None = None,
                    max_files_per_trigger: int | None = None,
-                   vocab: Vocabulary = DEFAULT_VOCABULARY):
+                   vocab: Vocabulary = DEFAULT_VOCABULARY) -> list:
     """Keep the tables of one domain ('forms', 'workflow', 'paths') under ``target_root``
-    current while the log at ``source`` grows.  ``base`` maps report names to the stored
-    tables the reports started from; their rows survive where the log has no key.
-    ``as_of`` fixes the day drop-offs are measured on; by default it follows the newest event."""
+    current while the log at ``source`` grows; returns the streaming queries.
+
+    ``base`` maps report names to the stored tables the reports started from; their rows
+    survive where the log has no key.  ``as_of`` fixes the day drop-offs are measured on; by
+    default it follows the newest event.  Page paths are stored as changes, which
+    ``current_page_paths`` reads."""
+    if domain == "workflow":
+        return workflow_totals(spark, source, target_root, checkpoint, base, processing_time,
+                               max_files_per_trigger, vocab)
+    events = stream_events(spark, source, max_files_per_trigger)
     if domain == "forms":
-        handler = FormsBatch(target_root, as_of, base, vocab)
-    elif domain == "workflow":
-        handler = WorkflowBatch(target_root, base, vocab)
-    elif domain == "paths":
-        handler = PathsBatch(target_root, vocab)
-    else:
-        raise ValueError(f"unknown domain {domain!r}")
-    return run_stream(spark, source, handler, checkpoint, processing_time, max_files_per_trigger)
+        return [run_stream(events, FormsBatch(target_root, as_of, base, vocab), checkpoint, processing_time)]
+    if domain == "paths":
+        return [stream_changes(paths.page_paths(paths.page_edges(events, vocab)),
+                               _table(target_root, "page_path_changes"), checkpoint, processing_time)]
+    raise ValueError(f"unknown domain {domain!r}")
+
+
+def current_page_paths(spark: SparkSession, target_root: str) -> DataFrame:
+    """The navigation table that the 'paths' stream keeps under ``target_root``."""
+    return current_rows(spark, _table(target_root, "page_path_changes"), list(PAGE_PATHS.keys))

@@ -1,20 +1,22 @@
 """Windowed streaming counts: tumbling and sliding event-time windows, and activity sessions.
 
-Every row counts however late it arrives, so no watermark drops data and no
-unbounded streaming state is kept.  Each micro-batch writes the partial counts
-(or partial sessions) of its own rows, replay-safe by batch id; the result is
-the merge of all partials, which equals one batch computation over every row read.
+Every row counts however late it arrives, so there is no watermark.  Spark's streaming state
+holds the counts and sessions, and ``totals`` stores their changes.  The result equals one
+batch computation over every row read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventloom.operators import events as ev
 from eventloom.schemas import DEFAULT_VOCABULARY, Vocabulary
-from eventloom.streaming.reports import run_stream
-from eventloom.streaming.state import PartialStore
 
 
 def tenant_event_counts(events: DataFrame, width: str = "5 minutes") -> DataFrame:
@@ -24,16 +26,20 @@ def tenant_event_counts(events: DataFrame, width: str = "5 minutes") -> DataFram
             .agg(F.count(F.lit(1)).alias("events")))
 
 
-def form_view_windows(events: DataFrame, width: str = "1 hour", slide: str = "5 minutes",
-                      vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """FORM_VIEW counts per (tenant, form, window start) for sliding windows.
+def form_view_slots(events: DataFrame, slide: str = "5 minutes",
+                    vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """FORM_VIEW counts per (tenant, form, slot start) for slots as wide as windows slide."""
+    fe = ev.form_events(events, vocab).where(F.col("eventid") == vocab.form_view)
+    return (fe.groupBy("analyticskey", "formid", F.window("createdate", slide).start.alias("slot"))
+            .agg(F.count(F.lit(1)).alias("views")))
+
+
+def form_view_windows(slots: DataFrame, width: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
+    """views per (tenant, form, window start) for sliding windows, from the counts per slot.
 
-    Views are counted per ``slide`` first, so only those counts are copied into each window
-    they belong to.  ``width`` is a multiple of ``slide``.
+    Only these counts are copied into each window they belong to.  ``width`` is a multiple
+    of ``slide``.
     """
-    fe = ev.form_events(events, vocab).where(F.col("eventid") == vocab.form_view)
-    slots = (fe.groupBy("analyticskey", "formid", F.window("createdate", slide).start.alias("slot"))
-             .agg(F.count(F.lit(1)).alias("views")))
     return (slots.groupBy("analyticskey", "formid",
                           F.window("slot", width, slide).start.alias("window_start"))
             .agg(F.sum("views").alias("views")))
@@ -92,47 +98,64 @@ def session_report(sessions: DataFrame, gap_minutes: int = 30) -> DataFrame:
                            (F.col("last") + gap).alias("window_end"), "views")
 
 
-class WindowCounts:
-    """Batch handler writing a partial aggregate per batch; ``result`` merges them."""
-
-    def __init__(self, state_root: str, name: str, partial, merge, combine=None):
-        self.store = PartialStore(state_root, name, combine)
-        self.partial, self.merge = partial, merge
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.put(self.partial(batch), batch_id)
-
-    def result(self, spark: SparkSession) -> DataFrame | None:
-        parts = self.store.read(spark)
-        return None if parts is None else self.merge(parts)
-
-
-def _sum_counts(keys, measure):
-    def merge(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure))
-    return merge
-
-
-def tenant_event_counts_stream(state_root: str) -> WindowCounts:
-    merge = _sum_counts(["analyticskey", "applicationid", "window_start"], "events")
-    return WindowCounts(state_root, "tenant_event_counts", tenant_event_counts, merge, merge)
+def _joined(start: np.ndarray, last: np.ndarray, views: np.ndarray, gap: int,
+            visit: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Merge intervals closer than ``gap``, sorted by start and not across ``visit`` numbers.
 
+    Several visits at once need intervals that don't contain one another, such as events.
+    """
+    end = np.maximum.accumulate(last) if visit is None else last
+    begins = np.ones(len(start), bool)
+    begins[1:] = start[1:] >= end[:-1] + gap
+    if visit is not None:
+        begins[1:] |= visit[1:] != visit[:-1]
+    first = np.flatnonzero(begins)
+    return first, start[first], np.maximum.reduceat(last, first), np.add.reduceat(views, first)
 
-def form_views_sliding_stream(state_root: str) -> WindowCounts:
-    merge = _sum_counts(["analyticskey", "formid", "window_start"], "views")
-    return WindowCounts(state_root, "form_view_windows", form_view_windows, merge, merge)
 
+_SPANS = "starts array<bigint>, lasts array<bigint>, views array<bigint>"
 
-def page_sessions_stream(state_root: str, gap_minutes: int = 30) -> WindowCounts:
-    return WindowCounts(
-        state_root, "page_sessions",
-        lambda batch: session_windows(visit_intervals(batch), gap_minutes),
-        lambda parts: session_report(session_windows(parts, gap_minutes), gap_minutes),
-        lambda parts: session_windows(parts, gap_minutes))
 
+def streaming_sessions(events: DataFrame, gap_minutes: int = 30,
+                       vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """The sessions of each visit in a stream, as lists of times in microseconds.
 
-def run_window_stream(spark: SparkSession, source: str, handler: WindowCounts, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame | None:
-    """Process everything available, then return the merged result."""
-    run_stream(spark, source, handler, checkpoint, None, max_files_per_trigger)
-    return handler.result(spark)
+    Spark's state keeps the sessions of every visit; new events open, extend or join them.
+    Events of a visit are merged before they are shuffled, so one very active visit sends
+    few rows to the task that holds its state.
+    """
+    gap = gap_minutes * 60_000_000
+
+    def premerge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                visit = batch.groupby(VISIT_KEYS, dropna=False).ngroup().to_numpy()
+                order = np.lexsort((batch["at"], visit))
+                at = batch["at"].to_numpy()[order]
+                first, start, last, views = _joined(at, at, np.ones(len(at), np.int64), gap, visit[order])
+                yield batch.iloc[order[first]][VISIT_KEYS].assign(start=start, last=last, views=views)
+
+    def extend(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        spans = [np.array(s, np.int64) for s in (state.get if state.exists else ((), (), ()))]
+        for part in parts:
+            spans = [np.concatenate([old, part[c]]) for old, c in
+                     zip(spans, ("start", "last", "views"), strict=True)]
+            order = np.lexsort((spans[1], spans[0]))
+            spans = _joined(*(s[order] for s in spans), gap)[1:]
+        found = tuple(s.tolist() for s in spans)
+        state.update(found)
+        yield pd.DataFrame([[*key, *found]], columns=[*VISIT_KEYS, "starts", "lasts", "views"])
+
+    keys = "analyticskey string, session_id string"
+    return (visit_intervals(events, vocab).select(*VISIT_KEYS, F.unix_micros("start").alias("at"))
+            .mapInPandas(premerge, f"{keys}, start bigint, last bigint, views bigint")
+            .groupBy(*VISIT_KEYS)
+            .applyInPandasWithState(extend, f"{keys}, {_SPANS}", _SPANS, "update", GroupStateTimeout.NoTimeout))
+
+
+def listed_sessions(visits: DataFrame) -> DataFrame:
+    """One row per session from the lists that ``streaming_sessions`` keeps."""
+    spans = F.explode(F.arrays_zip("starts", "lasts", "views")).alias("s")
+    return visits.select(*VISIT_KEYS, spans).select(
+        *VISIT_KEYS, F.timestamp_micros("s.starts").alias("start"),
+        F.timestamp_micros("s.lasts").alias("last"), "s.views")

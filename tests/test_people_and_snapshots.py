@@ -13,7 +13,7 @@ from eventloom.plans import arrivals, catalog, monthly, reconcile
 from eventloom.schemas import DAILY_REPORTS, REPORTS
 from eventloom.sources import stream_events
 from eventloom.streaming import abandoned
-from eventloom.streaming.totals import stream_changes
+from eventloom.streaming.totals import current_rows, stream_changes
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.events import event, log
@@ -145,7 +145,8 @@ def test_the_follow_up_list_changes_with_time_and_returns(spark, tmp_path):
         os.rename(new, source / f"{number[0]}.parquet")
         stream_changes(abandoned.form_activity(stream_events(spark, str(source), 1)),
                        str(tmp_path / "activity"), str(tmp_path / "checkpoint"))
-        return {r.user_id: r.idle_days for r in abandoned.abandoned_forms(spark, str(tmp_path / "activity")).collect()}
+        people = current_rows(spark, str(tmp_path / "activity"), abandoned.PERSON)
+        return {r.user_id: r.idle_days for r in abandoned.abandoned_forms(people).collect()}
 
     def form(day, kind, user):  # made-up form events
         return event(f"2024-03-0{day} 10:00:00", "forms", "A", kind, {"formId": "1", "userId": user})

@@ -2,6 +2,7 @@
 across several batches, a stop and restart, and a replayed batch."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -10,8 +11,9 @@ import pytest
 from eventloom.plans import catalog
 from eventloom.plans.refresh import refresh_reports, seed_table, table_path
 from eventloom.streaming import windows
-from eventloom.streaming.reports import FormsBatch, WorkflowBatch, stream_reports
-from eventloom.sources import read_events
+from eventloom.streaming.reports import FormsBatch, current_page_paths, stream_reports
+from eventloom.streaming.totals import current_rows, stream_changes
+from eventloom.sources import read_events, sinks, stream_events
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.events import event, log
@@ -103,29 +105,57 @@ def test_workflow_stream_equals_refresh(spark, sf_dir, log_parts):
 def test_page_paths_stream_equals_batch(spark, sf_dir, log_parts):
     root = tempfile.mkdtemp(prefix="eventloom-target-")
     _stream_twice(spark, log_parts, "paths", root)
-    assert_same_rows(spark_rows(catalog._read_back(spark, root, "page_paths")),
+    assert_same_rows(spark_rows(current_page_paths(spark, root), ["source", "destination", "total"]),
                      spark_rows(catalog.page_paths(spark, sf_dir)), label="page_paths")
 
 
-@pytest.mark.parametrize("make,batch", [
-    (windows.tenant_event_counts_stream, lambda ev: windows.tenant_event_counts(ev)),
-    (windows.form_views_sliding_stream, lambda ev: windows.form_view_windows(ev)),
-    (windows.page_sessions_stream,
-     lambda ev: windows.session_report(windows.session_windows(windows.visit_intervals(ev)))),
+def _sessions(events):
+    return windows.session_report(windows.session_windows(windows.visit_intervals(events)))
+
+
+@pytest.mark.parametrize("aggregate,keys,finish,batch", [
+    (windows.tenant_event_counts, ["analyticskey", "applicationid", "window_start"], lambda rows: rows,
+     windows.tenant_event_counts),
+    (windows.form_view_slots, ["analyticskey", "formid", "slot"], windows.form_view_windows,
+     lambda events: windows.form_view_windows(windows.form_view_slots(events))),
+    (windows.streaming_sessions, windows.VISIT_KEYS,
+     lambda rows: windows.session_report(windows.listed_sessions(rows)), _sessions),
 ])
-def test_window_streams_equal_batch(spark, sf_dir, log_parts, make, batch):
+def test_window_streams_equal_batch(spark, sf_dir, log_parts, aggregate, keys, finish, batch):
     root = tempfile.mkdtemp(prefix="eventloom-target-")
     source = _source_with(log_parts, PARTS // 2)
-    handler = make(os.path.join(root, "_state"))
-    checkpoint = os.path.join(root, "_checkpoint")
-    windows.run_window_stream(spark, source, handler, checkpoint, 1)
+
+    def run():
+        stream_changes(aggregate(stream_events(spark, source, 1)), f"{root}/changes", f"{root}/_checkpoint")
+
+    run()
     for i in range(PARTS // 2, PARTS):
         _link(log_parts[i], source, i)
-    got = windows.run_window_stream(spark, source, handler, checkpoint, 1)
+    run()
     want = batch(catalog.load_events(spark, sf_dir))
+    got = finish(current_rows(spark, f"{root}/changes", keys))
     assert_same_rows(spark_rows(got, want.columns), spark_rows(want), label="windows")
 
 
+def test_a_batch_stores_only_what_it_changes(spark, tmp_path):
+    """Made-up page moves: the second file holds one of them again."""
+    source = str(tmp_path / "log")
+    os.mkdir(source)
+
+    def arrive(name, urls):
+        rows = [event("2024-03-01 10:00:00", "pages", "A", "view", {"referrer": "home"}, {"url": u}) for u in urls]
+        log(spark, rows).coalesce(1).write.parquet(str(tmp_path / name))
+        os.rename(next((tmp_path / name).glob("part-*")), f"{source}/{name}.parquet")
+        stream_reports(spark, source, str(tmp_path), "paths", str(tmp_path / "checkpoint"))
+
+    arrive("first", ["a", "b", "c"])
+    arrive("second", ["b"])
+    changes = spark.read.parquet(str(tmp_path / "page_path_changes"))
+    assert [tuple(r) for r in changes.where("batch = 1").collect()] == [("home", "b", 2, 1)]
+    got = {r.destination: r.total for r in current_page_paths(spark, str(tmp_path)).collect()}
+    assert got == {"a": 1, "b": 2, "c": 1}
+
+
 def test_partial_store_compaction_keeps_totals(spark):
     from pyspark.sql import functions as F
 
@@ -186,20 +216,34 @@ def test_daily_refreshes_and_streams_equal_one_refresh(spark):
     assert _form_rows(spark, streamed) == want
 
 
-def test_definitions_survive_an_interrupted_batch(spark, monkeypatch):
-    def change(processid, at):  # made-up definition events
-        return log(spark, [event(f"2024-03-0{at} 10:00:00", "workflow", "A", "DEFINITION_CREATE",
-                                 {"definitionId": processid, "title": "Leave", "active": "true",
-                                  "date": f"2024-03-0{at}T10:00:00"}, {}, "1")])
+def test_workflow_stream_survives_a_stop_during_a_write(spark, monkeypatch, tmp_path):
+    source, root = str(tmp_path / "log"), str(tmp_path / "reports")
+    os.mkdir(source)
+
+    def arrive(day):  # made-up definitions, instances and tasks
+        common = {"definitionId": day, "definitionVersionId": day, "taskId": day, "title": "Leave",
+                  "active": "true", "date": f"2024-03-0{day}T10:00:00"}
+        rows = [event(f"2024-03-0{day} 10:00:00", "workflow", "A", kind, common)
+                for kind in ("DEFINITION_CREATE", "INSTANCE_CREATE", "TASK_COMPLETE")]
+        log(spark, rows).coalesce(1).write.parquet(str(tmp_path / day))
+        os.rename(next((tmp_path / day).glob("part-*")), f"{source}/{day}.parquet")
+
+    def run():
+        stream_reports(spark, source, root, "workflow", str(tmp_path / "checkpoint"))
 
-    root = tempfile.mkdtemp(prefix="eventloom-")
-    WorkflowBatch(root)(change("1", 1), 0)
+    arrive("1")
+    run()
+    arrive("2")
     with monkeypatch.context() as broken:
-        def stop(*args):
+        def stop(rows, target, report):
+            for row in rows.select("date").distinct().collect():  # an overwrite deletes these first
+                shutil.rmtree(f"{target}/date={row.date}", ignore_errors=True)
             raise RuntimeError("stopped during the write")
-        broken.setattr(WorkflowBatch, "_write_definitions", stop)
-        with pytest.raises(RuntimeError):
-            WorkflowBatch(root)(change("2", 2), 1)
-    WorkflowBatch(root)(change("2", 2), 1)
-    WorkflowBatch(root)(change("3", 3), 2)
-    assert {r.processid for r in catalog._read_back(spark, root, "definitions").collect()} == {1, 2, 3}
+        broken.setattr(sinks, "write_partitioned", stop)
+        with pytest.raises(Exception, match="stopped during the write"):
+            run()
+    arrive("3")
+    run()
+    for name in ("process_daily", "task_daily", "definitions"):
+        rows = catalog._read_back(spark, root, name).collect()
+        assert len(rows) == 3, name
