@@ -1,12 +1,13 @@
 """License statements in texts, by an exact set-similarity join against notice templates.
 
 A text block matches a template when it holds at least ``containment`` of the template's
-distinct words.  Blocks are sentences and lines, alone and together with as many following
-words as the template has, since notices are wrapped and hold full stops.  Words are
-ordered by how many texts of the corpus hold them, rarest first.  A text with a match must
-share one of the template's few rarest words (prefix filter) and enough of its words
-altogether; only the blocks of such texts are compared.  Everything runs as built-in
-column functions.
+distinct words.  Blocks are runs of consecutive words, wherever lines and sentences break, and
+only slightly longer than the template (length filter), so scattered words are no notice.
+Words are ordered by how many texts of the corpus hold them, rarest first.  A block with a
+match must hold one of the template's few rarest words (prefix filter), so only texts with
+such a word and with enough of the others are read word by word, and there only the
+surroundings of these words (positional filter).  Everything runs as built-in column
+functions.
 """
 
 from __future__ import annotations
@@ -80,30 +81,13 @@ def phrase_places(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("base_labels", F.array_sort("places.label")).drop("spaced", "places"))
 
 
-def text_blocks(docs: DataFrame, text: str, reach: str) -> DataFrame:
-    """``docs`` once per sentence or line of the text, alone and with what follows it.
-
-    Adds the number ``block``, ``wide`` (whether the next ``reach`` words are included, so
-    that a notice is seen whole wherever lines and sentences break it) and ``words``.
-    """
-    lines = F.filter(F.transform(F.split(F.col(text), r"\n|(?<=[.!?])\s"), lambda x: F.trim(_spaced(x))),
-                     lambda x: x != "")
-    rows = docs.withColumn("lines", lines).select("*", F.posexplode("lines").alias("block", "line"))
-    # Every line has a word at least, so the next ``reach`` lines hold as many words.
-    after = F.slice(F.split(F.array_join(F.slice("lines", F.col("block") + 2, F.col(reach)), " "), " "),
-                    F.lit(1), F.col(reach))
-    alone = F.split("line", " ")
-    return rows.select("*", F.posexplode(F.array(alone, F.concat(alone, after))).alias("wide", "words")
-                       ).drop("lines", "line")
-
-
 def license_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     templates: tuple[tuple[str, str], ...] = TEMPLATES,
                     containment: float = 0.9) -> DataFrame:
-    """(``doc_id``, ``label``, ``score``) for each block that meets a template's threshold.
+    """(``doc_id``, ``label``, ``score``) for texts with a block that meets a template's threshold.
 
-    A block that meets several gets all their labels, except where the words shared with
-    one template are part of those shared with another: CC BY-NC is not also CC BY.
+    A block has at most as many words as the template, divided by ``containment``: it may
+    have as many words put in as it may lack.  ``score`` is the best block's containment.
     """
     spark = docs.sparkSession
     notices = [(label, re.findall(r"[a-z0-9]+", notice.lower())) for label, notice in templates]
@@ -117,7 +101,6 @@ def license_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         ordered = sorted(set(words), key=lambda w: (spread.get(w, 0), w))
         needed = -int(-containment * len(ordered) // 1)
         prefix = ordered[:len(ordered) - needed + 1]
-        # A notice may have as many words put in as it may lack.
         reach = int(len(words) / containment)
         rows += [(word, prefix, ordered, needed, reach, label) for word in prefix]
     index = spark.createDataFrame(rows, "word string, prefix array<string>, template array<string>, "
@@ -128,16 +111,20 @@ def license_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               # Later shared words of the prefix would only find the same match again.
               .where(F.array_intersect("prefix", "held")[0] == F.col("word"))
               .where(F.size(F.array_intersect("held", "template")) >= F.col("needed")))
-    found = (text_blocks(likely, "text", "reach")
-             .withColumn("shared", F.array_intersect("template", "words"))
-             .where(F.size("shared") >= F.col("needed"))
-             .groupBy("doc_id", F.xxhash64("text").alias("copy"), "block", "wide")
-             .agg(F.collect_set(F.struct("label", "shared", (F.size("shared") / F.size("template"))
-                                         .alias("score"))).alias("all")))
-    whole = F.filter("all", lambda x: ~F.exists("all", lambda y: (
-        F.size(y["shared"]) > F.size(x["shared"])) & (F.size(F.array_except(x["shared"], y["shared"])) == 0)))
-    return (found.select("doc_id", F.explode(whole).alias("match"))
-            .select("doc_id", "match.label", "match.score"))
+    words = likely.withColumn("words", F.split(F.trim(_spaced(F.col("text"))), " "))
+    places = F.filter(F.sequence(F.lit(1), F.size("words")),
+                      lambda i: F.array_contains("prefix", F.element_at("words", i)))
+    # All blocks with the rare word at a place lie within ``reach`` words of it.
+    around = F.transform(places, lambda i: F.slice(
+        "words", F.greatest(i - F.col("reach") + 1, F.lit(1)), F.least(i, F.col("reach")) + F.col("reach") - 1))
+    near = (words.select("doc_id", "label", "template", "needed", "reach",
+                         F.explode(F.array_distinct(around)).alias("near"))
+            .where(F.size(F.array_intersect("template", "near")) >= F.col("needed")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("reach") + 1, F.lit(1)))
+    held = F.array_max(F.transform(starts, lambda i: F.size(
+        F.array_intersect("template", F.slice("near", i, F.col("reach"))))))
+    return (near.withColumn("held", held).where(F.col("held") >= F.col("needed"))
+            .groupBy("doc_id", "label").agg(F.max(F.col("held") / F.size("template")).alias("score")))
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -188,10 +188,35 @@ def test_license_notices_are_found_however_they_are_broken(spark):
     for r in licenses.license_matches(documents(spark, texts)).collect():
         got[r.doc_id].add(r.label)
     assert [got[i] for i in range(len(want))] == [{label} for label in want]
-    assert got[len(want)] == {"cc-by-sa", "apache"}
+    assert got[len(want)] == {"cc-by-sa"}  # the words of the other notice stand too far apart
     assert got[len(want) + 1] == {"cc-by", "cc-by-nc"}
 
 
+def test_license_blocks_match_brute_force(spark):
+    """Made-up texts: notices with words changed, put in, left out or spread over the text."""
+    rng = random.Random(8)
+    notices = [(label, re.findall("[a-z0-9]+", t.lower())) for label, t in licenses.TEMPLATES]
+    texts = ["MIT researchers released the data under a new license"]
+    for _ in range(250):
+        words = list(rng.choice(notices)[1])
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randint(0, 1)] = rng.choices(["x", "the", "license", "mit"], k=rng.randint(0, 1))
+            words = words or ["x"]
+        gap = rng.choice([0, 0, 0, 1])
+        noise = rng.choices(["a", "under", "software", "z"], k=40)
+        texts.append(" ".join([*noise[:20], *[w + " q" * gap for w in words], *noise[20:]]))
+    want = set()
+    for i, text in enumerate(texts):
+        held = text.lower().split()
+        for label, notice in notices:
+            reach, words = int(len(notice) / 0.9), set(notice)
+            if any(len(words & set(held[s:s + reach])) >= 0.9 * len(words) for s in range(len(held))):
+                want.add((i, label))
+    got = {(r.doc_id, r.label) for r in licenses.license_matches(documents(spark, texts)).collect()}
+    assert got == want and 50 < len({i for i, _ in want}) < 220 and 0 not in {i for i, _ in want}
+
+
 def test_backoff_scores_match_a_plain_count(spark, word_texts):
     texts = [t for t in word_texts if t is None or len(t) < 10_000]
     texts += [" ".join(f"v{i}" for i in range(60_000)), "v59999 v59998 v59999 v3"]
