@@ -67,7 +67,7 @@ def _repeats(sets: list[np.ndarray], parts: int = 16) -> tuple[np.ndarray, np.nd
 def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
     """Per row: ``doc_id``, the ``size`` of its shingle set and a ``set_key`` that equal sets share.
 
-    The first row of every batch also reports the batch's ``rows`` and the shingles that
+    ``copy`` tells apart the texts of rows that repeat an id.  The first row of every batch also reports the batch's ``rows`` and the shingles that
     several different sets of the batch hold, for ``common_shingles``.
     """
 
@@ -84,14 +84,16 @@ def shingle_classes(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFram
                 rest = [None] * (len(keys) - 1)
                 lists = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id"), "size": pa.array(sizes, pa.int64()),
+                    "doc_id": batch.column("doc_id"), "copy": batch.column("copy"),
+                    "size": pa.array(sizes, pa.int64()),
                     "set_key": pa.array(keys, pa.int64()), "rows": pa.array([len(keys), *rest], pa.int64()),
                     "often": pa.array([_signed(values), *rest], lists),
                     "docs": pa.array([counts, *rest], lists)})
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        describe, f"doc_id {kind}, size bigint, set_key bigint, rows bigint, "
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                       F.xxhash64(text).alias("copy")).mapInArrow(
+        describe, f"doc_id {kind}, copy bigint, size bigint, set_key bigint, rows bigint, "
                   "often array<bigint>, docs array<bigint>")
 
 
@@ -171,21 +173,15 @@ def _fits(a: str, b: str, percent: int) -> Column:
     return ((F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent))
 
 
-def class_texts(keys: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str,
-                n: int) -> DataFrame:
+def class_texts(keys: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str,
+                text: str) -> DataFrame:
     """One text for each of the ``keys`` (``set_key``), as (``set_key``, ``text``)."""
-    ids = staged(classes.join(keys.distinct(), "set_key").groupBy("set_key")
-                 .agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [_set_key(shingle_set(t, n)) for t in _texts(batch)]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column("text")],
-                                             ["set_key", "text"])
-
-    return staged(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-                  .join(small_side(ids, ids.count()), "doc_id", "left_semi").select("text")
-                  .mapInArrow(keyed, "set_key bigint, text string"))
+    chosen = staged(classes.join(keys.distinct(), "set_key").groupBy("set_key")
+                    .agg(F.min(F.struct("doc_id", "copy")).alias("row"))
+                    .select("set_key", F.col("row.doc_id").alias("id"), "row.copy"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    own = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("copy"))
+    return staged(rows.join(small_side(chosen, 3 * chosen.count()), own).select("set_key", "text"))
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 2048) -> np.ndarray:
@@ -312,7 +308,7 @@ def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).unionByName(
         crowds.select("set_key"))
-    texts = class_texts(keys, classes, docs, doc_id, text, n)
+    texts = class_texts(keys, classes, docs, doc_id, text)
     links = staged(verified_links(pairs, texts, n, percent)
                    .unionByName(crowd_links(crowds, texts, n, percent)))
     found = connected_components(links).withColumnRenamed("node", "set_key")

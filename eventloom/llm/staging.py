@@ -26,5 +26,8 @@ def staged(df: DataFrame) -> DataFrame:
 
 
 def small_side(keys: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of 64-bit keys for broadcast if its counted ``rows`` are few enough."""
+    """Mark a table of 64-bit keys for broadcast if its counted ``rows`` are few enough.
+
+    A table with several such columns counts each row as often.
+    """
     return F.broadcast(keys) if rows <= BROADCAST_ROWS else keys
