@@ -7,9 +7,9 @@ stream has read.  The partials are far smaller than the events they summarize.
 
 Every ``compact_every`` batches the merged partials are written as one
 generation, ``_compact/upto=<id>``; reads then take the latest generation plus
-the batch folders after it (pruned by the batch partition column), so the work
-per batch stays bounded as the stream runs.  Replaying a batch rewrites the same
-folders with the same content.
+the batch folders after it (pruned by the batch partition column).  That generation
+grows with the number of keys.  Replaying a batch rewrites the same folders with the
+same content.
 """
 
 from __future__ import annotations
