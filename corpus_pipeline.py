@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.llm import pii
 from eventloom.llm.ngram_jaccard import jaccard_components
 from eventloom.llm.packing import pack_documents
-from eventloom.llm.pii import find_personal_data, redact
 from eventloom.llm.site_lines import drop_boilerplate_lines
 from eventloom.llm.staging import small_side, staged
 from eventloom.llm.toxicity import fit_lexicon, score_toxicity
@@ -51,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return _beside(docs, "spans", lambda d: _with_length(redact(find_personal_data(d))))
+    return _with_length(pii.redact_personal_data(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

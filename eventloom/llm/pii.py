@@ -11,7 +11,7 @@ in e, is 1 when t never occurs without e.  Terms above a threshold are protected
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -137,6 +137,36 @@ def disclosing_terms(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return words.join(terms, "term").select("doc_id", "term").distinct()
 
 
+def _with_terms(docs: DataFrame, doc_id: str, text: str, **options) -> DataFrame:
+    """(``row``, ``terms``): every row of ``docs`` whole, with the disclosing terms in it."""
+    terms = staged(disclosing_terms(docs, doc_id, text, **options))
+    rows = docs.select(F.struct("*").alias("row"))
+    if terms.isEmpty():
+        return rows.withColumn("terms", F.array().cast("array<string>"))
+    by_doc = staged(terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
+    return (rows.join(by_doc, F.col("row")[doc_id] == F.col("doc_id"), "left")
+            .select("row", F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))
+
+
+def _all_spans(value: str | None, terms: Iterable[str]) -> list[tuple[str, int, int]]:
+    """Patterns and disclosing ``terms`` of a text as sorted (kind, start, end)."""
+    found, known = find_patterns(value or ""), set(terms)
+    if known:
+        found += [("term", *m.span()) for m in _WORD.finditer(value) if m[0].lower() in known]
+        found.sort(key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+    return found
+
+
+def _cut(value: str | None, spans: Iterable[tuple[str, int, int]]) -> str | None:
+    """``value`` with its sorted ``spans`` replaced by their kinds; overlapping ones together."""
+    parts, done = [], 0
+    for kind, start, end in spans if value else ():
+        if start >= done:
+            parts += [value[done:start], f"<{kind}>"]
+        done = max(done, end)
+    return "".join([*parts, value[done:]]) if parts else value
+
+
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        **options) -> DataFrame:
     """``docs`` with ``spans``: all personal data of the whole text as (kind, start, end).
@@ -145,30 +175,33 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     entity (see ``disclosing_terms``, which takes the ``options``).  Every row and column
     stays; null and empty texts have no spans; a column named ``spans`` is replaced.
     """
-    terms = staged(disclosing_terms(docs, doc_id, text, **options))
-    rows = docs.select(F.struct("*").alias("row"))
-    by_doc = staged(terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
-    if terms.isEmpty():
-        rows = rows.withColumn("terms", F.array().cast("array<string>"))
-    else:
-        rows = (rows.join(by_doc, F.col("row")[doc_id] == F.col("doc_id"), "left")
-                .select("row", F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))
 
     @F.pandas_udf(_SPANS)
     def spans(texts: pd.Series, term_lists: pd.Series) -> pd.Series:
-        out = []
-        for value, terms in zip(texts, term_lists, strict=True):
-            found = find_patterns(value or "")
-            if len(terms):
-                known = set(terms)
-                found += [("term", *m.span()) for m in _WORD.finditer(value)
-                          if m[0].lower() in known]
-                found.sort(key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
-            out.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-        return pd.Series(out)
+        return pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in _all_spans(value, terms)]
+                          for value, terms in zip(texts, term_lists, strict=True)])
 
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "spans"]
-    return rows.select(*kept, spans(F.col("row")[text], "terms").alias("spans"))
+    return (_with_terms(docs, doc_id, text, **options)
+            .select(*kept, spans(F.col("row")[text], "terms").alias("spans")))
+
+
+def redact_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                         **options) -> DataFrame:
+    """``docs`` with all personal data of ``text`` replaced by its kind in angle brackets.
+
+    The same texts as ``redact(find_personal_data(docs))``, but found and replaced in one
+    pass, so a task needs one Python worker instead of two.  Every row and column stays.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, term_lists: pd.Series) -> pd.Series:
+        return pd.Series([_cut(value, _all_spans(value, terms))
+                          for value, terms in zip(texts, term_lists, strict=True)], dtype=object)
+
+    return _with_terms(docs, doc_id, text, **options).select(*[
+        (cut(F.col("row")[text], "terms") if c == text else F.col("row")[c]).alias(c)
+        for c in docs.columns])
 
 
 def redact(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -180,15 +213,8 @@ def redact(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFra
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for value, marks in zip(texts, found, strict=True):
-            parts, done = [], 0
-            for mark in marks if value else ():
-                if mark["start"] >= done:
-                    parts += [value[done:mark["start"]], f"<{mark['kind']}>"]
-                done = max(done, mark["end"])
-            out.append("".join([*parts, value[done:]]) if parts else value)
-        return pd.Series(out, dtype=object)
+        return pd.Series([_cut(value, [(m["kind"], m["start"], m["end"]) for m in marks])
+                          for value, marks in zip(texts, found, strict=True)], dtype=object)
 
     return docs.withColumn(text, F.when(F.size(spans) > 0, cut(text, spans))
                            .otherwise(F.col(text))).drop(spans)

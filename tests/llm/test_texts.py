@@ -111,6 +111,8 @@ def test_terms_that_disclose_are_redacted(spark):
     found = pii.find_personal_data(documents(spark, texts))
     assert set(found.columns) == {*SCHEMA.replace(",", "").split()[::2], "spans"}
     clean = [r.text for r in pii.redact(found).orderBy("doc_id").collect()]
+    at_once = pii.redact_personal_data(documents(spark, texts))
+    assert [r.text for r in at_once.orderBy("doc_id").collect()] == clean
     assert clean[0] == "notea from <term> about dayk via <email>"
     assert clean[-1] == "<term> was here" and clean[-3:-1] == [None, ""]
     assert clean[8:308] == texts[8:308]
