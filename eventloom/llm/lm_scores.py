@@ -1,9 +1,12 @@
 """Stupid-backoff language-model scores from corpus-wide n-gram counts.
 
-The first word of a document scores 0.4 * c(word) / N, every other word
-c(previous, word) / c(previous): its pair has a count, since the scored documents are the
-counted ones.  A document's sum of logs is therefore a weighted sum over the logs of its
-n-grams' counts, which takes one join with the count table, partitioned by n-gram.
+A word scores c(previous, word) / c(previous) if the corpus holds the pair, else
+0.4 * c(word) / N, as does a text's first word.
+
+In documents that are counted themselves every pair has a count.  A document's sum of logs is
+then a weighted sum over the logs of its n-grams' counts, and the n-grams that are shuffled
+to be counted carry their documents along.  Documents outside the corpus are joined
+with its count table, first by pair, then by the word that decides.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.staging import staged
@@ -31,63 +34,162 @@ def _grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
             (ngram_hashes(hashes, 2) & ~np.uint64(1)).view(np.int64))
 
 
-def _weights(single: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of a text, and how often the log of each one's count enters its score."""
-    grams, at = np.unique(np.concatenate([pairs, single[:-1], single[:1]]), return_inverse=True)
-    signs = np.repeat([1, -1, 1], [len(pairs), len(single[:-1]), len(single[:1])])
-    weights = np.bincount(at, signs, len(grams)).astype(np.int64)
-    return grams[weights != 0], weights[weights != 0]
+def _weights(single: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams of a text, their number, and how often each one's log count is added."""
+    grams, at = np.unique(np.concatenate([pairs, single]), return_inverse=True)
+    signs = np.repeat([1, -1], [len(pairs), len(single)])
+    if len(single):
+        signs[len(pairs)] += 1
+        signs[-1] += 1
+    return (grams, np.bincount(at, minlength=len(grams)),
+            np.bincount(at, signs, len(grams)).astype(np.int64))
 
 
-def gram_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(``gram``, ``n``) for every word and word pair that ``docs`` hold more than once.
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
 
-    An n-gram of ``docs`` without a row was seen once.
-    """
+
+def gram_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(``gram``, ``n``) for every word and word pair of ``docs``, and the number of all words."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for some in range(0, len(batch), 4000):
-                found = [_grams(t) for t in batch["text"].iloc[some:some + 4000]]
-                grams, n = np.unique(np.concatenate([g for both in found for g in both]),
-                                     return_counts=True)
-                yield pd.DataFrame({"gram": grams, "n": n})
-                yield pd.DataFrame({"gram": [_ALL_WORDS], "n": [sum(len(s) for s, _ in found)]})
+        for part in _slices(batches, 4000):
+            found = [_grams(t) for t in part["text"]]
+            grams, n = np.unique(np.concatenate([g for both in found for g in both]),
+                                 return_counts=True)
+            yield pd.DataFrame({"gram": grams, "n": n})
+            yield pd.DataFrame({"gram": [_ALL_WORDS], "n": [sum(len(s) for s, _ in found)]})
 
     return (docs.select(F.col(text).alias("text")).mapInPandas(count, "gram bigint, n bigint")
-            .groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1"))
+            .groupBy("gram").agg(F.sum("n").alias("n")))
+
+
+def frequent_grams(docs: DataFrame, text: str, share: float, sample_rows: int = 5000) -> np.ndarray:
+    """Sorted n-grams that make up about ``share`` or more of all: at most 2 / ``share``.
+
+    They are chosen from about ``sample_rows`` documents.  The choice decides which n-grams are
+    counted without a shuffle, never a count.
+    """
+    some = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
+    counts = staged(gram_counts(some, text).where("n > 1"))
+    total = counts.where(F.col("gram") == _ALL_WORDS).agg(F.sum("n")).first()[0] or 0
+    often = counts.where((F.col("gram") != _ALL_WORDS) & (F.col("n") >= share * total))
+    return np.sort(often.select("gram").toPandas()["gram"].to_numpy(np.int64))
+
+
+def _places(grams: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``grams`` stands in the sorted ``among``, and whether it is there."""
+    if not len(among):
+        return np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
+    at = np.minimum(np.searchsorted(among, grams), len(among) - 1)
+    return at, among[at] == grams
+
+
+def _exact_counts(docs: DataFrame, text: str, grams: np.ndarray) -> tuple[np.ndarray, int]:
+    """How often all ``docs`` hold each of ``grams``, and how many words they have."""
+    listed = docs.sparkSession.sparkContext.broadcast(grams)
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The last place counts all words.
+        n = np.zeros(len(listed.value) + 1, np.int64)
+        for part in _slices(batches):
+            found = [_grams(t) for t in part["text"]]
+            at, known = _places(np.concatenate([g for both in found for g in both]), listed.value)
+            n += np.bincount(at[known], minlength=len(n))
+            n[-1] += sum(len(s) for s, _ in found)
+        yield pd.DataFrame({"place": np.flatnonzero(n), "n": n[n > 0]})
+
+    rows = (docs.select(F.col(text).alias("text")).mapInPandas(count, "place bigint, n bigint")
+            .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
+    n = np.zeros(len(grams) + 1, np.int64)
+    n[rows["place"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    return n[:-1], int(n[-1])
+
+
+def _summed(each: DataFrame) -> DataFrame:
+    """Scores per document from rows of ``doc_id``, ``words`` and ``value``."""
+    return (each.groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("value").alias("log_score"))
+            .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))
 
-def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+
+def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   share: float = 1e-5) -> DataFrame:
     """(``doc_id``, ``n_words``, ``log_score``, ``per_word``): natural logs, higher is likelier.
 
     Counts cover all words and word pairs of ``docs``.  Null and empty texts have 0 words,
     a sum of 0 and a null mean.  Rows that repeat an id are scored together.
+
+    N-grams that make up ``share`` or more of all are counted first and sent to every task,
+    so no single n-gram fills a partition.  All others are shuffled once, with their documents.
     """
-    counts = staged(gram_counts(docs, text))
+    often = frequent_grams(docs, text, share)
+    counts, total = _exact_counts(docs, text, often)
+    shared = docs.sparkSession.sparkContext.broadcast((often, np.log(np.maximum(counts, 1))))
+    first = float(np.log(BACKOFF / max(total, 1)))
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        often, logs = shared.value
+        for part in _slices(batches):
+            ids, words, values, rare = part["doc_id"].to_numpy(), [], [], []
+            for value in part["text"]:
+                single, pairs = _grams(value)
+                grams, n, weight = _weights(single, pairs)
+                at, known = _places(grams, often)
+                words.append(len(single))
+                values.append(first * (len(single) > 0) + float(weight[known] @ logs[at[known]]))
+                rare.append((grams[~known], n[~known], weight[~known]))
+            # One row without an n-gram for each document; its key only spreads it.
+            yield pd.DataFrame({"doc_id": ids, "gram": -1 - np.arange(len(part)), "n": 0, "weight": 0,
+                                "words": words, "value": values})
+            grams, n, weight = map(np.concatenate, zip(*rare, strict=True))
+            yield pd.DataFrame({"doc_id": np.repeat(ids, [len(r[0]) for r in rare]), "gram": grams, "n": n,
+                                "weight": weight, "words": 0, "value": 0.0})
+
+    kind = docs.schema[doc_id].dataType.simpleString()
+    each = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+        explode, f"doc_id {kind}, gram bigint, n bigint, weight bigint, words bigint, value double"))
+    counted = each.withColumn("count", F.sum("n").over(Window.partitionBy("gram")))
+    # The log of a single occurrence is 0.
+    return _summed(counted.where("n = 0 or (count > 1 and weight != 0)").select(
+        "doc_id", "words", F.when(F.col("n") == 0, F.col("value"))
+        .otherwise(F.col("weight") * F.log("count")).alias("value")))
+
+
+def scores_against(docs: DataFrame, corpus: DataFrame, doc_id: str = "doc_id",
+                   text: str = "text") -> DataFrame:
+    """Like ``backoff_scores``, with the counts of another ``corpus``, which backs off where it must.
+
+    A word that the corpus lacks counts as if it stood there once.
+    """
+    counts = staged(gram_counts(corpus, text))
     total = counts.where(F.col("gram") == _ALL_WORDS).agg(F.sum("n")).first()[0] or 1
-    first = float(np.log(BACKOFF / total))
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for some in range(0, len(batch), 1000):
-                part = batch.iloc[some:some + 1000]
-                found = [_grams(t) for t in part["text"]]
-                ids = part["doc_id"].to_numpy()
-                # A row without weight carries each document's length; its key only spreads it.
-                yield pd.DataFrame({"doc_id": ids, "gram": -1 - np.arange(some, some + len(part)),
-                                    "weight": 0, "words": [len(s) for s, _ in found]})
-                each = [_weights(*both) for both in found]
-                yield pd.DataFrame({"doc_id": np.repeat(ids, [len(g) for g, _ in each]),
-                                    "gram": np.concatenate([g for g, _ in each]),
-                                    "weight": np.concatenate([w for _, w in each]), "words": 0})
+        for part in _slices(batches):
+            ids, found = part["doc_id"].to_numpy(), [_grams(t) for t in part["text"]]
+            # The first word has no pair; a key that no pair has spreads these rows.
+            spread = -1 - 2 * np.arange(len(part))
+            yield pd.DataFrame({"doc_id": ids, "gram": spread, "previous": spread,
+                                "word": [s[0] if len(s) else k for (s, _), k in zip(found, spread, strict=True)],
+                                "times": [int(len(s) > 0) for s, _ in found], "words": [len(s) for s, _ in found]})
+            each = [(s, p, *np.unique(p, return_index=True, return_counts=True)[1:]) for s, p in found]
+            yield pd.DataFrame({"doc_id": np.repeat(ids, [len(at) for *_, at, _ in each]),
+                                "gram": np.concatenate([p[at] for _, p, at, _ in each]),
+                                "previous": np.concatenate([s[at] for s, _, at, _ in each]),
+                                "word": np.concatenate([s[at + 1] for s, _, at, _ in each]),
+                                "times": np.concatenate([n for *_, n in each]), "words": 0})
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    each = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-            .mapInPandas(explode, f"doc_id {kind}, gram bigint, weight bigint, words bigint"))
-    log_count = F.coalesce(F.log("n"), F.lit(0.0))
-    return (each.join(counts, "gram", "left").groupBy("doc_id")
-            .agg(F.sum("words").alias("n_words"),
-                 (F.sum(F.col("weight") * log_count) + F.count_if(F.col("words") > 0) * F.lit(first))
-                 .alias("log_score"))
-            .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))
+    pairs = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+        explode, f"doc_id {kind}, gram bigint, previous bigint, word bigint, times bigint, words bigint")
+        .join(counts, "gram", "left"))
+    found = F.col("n").isNotNull()
+    decided = pairs.select(
+        "doc_id", "words", "times", F.when(found, F.col("previous")).otherwise(F.col("word")).alias("gram"),
+        F.when(found, F.lit(-1)).otherwise(F.lit(1)).alias("sign"),
+        F.when(found, F.log("n")).otherwise(F.lit(float(np.log(BACKOFF / total)))).alias("value"))
+    log_count = F.log(F.coalesce("n", F.lit(1)))
+    return _summed(decided.join(counts, "gram", "left").select(
+        "doc_id", "words", (F.col("times") * (F.col("value") + F.col("sign") * log_count)).alias("value")))

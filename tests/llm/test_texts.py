@@ -219,14 +219,15 @@ def test_license_blocks_match_brute_force(spark):
     assert got == want and 50 < len({i for i, _ in want}) < 220 and 0 not in {i for i, _ in want}
 
 
-def test_backoff_scores_match_a_plain_count(spark, word_texts):
+@pytest.mark.parametrize("share", [1e-5, 0.003])
+def test_backoff_scores_match_a_plain_count(spark, word_texts, share):
     texts = [t for t in word_texts if t is None or len(t) < 10_000]
     texts += [" ".join(f"v{i}" for i in range(60_000)), "v59999 v59998 v59999 v3"]
     split = [(t or "").encode().lower().split() for t in texts]
     one = collections.Counter(itertools.chain(*split))
     two = collections.Counter(p for w in split for p in itertools.pairwise(w))
     total = sum(one.values())
-    got = {r.doc_id: r for r in lm_scores.backoff_scores(documents(spark, texts)).collect()}
+    got = {r.doc_id: r for r in lm_scores.backoff_scores(documents(spark, texts), share=share).collect()}
     for i, words in enumerate(split):
         want = sum(math.log(two[a, b] / one[a] if a else 0.4 * one[b] / total)
                    for a, b in zip([None, *words], words))
@@ -234,6 +235,20 @@ def test_backoff_scores_match_a_plain_count(spark, word_texts):
         assert (got[i].per_word is None) == (not words)
 
 
+def test_texts_outside_the_corpus_back_off(spark):
+    corpus = ["the cat sat on the mat", "The dog sat", None, "the cat ran"]
+    texts = ["the dog ran on the mat the dog", "unseen words sat on the cat", "cat", "", None, "sat sat sat"]
+    split = [(t or "").lower().split() for t in corpus]
+    one = collections.Counter(itertools.chain(*split))
+    two = collections.Counter(p for w in split for p in itertools.pairwise(w))
+    got = {r.doc_id: r for r in lm_scores.scores_against(documents(spark, texts), documents(spark, corpus)).collect()}
+    for i, text in enumerate(texts):
+        words = (text or "").split()
+        want = sum(math.log(two[a, b] / one[a] if two[a, b] else 0.4 * max(one[b], 1) / sum(one.values()))
+                   for a, b in zip([None, *words], words))
+        assert got[i].n_words == len(words) and got[i].log_score == pytest.approx(want)
+
+
 def test_pieces_are_the_best_split_and_decode():
     model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     known = {p: model.scores[i] for i, p in enumerate(model.pieces)
