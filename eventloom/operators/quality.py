@@ -24,6 +24,18 @@ def identity_columns() -> list[Column]:
             for c in EVENT_COLUMNS]
 
 
+def event_digest(columns: list[str]) -> Column:
+    """SHA-256 digest that event rows share exactly when they are equal in ``columns``.
+
+    It is taken of JSON with named fields (a null field is left out) and times in
+    microseconds, so different rows never share an encoding.
+    """
+    identity = [F.unix_micros("createdate").alias("createdate") if c == "createdate"
+                else _map_identity(c).alias(c) if c in ("context", "eventproperties") else F.col(c)
+                for c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256))
+
+
 def tenant_app_daily_volume(events: DataFrame) -> DataFrame:
     """events per (tenant, application, day); a null tenant is its own group."""
     return (events.groupBy("analyticskey", "applicationid", utc_date(F.col("createdate")).alias("date"))
@@ -33,16 +45,11 @@ def tenant_app_daily_volume(events: DataFrame) -> DataFrame:
 def duplicate_event_rows(events: DataFrame) -> DataFrame:
     """rows and surplus copies (k - 1 per group of k identical rows) per application and day.
 
-    Rows meet by a SHA-256 digest of all their columns, so the payloads are not shuffled.
-    The digest is taken of JSON with named fields (a null field is left out) and times in
-    microseconds, so different rows never share an encoding.
+    Rows meet by a digest of all their columns, so the payloads are not shuffled.
     """
-    identity = [F.unix_micros("createdate").alias("createdate") if c == "createdate"
-                else _map_identity(c).alias(c) if c in ("context", "eventproperties") else F.col(c)
-                for c in EVENT_COLUMNS]
     day = ["applicationid", "date"]
     groups = (events.select("applicationid", utc_date(F.col("createdate")).alias("date"),
-                            F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256)).alias("digest"))
+                            event_digest(EVENT_COLUMNS).alias("digest"))
               .groupBy(*day, "digest").agg(F.count(F.lit(1)).alias("k")))
     return groups.groupBy(*day).agg(F.sum("k").alias("rows"), F.sum(F.col("k") - 1).alias("surplus"))
 

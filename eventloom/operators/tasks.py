@@ -1,4 +1,4 @@
-"""The log of single workflow tasks: what waits, and since when."""
+"""The log of single workflow tasks: what waits, since when, and who holds it."""
 
 from __future__ import annotations
 
@@ -55,3 +55,41 @@ def task_backlog_daily(task_log: DataFrame) -> DataFrame:
             .withColumn("open", F.sum("change").over(upto)).where("start is not null")
             .select(*TASK_KEYS, "date", "open",
                     F.floor((midnight - F.unix_micros("start")) / 1_000_000).alias("oldest_seconds")))
+
+
+def task_holds(task_log: DataFrame) -> DataFrame:
+    """Every time a person held a task: ``since``, ``until``, ``next_assignee`` and how it ended.
+
+    A hold lasts until the task's next assignment, else until its completion or removal, else
+    until the newest message of the log.  Assignments without a person, and those at or
+    after the task's end, start none.  Resent messages change nothing.
+    """
+    newest = task_log.agg(F.max(F.unix_micros("createdate"))).first()[0]
+    ending = F.when(F.col("eventid").isin("TASK_COMPLETE", "TASK_REMOVE"),
+                    F.struct("createdate", (F.col("eventid") != "TASK_COMPLETE").alias("removed")))
+    task = Window.partitionBy("tasktokenid")
+    order = task.orderBy("createdate", "messageid")
+    return (task_log.dropDuplicates(["messageid"]).withColumn("ending", F.min(ending).over(task))
+            .where("eventid = 'TASK_ASSIGN' and assigneeid is not null")
+            .where("ending is null or createdate < ending.createdate")
+            .withColumns({"next": F.lead("createdate").over(order),
+                          "next_assignee": F.lead("assigneeid").over(order)})
+            .select("analyticskey", "assigneeid", "tasktokenid", F.col("createdate").alias("since"),
+                    F.coalesce("next", "ending.createdate", F.timestamp_micros(F.lit(newest).cast("bigint")))
+                    .alias("until"), "next_assignee",
+                    F.expr("next is null and ending is null").alias("still_held"),
+                    F.expr("next is null and ending is not null and not ending.removed").alias("completed")))
+
+
+def assignee_workload(task_log: DataFrame) -> DataFrame:
+    """tasks, completed, passed_on, still_held and held_seconds per tenant and person."""
+    micros = F.unix_micros("until") - F.unix_micros("since")
+    # Holds are added up per task first, so that distinct tasks are counted without expanding the rows.
+    each = (task_holds(task_log).groupBy("analyticskey", "assigneeid", "tasktokenid")
+            .agg(F.count_if("completed").alias("completed"),
+                 F.count_if(F.col("next_assignee") != F.col("assigneeid")).alias("passed_on"),
+                 F.count_if("still_held").alias("still_held"), F.sum(micros).alias("micros")))
+    return (each.groupBy("analyticskey", "assigneeid")
+            .agg(F.count("*").alias("tasks"), F.sum("completed").alias("completed"),
+                 F.sum("passed_on").alias("passed_on"), F.sum("still_held").alias("still_held"),
+                 F.floor(F.sum("micros") / 1_000_000).alias("held_seconds")))

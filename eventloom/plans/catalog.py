@@ -710,6 +710,30 @@ def task_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.read.schema(TASK_LOG_SCHEMA).parquet(_path(data_dir, "task_log")))
 
 
+def assignee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tasks each person has held, for how long, and how many they completed or passed on."""
+    from eventloom.operators import tasks
+
+    return tasks.assignee_workload(
+        spark.read.schema(TASK_LOG_SCHEMA).parquet(_path(data_dir, "task_log")))
+
+
+def visitor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a week's new visitors come back in each later week."""
+    from eventloom.operators import cohorts
+
+    return cohorts.visitor_cohorts(load_events(spark, data_dir))
+
+
+def event_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the log into a store by application and day, each event once; what each day holds."""
+    from eventloom.plans import event_store
+
+    store = run_dir(spark, "event_store_ingest")
+    event_store.take_in(load_events(spark, data_dir), store)
+    return event_store.stored_days(spark, store)
+
+
 def form_field_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users reached each field of a form each day, and how many of them submitted."""
     return fields.form_field_funnel(_fe(spark, data_dir))
