@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from eventloom.functions import utc_date
 from eventloom.schemas import EVENT_COLUMNS
+from eventloom.sources.sinks import materialize
+
+#: Hashes up to which a list of them is sent to every executor: 16 MB of 64-bit numbers.
+BROADCAST_HASHES = 2_000_000
 
 
 def _map_identity(col: str) -> Column:
-    return F.array_sort(F.map_entries(F.col(col)))
+    return F.sort_array(F.map_entries(F.col(col)))
 
 
 def identity_columns() -> list[Column]:
@@ -54,10 +58,32 @@ def duplicate_event_rows(events: DataFrame) -> DataFrame:
     return groups.groupBy(*day).agg(F.sum("k").alias("rows"), F.sum(F.col("k") - 1).alias("surplus"))
 
 
-def dedupe_event_log(events: DataFrame) -> DataFrame:
-    """One row per distinct event row; rows differing in any column (a resend) all stay."""
-    keyed = events.select(*EVENT_COLUMNS, *identity_columns())
-    return keyed.dropDuplicates([f"_id_{c}" for c in EVENT_COLUMNS]).select(*EVENT_COLUMNS)
+def split_repeats(events: DataFrame, columns: list[str],
+                  broadcast_hashes: int = BROADCAST_HASHES) -> tuple[DataFrame, DataFrame]:
+    """Rows that no other row equals in ``columns``, and all others with a hash of these, ``_hash``.
+
+    Only hashes are shuffled to tell them apart, so rows without a repeat stay where they are
+    read.  A few of them share a hash by chance and come with the others.  If more than
+    ``broadcast_hashes`` hashes repeat, all rows come with the others.
+    """
+    hashed = events.withColumn("_hash", F.xxhash64(
+        *[_map_identity(c) if c in ("context", "eventproperties") else F.col(c) for c in columns]))
+    shared = materialize(hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash"))
+    if shared.count() > broadcast_hashes:
+        return events.where(F.lit(False)), hashed
+    shared = F.broadcast(shared)
+    return hashed.join(shared, "_hash", "left_anti").drop("_hash"), hashed.join(shared, "_hash", "left_semi")
+
+
+def dedupe_event_log(events: DataFrame, broadcast_hashes: int = BROADCAST_HASHES) -> DataFrame:
+    """One row per distinct event row; rows differing in any column (a resend) all stay.
+
+    Possible repeats meet by their hash and are compared in full there.
+    """
+    single, others = split_repeats(events.select(*EVENT_COLUMNS), EVENT_COLUMNS, broadcast_hashes)
+    keyed = others.repartition("_hash").select("*", *identity_columns())
+    once = keyed.dropDuplicates(["_hash", *[f"_id_{c}" for c in EVENT_COLUMNS]])
+    return single.unionByName(once.select(*EVENT_COLUMNS))
 
 
 def late_arrivals(events: DataFrame, late_hours: int = 2) -> DataFrame:
