@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from eventloom.functions import utc_date
-from eventloom.operators.quality import event_digest
+from eventloom.operators.quality import event_digest, split_repeats
 from eventloom.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from eventloom.session import path_exists
-from eventloom.sources.sinks import materialize
+from eventloom.sources.sinks import gather_folders, materialize
 
 _FOLDERS = ["application", "day"]
 _STORED = StructType([*EVENT_SCHEMA, StructField("application", StringType()), StructField("day", DateType())])
@@ -35,7 +35,7 @@ def _finish(spark: SparkSession, store: str) -> None:
     buckets = pending.where("is_bucket").select("partitionkey")
     if buckets.isEmpty():
         return
-    (pending.where("not is_bucket").drop("is_bucket").hint("rebalance", *_FOLDERS)
+    (gather_folders(pending.where("not is_bucket").drop("is_bucket"), _FOLDERS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*_FOLDERS).parquet(f"{store}/events"))
     buckets.coalesce(1).write.mode("overwrite").parquet(f"{store}/buckets")
@@ -78,10 +78,12 @@ def take_in(events: DataFrame, store: str) -> int:
                    & (F.col("s.day") == F.col("t.day")))
     before = (stored.where(F.col("day").isin(days)).alias("s")
               .join(touched.alias("t"), same_folder, "left_semi"))
-    once = (before.unionByName(arrived)
-            .groupBy(event_digest([c for c in EVENT_COLUMNS if c != "partitionkey"]).alias("digest"))
-            .agg(F.min_by(F.struct(*EVENT_COLUMNS, *_FOLDERS), "partitionkey").alias("event"))
-            .select("event.*", F.lit(False).alias("is_bucket")))
+    identity = [c for c in EVENT_COLUMNS if c != "partitionkey"]
+    single, others = split_repeats(before.unionByName(arrived), identity)
+    # Resent events meet by their hash, so their payloads are shuffled once.
+    resent = (others.repartition("_hash").groupBy("_hash", event_digest(identity).alias("digest"))
+              .agg(F.min_by(F.struct(*EVENT_COLUMNS, *_FOLDERS), "partitionkey").alias("event")).select("event.*"))
+    once = single.unionByName(resent).withColumn("is_bucket", F.lit(False))
     (once.unionByName(known.unionByName(new).withColumn("is_bucket", F.lit(True)), allowMissingColumns=True)
      .write.mode("overwrite").parquet(f"{store}/pending"))
     _finish(spark, store)

@@ -39,6 +39,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def gather_folders(rows: DataFrame, folders: list[str]) -> DataFrame:
+    """``rows`` dealt out by the columns of their folder, for a write partitioned by these.
+
+    A writing task sorts its rows by folder, so it would otherwise hold all that it reads.  Here it
+    gets a part of bounded size.  Up to 200 parts Spark also deals rows out without sorting them.
+    """
+    return rows.hint("rebalance", 200, *folders)
+
+
 def write_partitioned(rows: DataFrame, target: str, report: Report,
                       overwrite: str = "dynamic") -> None:
     """Write a report, partitioned by its date column if it has one.

@@ -73,3 +73,17 @@ def test_a_stop_halfway_loses_and_doubles_nothing(spark, tmp_path, monkeypatch,
     event_store.take_in(events, f"{tmp_path}/whole")
     want = spark_rows(event_store.read_store(spark, f"{tmp_path}/whole"), EVENT_COLUMNS)
     assert_same_rows(spark_rows(event_store.read_store(spark, store), EVENT_COLUMNS), want)
+
+
+def test_only_resent_events_are_compared_in_full(spark, tmp_path, monkeypatch):
+    split, compared = event_store.split_repeats, []
+
+    def watched(events, columns):
+        single, others = split(events, columns)
+        compared.append((single.count(), others.count()))
+        return single, others
+
+    monkeypatch.setattr(event_store, "split_repeats", watched)
+    event_store.take_in(small_log(spark), f"{tmp_path}/store")
+    assert compared == [(3, 3)]
+    assert event_store.read_store(spark, f"{tmp_path}/store").count() == 4
