@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventloom.operators.events import form_events
 from eventloom.schemas import DEFAULT_VOCABULARY, EVENT_SCHEMA, Vocabulary
 from eventloom.session import path_exists
+from eventloom.sources.sinks import gather_folders
 
 FIGURE_KEYS = ["analyticskey", "formid", "date"]
 _COUNTS = ("analyticskey string, formid bigint, date date, sessions bigint, converted bigint, "
@@ -27,7 +28,8 @@ def store_by_arrival_day(events: DataFrame, target: str) -> None:
     """
     written = F.substring("partitionkey", 1, 10)
     day = F.when(written.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), written.try_cast("date"))
-    (events.withColumn("known_on", day).where("known_on is not null").write.mode("overwrite")
+    (gather_folders(events.withColumn("known_on", day).where("known_on is not null"), ["known_on"])
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("known_on").parquet(target))
 
 

@@ -125,6 +125,13 @@ def test_arrival_days_are_counted_once_in_any_number_of_runs(spark, sf_dir, tmp_
                      spark_rows(catalog.form_figures_as_known(spark, sf_dir)))
 
 
+def test_rows_of_an_arrival_day_are_gathered_before_they_are_written(spark, tmp_path):
+    rows = [event("2024-03-01 10:00:00", "forms", "A", "FORM_VIEW", {"formId": "1"}, pk=f"2024-03-0{d} 10-0")
+            for d in (1, 2, 3)] * 8  # made-up views
+    arrivals.store_by_arrival_day(log(spark, rows).repartition(8), str(tmp_path / "log"))
+    assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / "log").glob("known_on=*")] == [1, 1, 1]
+
+
 def test_a_published_month_stays_as_it_was(spark, sf_dir, tmp_path):
     events, target, month = catalog.load_events(spark, sf_dir), str(tmp_path / "paths"), dt.date(2024, 2, 1)
     monthly.publish_month(events, month, target)
