@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,19 @@ from pyspark.sql import functions as F
 from eventloom.functions import parse_long
 from eventloom.operators.graph import connected_components
 from eventloom.schemas import DEFAULT_VOCABULARY, EVENT_COLUMNS, Vocabulary
+from eventloom.sources.sinks import materialize
+
+
+def _number(node: Column, salt: int) -> Column:
+    return F.xxhash64(node["analyticskey"], node["kind"], node["value"], F.lit(salt))
+
+
+def numbered(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """Distinct ``nodes`` with a 64-bit ``id`` each, and the salt with which no two share one."""
+    for salt in count():
+        found = nodes.withColumn("id", _number(F.col("node"), salt))
+        if found.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+            return found, salt
 
 
 def session_owners(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -19,6 +33,7 @@ def session_owners(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) ->
     An event links its session, its form transaction and its users, and links carry on from
     event to event within a tenant.  Empty sessions and transactions and invalid user ids
     link nothing.  A session without any known user has 0 users and a null ``user_id``.
+    Links are followed between numbers that stand for the texts.
     """
     def node(kind: str, value: Column) -> Column:
         key = F.struct("analyticskey", F.lit(kind).alias("kind"), value.cast("string").alias("value"))
@@ -29,11 +44,14 @@ def session_owners(events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) ->
         node("session", F.col("context")[vocab.session_key]),
         node("transaction", ep[vocab.transaction_key]),
         node("user", parse_long(F.col("userid"))), node("user", parse_long(ep[vocab.user_id_key])))
-    ).alias("nodes")).where(F.size("nodes") > 0).distinct())
-    links = held.select(F.col("nodes")[0].alias("a"), F.explode("nodes").alias("b"))
-    nodes = links.select(F.col("b").alias("node")).distinct()
-    found = (nodes.join(connected_components(links), "node", "left")
-             .select("node.*", F.coalesce("component", "node").alias("component")))
+    ).alias("nodes")).where(F.size("nodes") > 0))
+    nodes, salt = numbered(materialize(held.select(F.explode("nodes").alias("node")).distinct()))
+    links = (held.where(F.size("nodes") > 1)
+             .select(_number(F.col("nodes")[0], salt).alias("a"), F.explode("nodes").alias("other"))
+             .select("a", _number(F.col("other"), salt).alias("b")))
+    components = connected_components(links).withColumnRenamed("node", "id")
+    found = (nodes.where("node.kind != 'transaction'").join(components, "id", "left")
+             .select("node.*", F.coalesce("component", "id").alias("component")))
     people = (found.where("kind = 'user'").groupBy("component")
               .agg(F.min(F.col("value").cast("bigint")).alias("user_id"), F.count("*").alias("users")))
     return (found.where("kind = 'session'").join(people, "component", "left")

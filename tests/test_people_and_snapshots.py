@@ -55,6 +55,19 @@ def test_session_owners_match_union_find(spark, request, folder):
     assert len(got) == len(want) > 100
 
 
+def test_session_links_are_followed_between_distinct_numbers(spark, monkeypatch):
+    number, follow, types = identity._number, identity.connected_components, []
+    # With the first salt all numbers are equal.
+    monkeypatch.setattr(identity, "_number", lambda node, salt: number(node, salt) if salt else F.lit(1).cast("bigint"))
+    monkeypatch.setattr(identity, "connected_components",
+                        lambda links: types.extend(t for _, t in links.dtypes) or follow(links))
+    made_up = [event("2024-03-01 10:00:00", "forms", "A", "FORM_VIEW", {"formTransaction": t}, {"sessionId": s}, u)
+               for s, t, u in (("s1", "t1", None), ("s2", "t1", "7"), ("s3", "t2", "8"), ("s4", None, None))]
+    got = {tuple(r)[1:] for r in identity.session_owners(log(spark, made_up)).collect()}
+    assert got == {("s1", 7, 1), ("s2", 7, 1), ("s3", 8, 1), ("s4", None, 0)}
+    assert types == ["bigint", "bigint"]
+
+
 def test_pseudonyms_are_one_to_one_and_keep_the_reports(spark, odd_dir):
     events, secret = catalog.load_events(spark, odd_dir), b"made up for this test"
     copy = identity.pseudonymize(events, secret)
