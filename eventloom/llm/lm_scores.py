@@ -4,9 +4,10 @@ A word scores c(previous, word) / c(previous) if the corpus holds the pair, else
 0.4 * c(word) / N, as does a text's first word.
 
 In documents that are counted themselves every pair has a count.  A document's sum of logs is
-then a weighted sum over the logs of its n-grams' counts, and the n-grams that are shuffled
-to be counted carry their documents along.  Documents outside the corpus are joined
-with its count table, first by pair, then by the word that decides.
+then a weighted sum over the logs of its n-grams' counts.  N-grams are shuffled to be counted,
+packed with their places in blocks of documents, and the counts return to these blocks.
+Documents outside the corpus are joined with its count table, first by pair, then by the word
+that decides.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.staging import staged
@@ -26,6 +30,9 @@ BACKOFF = 0.4
 #: Stands for the number of all words in the count table.
 _ALL_WORDS = 0
 
+#: Documents whose n-grams travel together, and about how many n-grams one group counts at once.
+BLOCK_ROWS, GROUP_GRAMS, LEAST_GROUPS = 1000, 2_000_000, 64
+
 
 def _grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Keys of a text's words (odd numbers) and of its word pairs (even numbers)."""
@@ -114,6 +121,40 @@ def _summed(each: DataFrame) -> DataFrame:
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))
 
 
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists that end before each of ``ends``."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(values))
+
+
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    """The values of all lists of a column, one after another."""
+    return pc.list_flatten(table[column]).to_numpy()
+
+
+def _counted(table: pa.Table) -> pa.Table:
+    """Replace the n-grams of one group by how often all documents hold them.
+
+    A single occurrence has a log of 0 and is dropped.
+    """
+    codes = pc.list_flatten(table["grams"]).combine_chunks().dictionary_encode().indices.to_numpy()
+    counts = np.bincount(codes, _flat(table, "n")).astype(np.int64)[codes]
+    weights = _flat(table, "weights")
+    kept = (counts > 1) & (weights != 0)
+    ends = np.cumsum(pc.list_value_length(table["grams"]).to_numpy())
+    ends = np.concatenate([[0], np.cumsum(kept)])[ends]
+    return pa.table({**{c: table[c] for c in ("block", "ids", "words", "values")},
+                     "places": _lists(_flat(table, "places")[kept], ends),
+                     "weights": _lists(weights[kept], ends), "counts": _lists(counts[kept], ends)})
+
+
+def _added(table: pa.Table) -> pa.Table:
+    """Sums of logs of the documents of one block."""
+    values = _flat(table, "values")
+    logs = _flat(table, "weights") * np.log(_flat(table, "counts"))
+    return pa.table({"doc_id": pc.list_flatten(table["ids"]), "words": pc.list_flatten(table["words"]),
+                     "value": values + np.bincount(_flat(table, "places"), logs, len(values))})
+
+
 def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    share: float = 1e-5) -> DataFrame:
     """(``doc_id``, ``n_words``, ``log_score``, ``per_word``): natural logs, higher is likelier.
@@ -122,39 +163,53 @@ def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     a sum of 0 and a null mean.  Rows that repeat an id are scored together.
 
     N-grams that make up ``share`` or more of all are counted first and sent to every task,
-    so no single n-gram fills a partition.  All others are shuffled once, with their documents.
+    so no single n-gram fills a group.  All others are shuffled once, in groups by hash.  A row
+    holds the n-grams of one group in a block of documents, and each n-gram's place in
+    the block instead of its document's id.  The counts go back to the block in the same form.
     """
     often = frequent_grams(docs, text, share)
     counts, total = _exact_counts(docs, text, often)
     shared = docs.sparkSession.sparkContext.broadcast((often, np.log(np.maximum(counts, 1))))
     first = float(np.log(BACKOFF / max(total, 1)))
+    groups = max(LEAST_GROUPS, 2 * total // GROUP_GRAMS)
 
-    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, logs = shared.value
-        for part in _slices(batches):
-            ids, words, values, rare = part["doc_id"].to_numpy(), [], [], []
-            for value in part["text"]:
-                single, pairs = _grams(value)
-                grams, n, weight = _weights(single, pairs)
-                at, known = _places(grams, often)
-                words.append(len(single))
-                values.append(first * (len(single) > 0) + float(weight[known] @ logs[at[known]]))
-                rare.append((grams[~known], n[~known], weight[~known]))
-            # One row without an n-gram for each document; its key only spreads it.
-            yield pd.DataFrame({"doc_id": ids, "gram": -1 - np.arange(len(part)), "n": 0, "weight": 0,
-                                "words": words, "value": values})
-            grams, n, weight = map(np.concatenate, zip(*rare, strict=True))
-            yield pd.DataFrame({"doc_id": np.repeat(ids, [len(r[0]) for r in rare]), "gram": grams, "n": n,
-                                "weight": weight, "words": 0, "value": 0.0})
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                part, words, values, rare = batch.slice(start, BLOCK_ROWS), [], [], []
+                for value in part["text"].to_pylist():
+                    single, pairs = _grams(value)
+                    grams, n, weight = _weights(single, pairs)
+                    at, known = _places(grams, often)
+                    words.append(len(single))
+                    values.append(first * (len(single) > 0) + float(weight[known] @ logs[at[known]]))
+                    rare.append((grams[~known], n[~known].astype(np.int32), weight[~known].astype(np.int32)))
+                places = np.repeat(np.arange(len(rare), dtype=np.int16), [len(r[0]) for r in rare])
+                grams, n, weights = map(np.concatenate, zip(*rare, strict=True))
+                # Words and pairs apart, each by document: such lists compress well.
+                group = (grams.view(np.uint64) >> np.uint64(1)) % np.uint64(groups)
+                order = np.argsort(2 * group.astype(np.int64) + (grams & 1), kind="stable")
+                ends = np.cumsum(np.bincount(group.astype(np.int64), minlength=groups))
+                # The documents themselves travel with one of the block's rows.
+                home = ((block >> 32) + block) % groups
+                own = np.where(np.arange(groups) >= home, part.num_rows, 0)
+                ids = pa.ListArray.from_arrays(np.concatenate([[0], own]).astype(np.int32), part["doc_id"])
+                yield pa.RecordBatch.from_pydict({
+                    "block": np.full(groups, block), "ids": ids, "words": _lists(np.array(words, np.int64), own),
+                    "values": _lists(np.array(values), own), "places": _lists(places[order], ends),
+                    "weights": _lists(weights[order], ends), "n": _lists(n[order], ends),
+                    "group": np.arange(groups), "grams": _lists(grams[order], ends)})
+                block += 1
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    each = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        explode, f"doc_id {kind}, gram bigint, n bigint, weight bigint, words bigint, value double"))
-    counted = each.withColumn("count", F.sum("n").over(Window.partitionBy("gram")))
-    # The log of a single occurrence is 0.
-    return _summed(counted.where("n = 0 or (count > 1 and weight != 0)").select(
-        "doc_id", "words", F.when(F.col("n") == 0, F.col("value"))
-        .otherwise(F.col("weight") * F.log("count")).alias("value")))
+    block = f"block bigint, ids array<{kind}>, words array<bigint>, values array<double>, places array<smallint>"
+    each = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+            .mapInArrow(explode, f"{block}, weights array<int>, n array<int>, group bigint, grams array<bigint>")
+            .groupBy("group").applyInArrow(_counted, f"{block}, weights array<int>, counts array<bigint>")
+            .groupBy("block").applyInArrow(_added, f"doc_id {kind}, words bigint, value double"))
+    return _summed(each)
 
 
 def scores_against(docs: DataFrame, corpus: DataFrame, doc_id: str = "doc_id",

@@ -235,6 +235,13 @@ def test_backoff_scores_match_a_plain_count(spark, word_texts, share):
         assert (got[i].per_word is None) == (not words)
 
 
+def test_ngrams_are_shuffled_in_groups(spark, word_texts):
+    """A row for each n-gram and document would take twice the disk of the packed lists."""
+    scores = lm_scores.backoff_scores(documents(spark, word_texts))
+    plan = scores._jdf.queryExecution().toString()
+    assert "hashpartitioning(group#" in plan and "hashpartitioning(gram#" not in plan
+
+
 def test_texts_outside_the_corpus_back_off(spark):
     corpus = ["the cat sat on the mat", "The dog sat", None, "the cat ran"]
     texts = ["the dog ran on the mat the dog", "unseen words sat on the cat", "cat", "", None, "sat sat sat"]
