@@ -12,12 +12,12 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,33 +27,39 @@ from eventloom.llm.text import mix
 DIMENSIONS, BITS, FEATURES = 4, 12, 4096
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MEMO_WORDS = 100_000
+SLICE_ROWS = 500
+
+
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the tokens (as bytes) and of the special tokens in a byte-level BPE file."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    vocabulary = spec["model"]["vocab"]
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in shown]
+    as_byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(as_byte[c] for c in token): i for token, i in vocabulary.items()
+             if token not in special}
+    probe = "Don't  panic:\n 42 naïve (co-)words, 東京!"
+    if np.frombuffer(ByteLevelEncoder(ranks, special).encode(probe), "<u4").tolist() != (
+            Tokenizer.from_file(path).encode(probe, add_special_tokens=False).ids):
+        raise ValueError(f"{path} is not a byte-level BPE with ids in merge order")
+    return ranks, special
 
 
 class ByteLevelEncoder:
-    """Token ids of a byte-level BPE file, remembering the ids of words seen before.
+    """Token ids of a byte-level BPE vocabulary, remembering the ids of words seen before.
 
     Gives what ``tokenizers`` gives with ``add_special_tokens=False``; words not seen yet
     are encoded by ``tiktoken`` from the same vocabulary, which takes a third of the time.
     """
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        vocabulary = spec["model"]["vocab"]
-        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-        hidden = [b for b in range(256) if b not in shown]
-        as_byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        ranks = {bytes(as_byte[c] for c in token): i for token, i in vocabulary.items()
-                 if token not in special}
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
         self._bpe = tiktoken.Encoding("file", pat_str=_PATTERN, mergeable_ranks=ranks,
                                       special_tokens=special)
         self._special = tuple(special)
         self._memo: dict[str, bytes] = {}
-        probe = "Don't  panic:\n 42 naïve (co-)words, 東京!"
-        if self._bpe.encode_ordinary(probe) != Tokenizer.from_file(path).encode(
-                probe, add_special_tokens=False).ids:
-            raise ValueError(f"{path} is not a byte-level BPE with ids in merge order")
 
     def _encode(self, text: str) -> bytes:
         if any(s in text for s in self._special):
@@ -91,9 +97,15 @@ class ByteLevelEncoder:
         self._memo.clear()
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> ByteLevelEncoder:
-    return ByteLevelEncoder(path)
+_encoders: dict[str, ByteLevelEncoder] = {}
+
+
+def _encoder(path: str, vocabulary: Broadcast) -> ByteLevelEncoder:
+    """The encoder of the file ``path``, which a Python worker builds once and keeps."""
+    if path not in _encoders:
+        _encoders.clear()
+        _encoders[path] = ByteLevelEncoder(*vocabulary.value)
+    return _encoders[path]
 
 
 def _signs() -> np.ndarray:
@@ -163,6 +175,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     BPE file; the default is ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Parsing the file takes several times the memory of what is kept, so workers do not do it.
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
     kind = docs.schema[doc_id].dataType.simpleString()
     place = F.pandas_udf(curve_keys, "bigint")
     # The id breaks ties, so that many copies of one text do not share a range.  Without a
@@ -172,26 +186,29 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
                .withColumn("curve", place("text"))
                .repartitionByRange(*order[:3]).sortWithinPartitions(*order))
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer, vocabulary)
         sequence, offset = TaskContext.get().partitionId() << 36, 0
         for batch in batches:
-            for some in range(0, len(batch), 500):
-                part, rows = batch.iloc[some:some + 500], []
-                for key, value in zip(part["doc_id"], part["text"], strict=True):
+            # Only the texts of one slice are Python strings at a time.
+            for some in range(0, batch.num_rows, SLICE_ROWS):
+                part, rows = batch.slice(some, SLICE_ROWS), []
+                for row, value in enumerate(part["text"].to_pylist()):
                     ids = encoder.encode(value or "") + bytes(4)
                     total, start = len(ids) // 4, 0
                     while start < total:
                         size = min(length - offset, total - start)
-                        rows.append((key, start, size, ids[4 * start:4 * (start + size)], total,
+                        rows.append((row, start, size, ids[4 * start:4 * (start + size)], total,
                                      sequence, offset))
                         start, offset = start + size, offset + size
                         if offset == length:
                             sequence, offset = sequence + 1, 0
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens",
-                                                  "sequence_id", "offset"])
+                row, *others = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(row)), *map(pa.array, others)],
+                    ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
         encoder.forget()
 
-    return ordered.select("doc_id", "text").mapInPandas(
+    return ordered.select("doc_id", "text").mapInArrow(
         pack, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, "
               "sequence_id bigint, offset bigint")

@@ -4,6 +4,7 @@ import collections
 import itertools
 import math
 import os
+import pathlib
 import random
 import re
 import textwrap
@@ -194,6 +195,17 @@ def test_license_notices_are_found_however_they_are_broken(spark):
     assert got[len(want) + 1] == {"cc-by", "cc-by-nc"}
 
 
+def test_packing_reads_the_vocabulary_once(spark, tmp_path):
+    """Workers get the vocabulary sent and do not parse the file, which would cost each of them memory."""
+    path = tmp_path / "own.json"
+    path.write_bytes((pathlib.Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_bytes())
+    packed = packing.pack_documents(documents(spark, ["one two", None]), tokenizer=str(path))
+    path.unlink()
+    want = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").encode("one two", add_special_tokens=False)
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packed.collect()}
+    assert got == {0: [*want.ids, 0], 1: [0]}
+
+
 def test_license_blocks_match_brute_force(spark):
     """Made-up texts: notices with words changed, put in, left out or spread over the text."""
     rng = random.Random(8)
